@@ -116,3 +116,10 @@ def current_trades(data_dir: str, before_ms: int | None = None) -> dict:
         if d is not None and d != "tombstone":
             res[t] = d
     return res
+
+
+def trade_versions(data_dir: str) -> list:
+    h = load_changes(f"{data_dir}/header_feed.parquet")
+    legs = load_changes(f"{data_dir}/leg_feed.parquet")
+    _, out = run(h, legs, versions=True)
+    return out
