@@ -123,3 +123,37 @@ def trade_versions(data_dir: str) -> list:
     legs = load_changes(f"{data_dir}/leg_feed.parquet")
     _, out = run(h, legs, versions=True)
     return out
+
+
+def current_trades_retracting_moves(data_dir: str) -> dict:
+    """Fold where a leg lives only in the trade of its latest change."""
+    h = load_changes(f"{data_dir}/header_feed.parquet")
+    legs = load_changes(f"{data_dir}/leg_feed.parquet")
+    header, named, where = {}, set(), {}
+    coll: dict[int, dict] = {}
+    for kind, c in merged(h, legs):
+        if kind == "h":
+            header[c["_key"]] = c
+            continue
+        t, lid = c["trade_id"], c["trade_leg_id"]
+        named.add(t)
+        old = where.get(lid)
+        if old is not None and old != t:
+            coll.get(old, {}).pop(lid, None)
+        m = coll.setdefault(t, {})
+        if c["__op"] == "d":
+            m.pop(lid, None)
+            where.pop(lid, None)
+        else:
+            m[lid] = c
+            where[lid] = t
+    res = {}
+    for t in named:
+        hh = header.get(t)
+        if hh is None or hh["__op"] == "d":
+            continue
+        res[t] = (
+            t, EPOCH + dt.timedelta(days=hh["start_date"]), EPOCH + dt.timedelta(days=hh["end_date"]),
+            hh["execution_timestamp"], hh["trade_type_id"], [leg_doc(x) for x in coll.get(t, {}).values()],
+        )
+    return res

@@ -30,3 +30,9 @@ def test_trade_versions_equal_sequential_replay(spark, request, which):
 
 def test_compacted_changelog_equals_current_trades(spark, small):
     assert trade_rows(versions.compact_trade_changelog(spark, small)) == trade_rows(trades.current_trades(spark, small))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_retracting_moves_equal_sequential_fold(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert trade_rows(trades.current_trades_retracting_moves(spark, d)) == bf.current_trades_retracting_moves(d)

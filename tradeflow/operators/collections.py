@@ -77,3 +77,21 @@ def collect_live_children(
     return folded.groupBy(parent).agg(
         F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["d"]).alias(name)
     )
+
+
+def retract_moved_children(changes: DataFrame, parent: str, child: str, op: str = "op", seq: str = "seq") -> DataFrame:
+    """Re-aim child changes so that a child lives only in the parent named by
+    its latest change.
+
+    Each change gets ``parent`` set to the child's latest parent, and a change
+    that is a delete or that named another parent becomes a delete there.
+    Folding the result with :func:`fold_children` leaves a moved child only
+    in its new parent, placed at the start of its latest unbroken run of
+    changes naming that parent.
+    """
+    latest = changes.groupBy(child).agg(F.max_by(F.col(parent), F.col(seq)).alias("__latest_parent"))
+    joined = changes.join(latest, child)
+    breaks = (F.col(op) == "d") | ~F.col(parent).eqNullSafe(F.col("__latest_parent"))
+    return joined.withColumn(op, F.when(breaks, F.lit("d")).otherwise(F.col(op))).withColumn(
+        parent, F.col("__latest_parent")
+    ).drop("__latest_parent")

@@ -237,3 +237,23 @@ def strict_decode_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "seq", "op", "tx_id", F.col("key_trade_leg_id").alias("id")
     )
     return h.unionByName(legs)
+
+
+def current_trades_retracting_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trades in which a leg moved to another trade leaves its old
+    trade instead of staying there with stale values."""
+    from tradeflow.operators.assemble import leg_document
+    from tradeflow.operators.collections import collect_live_children, retract_moved_children
+
+    changes = leg_changes(spark, data_dir)
+    aimed = retract_moved_children(changes, "trade_id", "trade_leg_id")
+    folded = fold_children(aimed, "trade_id", "trade_leg_id", LEG_COLUMNS)
+    legs = collect_live_children(folded, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs")
+    # Every trade a leg change ever named keeps a row, with [] when its legs left.
+    named = changes.select("trade_id").distinct()
+    empty = F.array().cast(legs.schema["tradeLegs"].dataType)
+    collections = named.join(legs, "trade_id", "left").select(
+        "trade_id", F.coalesce(F.col("tradeLegs"), empty).alias("tradeLegs")
+    )
+    headers = latest_header_rows(header_changes(spark, data_dir))
+    return assemble_trades(headers, collections)
