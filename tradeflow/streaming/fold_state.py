@@ -1,0 +1,118 @@
+"""Per-trade fold state for ``applyInPandasWithState``.
+
+The state of one trade is a small JSON object::
+
+    {"h": [seq, op, header_json] | null,
+     "legs": {"<leg id>": [last_seq, op, pos, leg_json]},
+     "max": highest seq applied}
+
+Deleted legs stay as markers, so a replayed older change is recognised and
+"all legs deleted" differs from "never had a leg change".  Payloads are
+opaque JSON strings: pandas never sees decimals or nullable integers, and
+documents are rebuilt by Spark from them afterwards.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+
+FOLD_INPUT = "trade_id long, seq long, is_header boolean, op string, leg_id long, payload string"
+FOLD_STATE = "state string"
+FOLD_OUTPUT = "trade_id long, seq long, has_header boolean, deleted boolean, header string, legs string, changes long"
+
+
+def empty_state() -> dict:
+    return {"h": None, "legs": {}, "max": None}
+
+
+def apply_changes(state: dict, rows: pd.DataFrame) -> int:
+    """Apply changes in offset order; a change not newer than what the state
+    holds for its header or leg is a replay and is skipped.  Returns the
+    number of changes applied."""
+    applied = 0
+    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
+    legs = state["legs"]
+    for seq, is_header, op, leg_id, payload in zip(
+        rows["seq"].tolist(), rows["is_header"].tolist(), rows["op"].tolist(), rows["leg_id"].tolist(),
+        rows["payload"].tolist(),
+    ):
+        if is_header:
+            h = state["h"]
+            if h is not None and seq <= h[0]:
+                continue
+            state["h"] = [seq, op, payload]
+        else:
+            k = str(leg_id)
+            cur = legs.get(k)
+            if cur is not None and seq <= cur[0]:
+                continue
+            if op == "d":
+                legs[k] = [seq, op, None, payload]
+            else:
+                pos = cur[2] if cur is not None and cur[1] != "d" else seq
+                legs[k] = [seq, op, pos, payload]
+        applied += 1
+        state["max"] = seq if state["max"] is None else max(state["max"], seq)
+    return applied
+
+
+def live_legs_json(state: dict) -> str:
+    """JSON array of the live legs in collection order (position, then id)."""
+    live = [(v[2], int(k), v[3]) for k, v in state["legs"].items() if v[1] != "d"]
+    live.sort()
+    return "[" + ",".join(p for _, _, p in live) + "]"
+
+
+def emitted(trade_id: int, state: dict, applied: int) -> dict:
+    h = state["h"]
+    return {
+        "trade_id": trade_id,
+        "seq": state["max"],
+        "has_header": h is not None,
+        "deleted": h is not None and h[1] == "d",
+        "header": None if h is None else h[2],
+        "legs": live_legs_json(state) if state["legs"] else None,
+        "changes": applied,
+    }
+
+
+def fold_trade(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function: fold one trade's new changes into its state and emit
+    its current record once per micro-batch."""
+    frames = list(chunks)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    current = json.loads(state.get[0]) if state.exists else empty_state()
+    applied = apply_changes(current, rows)
+    state.update((json.dumps(current, separators=(",", ":")),))
+    if applied:
+        yield pd.DataFrame([emitted(int(key[0]), current, applied)])
+
+
+MOVE_INPUT = "leg_id long, seq long, op string, trade_id string"
+MOVE_STATE = "last_seq long, last_trade string"
+MOVE_OUTPUT = "trade_leg_id long, from_trade_id string, to_trade_id string, seq long"
+
+
+def track_moves(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function per leg: flag each non-delete change whose trade differs
+    from the trade of the leg's previous change."""
+    frames = list(chunks)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("seq")
+    last_seq, last_trade = state.get if state.exists else (None, None)
+    out = []
+    for seq, op, trade in zip(rows["seq"].tolist(), rows["op"].tolist(), rows["trade_id"].tolist()):
+        if last_seq is not None and seq <= last_seq:
+            continue
+        if last_seq is not None and op != "d" and trade != last_trade:
+            out.append({"trade_leg_id": int(key[0]), "from_trade_id": last_trade, "to_trade_id": trade, "seq": seq})
+        last_seq, last_trade = seq, trade
+    state.update((last_seq, last_trade))
+    if out:
+        yield pd.DataFrame(out)
