@@ -120,9 +120,9 @@ def _is_string_token(obj: Column, field: str) -> Column:
     return F.get_json_object(obj, f"$.{field}").isNotNull() & obj.rlike(rf'"{field}"\s*:\s*"')
 
 
-def validation_reasons(feed: DataFrame, key_field: str, columns: Sequence[str], metadata: Sequence[str]) -> DataFrame:
-    """One row per (topic, partition, offset, reason) for a feed whose primary
-    key is ``key_field``; ``records`` counts the rows at that position."""
+def validation_masks(feed: DataFrame, key_field: str, columns: Sequence[str], metadata: Sequence[str]) -> DataFrame:
+    """Per feed row its position and a bit mask of the reasons that apply to
+    the row itself (all but ``repeated``).  The primary key is ``key_field``."""
     value = text("value")
     obj = unwrapped_object(value)
     keys = F.json_object_keys(obj)
@@ -143,9 +143,17 @@ def validation_reasons(feed: DataFrame, key_field: str, columns: Sequence[str],
         + F.when(not_null & is_object & F.coalesce(has_unknown, F.lit(False)), F.lit(_BIT["unknown_field"])).otherwise(F.lit(0))
         + F.when(not_null & op.isNotNull() & ~op.isin(*VALID_OPS), F.lit(_BIT["bad_op"])).otherwise(F.lit(0))
     )
-    per_pos = feed.select("topic", "partition", "offset", mask.alias("mask")).groupBy("topic", "partition", "offset").agg(
-        F.count("*").alias("records"), F.bit_or("mask").alias("mask")
-    )
+    return feed.select("topic", "partition", "offset", mask.alias("mask"))
+
+
+def masks_per_position(masks: DataFrame) -> DataFrame:
+    """Rows per position and the union of their reason bits; a fixed-width
+    hash aggregation with map-side combine."""
+    return masks.groupBy("topic", "partition", "offset").agg(F.count("*").alias("records"), F.bit_or("mask").alias("mask"))
+
+
+def reasons_of_positions(per_pos: DataFrame) -> DataFrame:
+    """Expand position masks into one row per (position, reason)."""
     full = per_pos.withColumn(
         "mask", F.col("mask").bitwiseOR(F.when(F.col("records") > 1, F.lit(_BIT["repeated"])).otherwise(F.lit(0)))
     ).where(F.col("mask") != 0)
@@ -153,3 +161,9 @@ def validation_reasons(feed: DataFrame, key_field: str, columns: Sequence[str],
     return full.select(
         "topic", "partition", "offset", F.explode(F.filter(names, lambda x: x.isNotNull())).alias("reason"), "records"
     )
+
+
+def validation_reasons(feed: DataFrame, key_field: str, columns: Sequence[str], metadata: Sequence[str]) -> DataFrame:
+    """One row per (topic, partition, offset, reason) for a feed whose primary
+    key is ``key_field``; ``records`` counts the rows at that position."""
+    return reasons_of_positions(masks_per_position(validation_masks(feed, key_field, columns, metadata)))

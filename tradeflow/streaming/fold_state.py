@@ -116,3 +116,87 @@ def track_moves(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[p
     state.update((last_seq, last_trade))
     if out:
         yield pd.DataFrame(out)
+
+
+# Transaction reconciliation: END counts against arriving changes.
+TXN_INPUT = "tx_id long, kind string, seq long, position string, eh int, el int, snapshot boolean"
+TXN_STATE = "state string"
+TXN_OUTPUT = "tx_id long, expected_header int, expected_leg int, seen_header long, seen_leg long, status string"
+
+
+def _txn_status(st: dict) -> str:
+    if st["end"] is None:
+        return "missing_end"
+    if st["end"][1] == len(st["h"]) and st["end"][2] == len(st["l"]):
+        return "complete"
+    return "count_mismatch"
+
+
+def reconcile_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function per transaction: keep the latest END's counts and the
+    distinct change positions per table; emit the current status."""
+    frames = list(chunks)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    st = json.loads(state.get[0]) if state.exists else {"end": None, "h": [], "l": [], "ns": False}
+    seen = {"h": set(st["h"]), "l": set(st["l"])}
+    for kind, seq, pos, eh, el, snap in zip(
+        rows["kind"].tolist(), rows["seq"].tolist(), rows["position"].tolist(), rows["eh"].tolist(),
+        rows["el"].tolist(), rows["snapshot"].tolist(),
+    ):
+        if kind == "end":
+            if st["end"] is None or seq > st["end"][0]:
+                st["end"] = [seq, int(eh), int(el)]
+        else:
+            seen[kind].add(pos)
+            st["ns"] = st["ns"] or not snap
+    st["h"], st["l"] = sorted(seen["h"]), sorted(seen["l"])
+    state.update((json.dumps(st, separators=(",", ":")),))
+    if st["end"] is None and not st["ns"]:
+        return
+    end = st["end"]
+    yield pd.DataFrame([{
+        "tx_id": int(key[0]),
+        "expected_header": -1 if end is None else end[1],
+        "expected_leg": -1 if end is None else end[2],
+        "seen_header": len(st["h"]),
+        "seen_leg": len(st["l"]),
+        "status": _txn_status(st),
+    }])
+
+
+# Holding changes until their transaction is complete.
+HOLD_STATE = "state string"
+HOLD_OUTPUT = FOLD_INPUT
+
+
+def hold_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function per transaction: buffer its changes until the END
+    marker's header and leg counts equal the distinct changes held, then
+    release them all.  Snapshot rows (group keys ``r:...``) pass at once."""
+    frames = list(chunks)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    out_cols = [c.split()[0] for c in FOLD_INPUT.split(", ")]
+    if str(key[0]).startswith("r:"):
+        yield rows[rows["kind"] != "end"][out_cols]
+        return
+    st = json.loads(state.get[0]) if state.exists else {"end": None, "held": {}, "released": False}
+    held = st["held"]
+    for rec in rows.to_dict("records"):
+        if rec["kind"] == "end":
+            st["end"] = [int(rec["eh"]), int(rec["el"])]
+        elif not st["released"] and rec["position"] not in held:
+            held[rec["position"]] = {c: rec[c] for c in out_cols} | {"kind": rec["kind"]}
+    out = None
+    if not st["released"] and st["end"] is not None:
+        nh = sum(1 for v in held.values() if v["kind"] == "h")
+        nl = len(held) - nh
+        if nh == st["end"][0] and nl == st["end"][1]:
+            out = pd.DataFrame([{c: v[c] for c in out_cols} for v in held.values()], columns=out_cols)
+            st["released"], st["held"] = True, {}
+    state.update((json.dumps(st, separators=(",", ":"), default=int),))
+    if out is not None and len(out):
+        yield out
