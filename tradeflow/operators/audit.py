@@ -139,7 +139,7 @@ def validation_masks(feed: DataFrame, key_field: str, columns: Sequence[str], me
     mask = (
         F.when(~not_null, F.lit(_BIT["null_value"])).otherwise(F.lit(0))
         + F.when(not_null & ~(is_object & well_typed), F.lit(_BIT["malformed"])).otherwise(F.lit(0))
-        + F.when(not_null & is_object & (key_id != value_id), F.lit(_BIT["key_mismatch"])).otherwise(F.lit(0))
+        + F.when(not_null & is_object & well_typed & (key_id != value_id), F.lit(_BIT["key_mismatch"])).otherwise(F.lit(0))
         + F.when(not_null & is_object & F.coalesce(has_unknown, F.lit(False)), F.lit(_BIT["unknown_field"])).otherwise(F.lit(0))
         + F.when(not_null & op.isNotNull() & ~op.isin(*VALID_OPS), F.lit(_BIT["bad_op"])).otherwise(F.lit(0))
     )
