@@ -37,7 +37,11 @@ def parse_flat_row(value: Column, flat: T.StructType, failfast: bool = True) ->
     field gives null; names are case-sensitive."""
     wrapped = T.StructType(list(flat.fields) + [T.StructField("payload", flat)])
     parsed = F.from_json(value, wrapped, FAILFAST if failfast else {})
-    return F.when(parsed["payload"].isNotNull(), parsed["payload"]).otherwise(parsed.dropFields("payload"))
+    # One evaluation of the parser per row: the struct goes through a
+    # higher-order function instead of being referenced three times.
+    return F.transform(
+        F.array(parsed), lambda p: F.when(p["payload"].isNotNull(), p["payload"]).otherwise(p.dropFields("payload"))
+    )[0]
 
 
 def unwrapped_object(value: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,27 +32,26 @@ def fold_children(
     where the child sits in its parent's collection.  The child is live when
     ``latest.op != 'd'``; ``pos`` is then never null.
 
-    Both steps are keyed by (parent, child), so a parent holding a large share
-    of all changes is spread over its children.  Map-side partial aggregation
-    runs before the first shuffle; the second only moves three narrow columns.
+    One pass: the changes are shuffled once by (parent, child), so a parent
+    holding a large share of all changes is spread over its children.  A
+    running window in newest-first order marks the changes that come after
+    the last delete (a streamed frame, nothing buffered per group), and a
+    sort-based aggregate that reuses the window's ordering keeps the rest.
     Repeated deliveries are harmless: copies share every value.
     """
     is_delete = F.col(op) == "d"
-    state = changes.groupBy(parent, child).agg(
+    newest_first = (
+        Window.partitionBy(parent, child)
+        .orderBy(F.col(seq).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = changes.withColumn("__deleted_later", F.max(is_delete.cast("int")).over(newest_first))
+    return marked.groupBy(parent, child).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload], F.col(op).alias("op")), F.col(seq)).alias("latest"),
         F.max(seq).alias("last_seq"),
         F.max(F.when(is_delete, F.col(seq))).alias("last_delete_seq"),
+        F.min(F.when(F.col("__deleted_later") == 0, F.col(seq))).alias("pos"),
     )
-    last_delete = state.select(parent, child, "last_delete_seq")
-    runs = (
-        changes.where(~is_delete)
-        .select(parent, child, seq)
-        .join(last_delete, [parent, child])
-        .where(F.col("last_delete_seq").isNull() | (F.col(seq) > F.col("last_delete_seq")))
-        .groupBy(parent, child)
-        .agg(F.min(seq).alias("pos"))
-    )
-    return state.join(runs, [parent, child], "left")
 
 
 def is_live(latest: str = "latest") -> Column:

@@ -35,6 +35,17 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
+def _parsed(feed: DataFrame, value_schema: T.StructType, key_schema: T.StructType) -> DataFrame:
+    """Adds ``__row`` (the flat row, wrapper unwrapped) and ``__key``.  Each
+    JSON text is parsed once, in its own projection; later projections only
+    read fields of the parsed structs."""
+    return feed.select(
+        "*",
+        parse_flat_row(text("value"), value_schema).alias("__row"),
+        F.from_json(text("key"), key_schema, {"mode": "FAILFAST"}).alias("__key"),
+    )
+
+
 def _metadata(row) -> list:
     return [
         row["__op"].alias("op"),
@@ -70,8 +81,8 @@ def decode_header_changes(
     feed = feed.where(F.col("value").isNotNull())
     if strict:
         feed = _strict_guard(feed, HEADER_COLUMNS + METADATA_NAMES, "header")
-    row = parse_flat_row(text("value"), HEADER_VALUE_SCHEMA)
-    key = F.from_json(text("key"), HEADER_KEY_SCHEMA, {"mode": "FAILFAST"})
+    feed = _parsed(feed, HEADER_VALUE_SCHEMA, HEADER_KEY_SCHEMA)
+    row, key = F.col("__row"), F.col("__key")
     out = feed.select(
         row["trade_id"].alias("trade_id"),
         epoch_day_to_date(row["start_date"]).alias("start_date"),
@@ -92,8 +103,8 @@ def decode_leg_changes(feed: DataFrame, distinct: bool = True, strict: bool = Fa
     feed = feed.where(F.col("value").isNotNull())
     if strict:
         feed = _strict_guard(feed, LEG_COLUMNS + METADATA_NAMES, "leg")
-    row = parse_flat_row(text("value"), LEG_VALUE_SCHEMA)
-    key = F.from_json(text("key"), LEG_KEY_SCHEMA, {"mode": "FAILFAST"})
+    feed = _parsed(feed, LEG_VALUE_SCHEMA, LEG_KEY_SCHEMA)
+    row, key = F.col("__row"), F.col("__key")
     out = feed.select(
         *[row[c].alias(c) for c in LEG_COLUMNS],
         *_metadata(row),

@@ -59,3 +59,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "tradeflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reuse(df):
+    """Write ``df`` once to the shared checkpoint folder and return it with
+    its lineage cut, for a table that several branches of a plan read (each
+    branch would otherwise decode the feeds again)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
