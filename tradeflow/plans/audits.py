@@ -83,3 +83,44 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     h = audit.validation_reasons(read_feed(spark, data_dir, HEADER_FEED), "trade_id", HEADER_COLUMNS, METADATA_NAMES)
     legs = audit.validation_reasons(read_feed(spark, data_dir, LEG_FEED), "trade_leg_id", LEG_COLUMNS, METADATA_NAMES)
     return h.unionByName(legs)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+def _violations_sql(table: str, key: str, not_null: list[str]) -> str:
+    nulls = " UNION ALL ".join(
+        f"SELECT '{table}', 'null', '{c}', {key}, count(*) FROM {table} WHERE {c} IS NULL GROUP BY {key}"
+        for c in not_null
+    )
+    dup = f"SELECT '{table}', 'duplicate_key', '{key}', {key}, count(*) FROM {table} GROUP BY {key} HAVING count(*) > 1"
+    return f"{dup} UNION ALL {nulls}"
+
+
+CONSTRAINT_VIOLATIONS_SQL = (
+    "SELECT col0 AS table_name, col1 AS kind, col2 AS column_name, CAST(col3 AS BIGINT) AS key_value, "
+    "CAST(col4 AS BIGINT) AS rows FROM ("
+    + _violations_sql(HEADER_EXPORT, "trade_id", HEADER_EXPORT_NOT_NULL)
+    + " UNION ALL "
+    + _violations_sql(LEG_EXPORT, "trade_leg_id", LEG_EXPORT_NOT_NULL)
+    + ") AS v(col0, col1, col2, col3, col4)"
+)
+
+FOREIGN_KEY_ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, CAST(c.{key} AS BIGINT) AS key_value, "
+    f"CAST(c.{column} AS BIGINT) AS ref_value, count(*) AS rows FROM {child} c "
+    f"WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {parent_key} FROM {parent} "
+    f"WHERE {parent_key} IS NOT NULL) GROUP BY c.{key}, c.{column}"
+    for child, key, column, parent, parent_key, _ in FOREIGN_KEYS
+)
+
+_ALL_FEEDS_SQL = " UNION ALL ".join(f"SELECT * FROM {f}" for f in ALL_FEEDS)
+
+DUPLICATE_DELIVERIES_SQL = f"""SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT struct_pack(k := key, v := value, t := "timestamp")) = 1 AS identical
+FROM ({_ALL_FEEDS_SQL}) GROUP BY topic, "partition", "offset" HAVING count(*) > 1"""
+
+KEY_PARTITION_CONSISTENCY_SQL = f"""SELECT topic, key, list(DISTINCT "partition" ORDER BY "partition") AS partitions,
+       count(*) AS records
+FROM ({_ALL_FEEDS_SQL}) GROUP BY topic, key HAVING count(DISTINCT "partition") > 1"""
+
+SCAN_TOPICS_BY_PATTERN_SQL = f"""SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM ({_ALL_FEEDS_SQL}) WHERE regexp_full_match(topic, '{TOPIC_PATTERN}')"""

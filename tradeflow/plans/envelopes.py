@@ -64,3 +64,18 @@ def encode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("deleted").alias("__deleted"),
     ]
     return changes.select("seq", encode_key("trade_leg_id").alias("key"), encode_rows(changes, LEG_COLUMNS, meta).alias("value"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+ENVELOPE_TRANSACTION_MARKERS_SQL = """WITH e AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") decode(value) AS v FROM envelope_feed
+  WHERE value IS NOT NULL),
+ok AS (SELECT v::JSON AS j FROM e WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'),
+c AS (SELECT CAST(j->'source'->>'txId' AS BIGINT) AS tx_id,
+             (j->'source'->>'schema') || '.' || (j->'source'->>'table') AS data_collection
+      FROM ok WHERE j->>'op' <> 'r'),
+t AS (SELECT tx_id, data_collection, count(*) AS event_count FROM c GROUP BY ALL)
+SELECT tx_id, sum(event_count)::BIGINT AS event_count,
+       list(struct_pack(data_collection := data_collection, event_count := event_count)
+            ORDER BY data_collection) AS data_collections
+FROM t GROUP BY tx_id"""

@@ -18,7 +18,7 @@ from tradeflow.operators.assemble import (
 from tradeflow.operators.collections import fold_children
 from tradeflow.operators.decode import distinct_positions
 from tradeflow.operators.latest import latest_by_key
-from tradeflow.plans.changes import header_changes, leg_changes
+from tradeflow.plans.changes import HEADER_CHANGES_SQL, LEG_CHANGES_SQL, header_changes, leg_changes
 from tradeflow.schemas import LEG_COLUMNS, TRADE_COLUMNS
 
 AS_OF = "2025-07-01T00:00:00Z"
@@ -257,3 +257,116 @@ def current_trades_retracting_moves(spark: SparkSession, data_dir: str) -> DataF
     )
     headers = latest_header_rows(header_changes(spark, data_dir))
     return assemble_trades(headers, collections)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_LEG_DOC_SQL = """struct_pack(tradeLegId := x.trade_leg_id, tradeId := x.trade_id, payerId := x.payer_id,
+    receiverId := x.receiver_id, commodityId := x.commodity_id, locationId := x.location_id, price := x.price,
+    priceCurrencyId := coalesce(x.price_currency_id, 0), quantity := x.quantity,
+    quantityUomId := coalesce(x.quantity_uom_id, 0))"""
+
+
+def _current_trades_sql(before_ms: int | None = None) -> str:
+    cut = "" if before_ms is None else f"WHERE source_ts_ms < {before_ms}"
+    return f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL},
+h AS (SELECT * FROM header_changes {cut}), l AS (SELECT * FROM leg_changes {cut}),
+pairs AS (
+  SELECT trade_id, trade_leg_id,
+         arg_max(struct_pack(trade_leg_id := trade_leg_id, trade_id := trade_id, payer_id := payer_id,
+                 receiver_id := receiver_id, commodity_id := commodity_id, location_id := location_id,
+                 price := price, price_currency_id := price_currency_id, quantity := quantity,
+                 quantity_uom_id := quantity_uom_id, op := op), seq) AS x,
+         max(CASE WHEN op = 'd' THEN seq END) AS last_delete
+  FROM l GROUP BY trade_id, trade_leg_id),
+places AS (
+  SELECT p.trade_id, p.trade_leg_id, min(l.seq) AS pos
+  FROM pairs p JOIN l ON l.trade_id = p.trade_id AND l.trade_leg_id = p.trade_leg_id
+  WHERE l.op <> 'd' AND (p.last_delete IS NULL OR l.seq > p.last_delete)
+  GROUP BY p.trade_id, p.trade_leg_id),
+collections AS (
+  SELECT p.trade_id,
+         list_transform(list_filter(list(struct_pack(live := x.op <> 'd', doc := {_LEG_DOC_SQL})
+                                         ORDER BY q.pos, p.trade_leg_id), lambda e: e.live), lambda e: e.doc) AS legs
+  FROM pairs p LEFT JOIN places q ON q.trade_id = p.trade_id AND q.trade_leg_id = p.trade_leg_id
+  GROUP BY p.trade_id),
+headers AS (
+  SELECT key_trade_id AS trade_id,
+         arg_max(struct_pack(start_date := start_date, end_date := end_date,
+                 execution_timestamp := execution_timestamp, trade_type_id := trade_type_id, op := op), seq) AS y
+  FROM h GROUP BY key_trade_id)
+SELECT headers.trade_id AS tradeId, y.start_date AS startDate, y.end_date AS endDate,
+       y.execution_timestamp AS executionTimestamp, y.trade_type_id AS tradeTypeId, legs AS tradeLegs
+FROM headers JOIN collections ON collections.trade_id = headers.trade_id
+WHERE y.op <> 'd'"""
+
+
+CURRENT_TRADES_SQL = _current_trades_sql()
+TRADES_AS_OF_SQL = _current_trades_sql(iso_to_epoch_ms(AS_OF))
+
+DECODE_HEADER_FEED_SQL = f"""WITH {HEADER_CHANGES_SQL}
+SELECT trade_id, start_date, end_date, execution_timestamp, trade_type_id, op, tx_id, source_table, source_ts_ms,
+       deleted, key_trade_id, seq, "partition" FROM header_changes"""
+
+DECODE_LEG_FEED_SQL = f"""WITH {LEG_CHANGES_SQL}
+SELECT trade_leg_id, trade_id, payer_id, receiver_id, commodity_id, location_id, price, price_currency_id, quantity,
+       quantity_uom_id, op, tx_id, source_table, source_ts_ms, deleted, key_trade_leg_id, seq, "partition"
+FROM leg_changes"""
+
+LATEST_HEADERS_SQL = f"""WITH {HEADER_CHANGES_SQL},
+l AS (SELECT key_trade_id AS trade_id,
+             arg_max(struct_pack(start_date := start_date, end_date := end_date,
+                     execution_timestamp := execution_timestamp, trade_type_id := trade_type_id, op := op,
+                     tx_id := tx_id, seq := seq), seq) AS x
+      FROM header_changes GROUP BY key_trade_id)
+SELECT trade_id, x.start_date, x.end_date, x.execution_timestamp, x.trade_type_id, x.op, x.tx_id, x.seq FROM l"""
+
+LATEST_LEGS_SQL = f"""WITH {LEG_CHANGES_SQL},
+l AS (SELECT key_trade_leg_id AS trade_leg_id,
+             arg_max(struct_pack(trade_id := trade_id, payer_id := payer_id, receiver_id := receiver_id,
+                     commodity_id := commodity_id, location_id := location_id, price := price,
+                     price_currency_id := price_currency_id, quantity := quantity,
+                     quantity_uom_id := quantity_uom_id, op := op, seq := seq), seq) AS x
+      FROM leg_changes GROUP BY key_trade_leg_id)
+SELECT trade_leg_id, x.trade_id, x.payer_id, x.receiver_id, x.commodity_id, x.location_id, x.price,
+       x.price_currency_id, x.quantity, x.quantity_uom_id, x.op, x.seq FROM l"""
+
+MOVED_LEGS_SQL = f"""WITH {LEG_CHANGES_SQL},
+w AS (SELECT key_trade_leg_id AS trade_leg_id, trade_id, op, seq,
+             lag(trade_id) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) AS from_trade_id,
+             lag(seq) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) AS prev_seq
+      FROM leg_changes)
+SELECT trade_leg_id, from_trade_id, trade_id AS to_trade_id, seq FROM w
+WHERE op <> 'd' AND prev_seq IS NOT NULL AND from_trade_id IS DISTINCT FROM trade_id"""
+
+WAITING_LEGS_SQL = f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL},
+waiting AS (SELECT * FROM leg_changes WHERE trade_id NOT IN (SELECT key_trade_id FROM header_changes)),
+pairs AS (SELECT trade_id, trade_leg_id, arg_max(op, seq) AS op FROM waiting GROUP BY ALL)
+SELECT trade_id, count(*) AS leg_changes,
+       (SELECT count(*) FROM pairs p WHERE p.trade_id = w.trade_id AND p.op <> 'd') AS live_legs
+FROM waiting w GROUP BY trade_id"""
+
+HEADERS_WITHOUT_OUTPUT_SQL = f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL}
+SELECT key_trade_id AS trade_id, count(*) AS header_changes, arg_max(op, seq) AS latest_op
+FROM header_changes WHERE key_trade_id NOT IN (SELECT trade_id FROM leg_changes WHERE trade_id IS NOT NULL)
+GROUP BY key_trade_id"""
+
+DELETED_TRADES_SQL = f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL},
+latest AS (SELECT key_trade_id AS trade_id, arg_max(struct_pack(op := op, seq := seq), seq) AS x
+           FROM header_changes GROUP BY key_trade_id),
+pairs AS (SELECT trade_id, trade_leg_id, arg_max(op, seq) AS op FROM leg_changes GROUP BY ALL)
+SELECT l.trade_id, x.seq AS deleted_seq, count(*) FILTER (WHERE p.op <> 'd') AS live_legs
+FROM latest l JOIN pairs p ON p.trade_id = l.trade_id
+WHERE x.op = 'd' GROUP BY l.trade_id, x.seq"""
+
+HEADER_VALIDITY_RANGES_SQL = f"""WITH {HEADER_CHANGES_SQL}
+SELECT key_trade_id AS trade_id, seq, op, start_date, end_date, execution_timestamp, trade_type_id,
+       source_ts_ms AS committed_ms, lead(seq) OVER (PARTITION BY key_trade_id ORDER BY seq) AS next_seq,
+       lead(seq) OVER (PARTITION BY key_trade_id ORDER BY seq) IS NULL AS is_current
+FROM header_changes"""
+
+LEG_VALIDITY_RANGES_SQL = f"""WITH {LEG_CHANGES_SQL}
+SELECT key_trade_leg_id AS trade_leg_id, seq, op, trade_id, price, quantity, source_ts_ms AS committed_ms,
+       lead(seq) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) AS next_seq,
+       lead(seq) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) IS NULL AS is_current
+FROM leg_changes"""
