@@ -50,12 +50,22 @@ def orphans(
     broadcast_parent: bool = False,
 ) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` names no ``parent_key`` of
-    ``parent``, counted per (child key, referenced value).  ``broadcast_parent``
-    ships a lookup parent after a size check instead of shuffling the child."""
-    ref = parent.select(F.col(parent_key).alias("__ref")).distinct()
+    ``parent``, counted per (child key, referenced value).
+
+    A lookup parent (``broadcast_parent``) is shipped to every task after a
+    size check.  Against a growing parent the child is first reduced to its
+    distinct referenced values, so a value held by a large share of the rows
+    (a hot trade) is one row per task before any shuffle; only rows whose
+    value turns out to be missing are fetched back.
+    """
+    refs = child.where(F.col(column).isNotNull())
+    parent_keys = parent.select(F.col(parent_key).alias("__ref")).distinct()
     if broadcast_parent:
-        ref = broadcast_if_small(ref)
-    missing = child.where(F.col(column).isNotNull()).join(ref, F.col(column) == F.col("__ref"), "left_anti")
+        missing = refs.join(broadcast_if_small(parent_keys), F.col(column) == F.col("__ref"), "left_anti")
+    else:
+        distinct_refs = refs.select(F.col(column).alias("__ref")).distinct()
+        absent = distinct_refs.join(parent_keys, "__ref", "left_anti")
+        missing = refs.join(absent, F.col(column) == F.col("__ref"), "left_semi")
     return missing.groupBy(
         F.col(key).cast("bigint").alias("key_value"), F.col(column).cast("bigint").alias("ref_value")
     ).agg(F.count("*").alias("rows")).select(
