@@ -15,37 +15,72 @@ documents are rebuilt by Spark from them afterwards.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# The state functions travel to the Python workers by value, so executors
+# need pandas but not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLD_INPUT = "trade_id long, seq long, is_header boolean, op string, leg_id long, payload string"
 FOLD_STATE = "state string"
 FOLD_OUTPUT = "trade_id long, seq long, has_header boolean, deleted boolean, header string, legs string, changes long"
 
 
+def columns(chunks: Iterable[pd.DataFrame], names: list[str]) -> dict[str, list]:
+    """The group's rows as plain Python lists per column (all chunks)."""
+    out: dict[str, list] = {n: [] for n in names}
+    for chunk in chunks:
+        values = chunk.to_numpy(dtype=object)[:, chunk.columns.get_indexer(names)]
+        for j, n in enumerate(names):
+            out[n].extend(values[:, j].tolist())
+    return out
+
+
+def frame(names: list[str], rows: list[list]) -> pd.DataFrame:
+    """A pandas frame of ``rows`` built from one object array (a tenth of
+    the cost of the dict-of-lists constructor for the one-row frames a state
+    function emits per group)."""
+    arr = np.empty((len(rows), len(names)), dtype=object)
+    for i, r in enumerate(rows):
+        arr[i, :] = r
+    return pd.DataFrame(arr, columns=names, copy=False)
+
+
+def in_offset_order(seqs: list) -> list[int]:
+    """Row indexes in offset order, one per distinct offset."""
+    seen, order = set(), []
+    for i in sorted(range(len(seqs)), key=seqs.__getitem__):
+        if seqs[i] not in seen:
+            seen.add(seqs[i])
+            order.append(i)
+    return order
+
+
 def empty_state() -> dict:
     return {"h": None, "legs": {}, "max": None}
 
 
-def apply_changes(state: dict, rows: pd.DataFrame) -> int:
+def apply_changes(state: dict, rows: dict[str, list]) -> int:
     """Apply changes in offset order; a change not newer than what the state
     holds for its header or leg is a replay and is skipped.  Returns the
     number of changes applied."""
     applied = 0
-    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
     legs = state["legs"]
-    for seq, is_header, op, leg_id, payload in zip(
-        rows["seq"].tolist(), rows["is_header"].tolist(), rows["op"].tolist(), rows["leg_id"].tolist(),
-        rows["payload"].tolist(),
-    ):
-        if is_header:
+    seqs, heads, ops, leg_ids, payloads = rows["seq"], rows["is_header"], rows["op"], rows["leg_id"], rows["payload"]
+    for i in in_offset_order(seqs):
+        seq, op, payload = seqs[i], ops[i], payloads[i]
+        if heads[i]:
             h = state["h"]
             if h is not None and seq <= h[0]:
                 continue
             state["h"] = [seq, op, payload]
         else:
-            k = str(leg_id)
+            k = str(leg_ids[i])
             cur = legs.get(k)
             if cur is not None and seq <= cur[0]:
                 continue
@@ -79,18 +114,22 @@ def emitted(trade_id: int, state: dict, applied: int) -> dict:
     }
 
 
+FOLD_COLUMNS = ["seq", "is_header", "op", "leg_id", "payload"]
+FOLD_OUTPUT_COLUMNS = ["trade_id", "seq", "has_header", "deleted", "header", "legs", "changes"]
+
+
 def fold_trade(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function: fold one trade's new changes into its state and emit
     its current record once per micro-batch."""
-    frames = list(chunks)
-    if not frames:
+    rows = columns(chunks, FOLD_COLUMNS)
+    if not rows["seq"]:
         return
-    rows = pd.concat(frames, ignore_index=True)
     current = json.loads(state.get[0]) if state.exists else empty_state()
     applied = apply_changes(current, rows)
     state.update((json.dumps(current, separators=(",", ":")),))
     if applied:
-        yield pd.DataFrame([emitted(int(key[0]), current, applied)])
+        rec = emitted(int(key[0]), current, applied)
+        yield frame(FOLD_OUTPUT_COLUMNS, [[rec[c] for c in FOLD_OUTPUT_COLUMNS]])
 
 
 MOVE_INPUT = "leg_id long, seq long, op string, trade_id string"
@@ -101,21 +140,26 @@ MOVE_OUTPUT = "trade_leg_id long, from_trade_id string, to_trade_id string, seq
 def track_moves(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function per leg: flag each non-delete change whose trade differs
     from the trade of the leg's previous change."""
-    frames = list(chunks)
-    if not frames:
+    rows = columns(chunks, ["seq", "op", "trade_id"])
+    seqs, ops, trades = rows["seq"], rows["op"], rows["trade_id"]
+    if not seqs:
         return
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("seq")
     last_seq, last_trade = state.get if state.exists else (None, None)
-    out = []
-    for seq, op, trade in zip(rows["seq"].tolist(), rows["op"].tolist(), rows["trade_id"].tolist()):
+    moved_from, moved_to, moved_at = [], [], []
+    for i in in_offset_order(seqs):
+        seq, op, trade = seqs[i], ops[i], trades[i]
         if last_seq is not None and seq <= last_seq:
             continue
         if last_seq is not None and op != "d" and trade != last_trade:
-            out.append({"trade_leg_id": int(key[0]), "from_trade_id": last_trade, "to_trade_id": trade, "seq": seq})
+            moved_from.append(last_trade)
+            moved_to.append(trade)
+            moved_at.append(seq)
         last_seq, last_trade = seq, trade
     state.update((last_seq, last_trade))
-    if out:
-        yield pd.DataFrame(out)
+    if moved_at:
+        leg_id = int(key[0])
+        yield frame(["trade_leg_id", "from_trade_id", "to_trade_id", "seq"],
+                    [[leg_id, f, t, q] for f, t, q in zip(moved_from, moved_to, moved_at)])
 
 
 # Transaction reconciliation: END counts against arriving changes.
@@ -135,16 +179,12 @@ def _txn_status(st: dict) -> str:
 def reconcile_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function per transaction: keep the latest END's counts and the
     distinct change positions per table; emit the current status."""
-    frames = list(chunks)
-    if not frames:
+    rows = columns(chunks, ["kind", "seq", "position", "eh", "el", "snapshot"])
+    if not rows["seq"]:
         return
-    rows = pd.concat(frames, ignore_index=True)
     st = json.loads(state.get[0]) if state.exists else {"end": None, "h": [], "l": [], "ns": False}
     seen = {"h": set(st["h"]), "l": set(st["l"])}
-    for kind, seq, pos, eh, el, snap in zip(
-        rows["kind"].tolist(), rows["seq"].tolist(), rows["position"].tolist(), rows["eh"].tolist(),
-        rows["el"].tolist(), rows["snapshot"].tolist(),
-    ):
+    for kind, seq, pos, eh, el, snap in zip(rows["kind"], rows["seq"], rows["position"], rows["eh"], rows["el"], rows["snapshot"]):
         if kind == "end":
             if st["end"] is None or seq > st["end"][0]:
                 st["end"] = [seq, int(eh), int(el)]
@@ -156,14 +196,11 @@ def reconcile_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) ->
     if st["end"] is None and not st["ns"]:
         return
     end = st["end"]
-    yield pd.DataFrame([{
-        "tx_id": int(key[0]),
-        "expected_header": -1 if end is None else end[1],
-        "expected_leg": -1 if end is None else end[2],
-        "seen_header": len(st["h"]),
-        "seen_leg": len(st["l"]),
-        "status": _txn_status(st),
-    }])
+    yield frame(
+        ["tx_id", "expected_header", "expected_leg", "seen_header", "seen_leg", "status"],
+        [[int(key[0]), -1 if end is None else end[1], -1 if end is None else end[2], len(st["h"]), len(st["l"]),
+          _txn_status(st)]],
+    )
 
 
 # Holding changes until their transaction is complete.
@@ -175,28 +212,29 @@ def hold_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Itera
     """State function per transaction: buffer its changes until the END
     marker's header and leg counts equal the distinct changes held, then
     release them all.  Snapshot rows (group keys ``r:...``) pass at once."""
-    frames = list(chunks)
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
     out_cols = [c.split()[0] for c in FOLD_INPUT.split(", ")]
+    rows = columns(chunks, out_cols + ["kind", "position", "eh", "el"])
+    n = len(rows["seq"])
+    if not n:
+        return
     if str(key[0]).startswith("r:"):
-        yield rows[rows["kind"] != "end"][out_cols]
+        keep = [i for i in range(n) if rows["kind"][i] != "end"]
+        if keep:
+            yield frame(out_cols, [[rows[c][i] for c in out_cols] for i in keep])
         return
     st = json.loads(state.get[0]) if state.exists else {"end": None, "held": {}, "released": False}
     held = st["held"]
-    for rec in rows.to_dict("records"):
-        if rec["kind"] == "end":
-            st["end"] = [int(rec["eh"]), int(rec["el"])]
-        elif not st["released"] and rec["position"] not in held:
-            held[rec["position"]] = {c: rec[c] for c in out_cols} | {"kind": rec["kind"]}
+    for i in range(n):
+        if rows["kind"][i] == "end":
+            st["end"] = [int(rows["eh"][i]), int(rows["el"][i])]
+        elif not st["released"] and rows["position"][i] not in held:
+            held[rows["position"][i]] = [rows["kind"][i]] + [rows[c][i] for c in out_cols]
     out = None
     if not st["released"] and st["end"] is not None:
-        nh = sum(1 for v in held.values() if v["kind"] == "h")
-        nl = len(held) - nh
-        if nh == st["end"][0] and nl == st["end"][1]:
-            out = pd.DataFrame([{c: v[c] for c in out_cols} for v in held.values()], columns=out_cols)
+        nh = sum(1 for v in held.values() if v[0] == "h")
+        if nh == st["end"][0] and len(held) - nh == st["end"][1]:
+            out = list(held.values())
             st["released"], st["held"] = True, {}
     state.update((json.dumps(st, separators=(",", ":"), default=int),))
-    if out is not None and len(out):
-        yield out
+    if out:
+        yield frame(out_cols, [v[1:] for v in out])
