@@ -31,17 +31,24 @@ def text(col: str | Column) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def parse_flat_row(value: Column, flat: T.StructType, failfast: bool = True) -> Column:
-    """Parse a change value into ``flat``, reading a ``{schema, payload}``
-    wrapper as its payload.  Fields outside ``flat`` are ignored; a missing
-    field gives null; names are case-sensitive."""
+def parse_wrapped(value: Column, flat: T.StructType, failfast: bool = True) -> Column:
+    """Parse a change value into ``flat`` plus a ``payload`` field of the same
+    type, which holds the row when the value is a ``{schema, payload}``
+    wrapper.  Fields outside ``flat`` are ignored; a missing field gives null;
+    names are case-sensitive.  Use :func:`unwrap_payload` on the result."""
     wrapped = T.StructType(list(flat.fields) + [T.StructField("payload", flat)])
-    parsed = F.from_json(value, wrapped, FAILFAST if failfast else {})
-    # One evaluation of the parser per row: the struct goes through a
-    # higher-order function instead of being referenced three times.
-    return F.transform(
-        F.array(parsed), lambda p: F.when(p["payload"].isNotNull(), p["payload"]).otherwise(p.dropFields("payload"))
-    )[0]
+    return F.from_json(value, wrapped, FAILFAST if failfast else {})
+
+
+def unwrap_payload(parsed: Column) -> Column:
+    """The flat row of a :func:`parse_wrapped` result: the payload of a
+    wrapper, else the value itself."""
+    return F.when(parsed["payload"].isNotNull(), parsed["payload"]).otherwise(parsed.dropFields("payload"))
+
+
+def parse_flat_row(value: Column, flat: T.StructType, failfast: bool = True) -> Column:
+    """:func:`parse_wrapped` and :func:`unwrap_payload` in one expression."""
+    return unwrap_payload(parse_wrapped(value, flat, failfast))
 
 
 def unwrapped_object(value: Column) -> Column:

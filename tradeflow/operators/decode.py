@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.json import parse_flat_row, text, unknown_fields, unwrapped_object
+from tradeflow.functions.json import parse_wrapped, text, unknown_fields, unwrap_payload, unwrapped_object
 from tradeflow.functions.time import epoch_day_to_date, epoch_micros_to_timestamp
 from tradeflow.schemas import (
     HEADER_COLUMNS,
@@ -37,13 +37,14 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
 def _parsed(feed: DataFrame, value_schema: T.StructType, key_schema: T.StructType) -> DataFrame:
     """Adds ``__row`` (the flat row, wrapper unwrapped) and ``__key``.  Each
-    JSON text is parsed once, in its own projection; later projections only
-    read fields of the parsed structs."""
-    return feed.select(
+    JSON text is parsed once, in a projection of its own, and later
+    projections only read fields of the parsed structs."""
+    parsed = feed.select(
         "*",
-        parse_flat_row(text("value"), value_schema).alias("__row"),
+        parse_wrapped(text("value"), value_schema).alias("__wrapped"),
         F.from_json(text("key"), key_schema, {"mode": "FAILFAST"}).alias("__key"),
     )
+    return parsed.withColumn("__row", unwrap_payload(F.col("__wrapped"))).drop("__wrapped")
 
 
 def _metadata(row) -> list:
