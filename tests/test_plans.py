@@ -39,3 +39,20 @@ def test_export_scans_are_pruned(spark, small):
     plan = physical(audits.foreign_key_orphans(spark, small))
     for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan):
         assert len(cols.split(",")) <= 2
+
+
+def test_hot_trade_is_numbered_across_slices(spark):
+    from pyspark.sql import functions as F
+
+    from tradeflow.plans.versions import number_versions
+
+    # One trade with most of the rows, plus a few small ones; offsets shuffled.
+    rows = [(1, s) for s in range(5000, 0, -1)] + [(t, s) for t in (2, 3) for s in (7, 3, 11)]
+    df = spark.createDataFrame(rows, "trade_id bigint, seq bigint")
+    numbered = number_versions(df, slices=6)
+    sliced = df.repartitionByRange(6, "trade_id", "seq").withColumn("p", F.spark_partition_id())
+    assert sliced.where("trade_id = 1").select("p").distinct().count() > 1
+    got = {(r.trade_id, r.seq): r.k for r in numbered.collect()}
+    for t in (1, 2, 3):
+        seqs = sorted(s for (tt, s) in got if tt == t)
+        assert [got[(t, s)] for s in seqs] == list(range(len(seqs)))
