@@ -29,18 +29,19 @@ def write_feed(data_dir: str, name: str, records: list[dict], topic: str | None
     pq.write_table(pa.Table.from_pylist(rows, schema=FEED), os.path.join(data_dir, f"{name}.parquet"))
 
 
-def header(seq, trade, op, tx, start=19417, end=19452, ts=1680264000123456, ttype=1, **extra):
+def header(seq, trade, op, tx, start=19417, end=19452, ts=1680264000123456, ttype=1, ts_ms=1680264000123, **extra):
     v = {"trade_id": trade, "start_date": start, "end_date": end, "execution_timestamp": ts, "trade_type_id": ttype,
-         "__op": op, "__source_txId": tx, "__source_table": "trade_header", "__source_ts_ms": 1680264000123,
+         "__op": op, "__source_txId": tx, "__source_table": "trade_header", "__source_ts_ms": ts_ms,
          "__deleted": "true" if op == "d" else "false"}
     v.update(extra)
     return record(seq, {"trade_id": trade}, v)
 
 
-def leg(seq, trade, leg_id, op, tx, payer=1, receiver=2, price="2.84", currency=1, quantity="10000.00", uom=1, **extra):
+def leg(seq, trade, leg_id, op, tx, payer=1, receiver=2, price="2.84", currency=1, quantity="10000.00", uom=1,
+        ts_ms=1680264000123, **extra):
     v = {"trade_leg_id": leg_id, "trade_id": trade, "payer_id": payer, "receiver_id": receiver, "commodity_id": 1,
          "location_id": 1, "price": price, "price_currency_id": currency, "quantity": quantity, "quantity_uom_id": uom,
-         "__op": op, "__source_txId": tx, "__source_table": "trade_leg", "__source_ts_ms": 1680264000123,
+         "__op": op, "__source_txId": tx, "__source_table": "trade_leg", "__source_ts_ms": ts_ms,
          "__deleted": "true" if op == "d" else "false"}
     v.update(extra)
     return record(seq, {"trade_leg_id": leg_id}, v)

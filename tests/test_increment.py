@@ -21,3 +21,24 @@ def test_three_batches_equal_full_build(spark, small, tmp_path):
     increment.merge_batch(spark, small, store, 0, since_ms=a, before_ms=b)
     merged = increment.merge_batch(spark, small, store, 1, since_ms=b, before_ms=None)
     assert trade_rows(merged) == trade_rows(trades.current_trades(spark, small))
+
+
+def test_late_commits_with_older_offsets_are_refolded(spark, tmp_path):
+    from builders import header, leg, write_feed
+
+    early, late = 1000, 5000
+    d = str(tmp_path / "feeds")
+    write_feed(d, "header_feed", [header(1, 1, "c", 1, ts_ms=early), header(2, 2, "c", 1, ts_ms=early)])
+    write_feed(d, "leg_feed", [
+        # trade 1: leg 10 inserted and deleted early; an older update commits late
+        leg(10, 1, 10, "c", 2, ts_ms=early), leg(30, 1, 10, "d", 3, ts_ms=early), leg(20, 1, 10, "u", 4, ts_ms=late),
+        # trade 2: leg 20 inserted early; an older delete commits late
+        leg(15, 2, 20, "c", 2, ts_ms=early), leg(5, 2, 20, "d", 5, ts_ms=late),
+        # trade 2: leg 21 and 22 in order, leg 21 re-inserted late so it moves behind 22
+        leg(16, 2, 21, "c", 2, ts_ms=early), leg(17, 2, 22, "c", 2, ts_ms=early),
+        leg(40, 2, 21, "d", 6, ts_ms=late), leg(41, 2, 21, "c", 7, ts_ms=late),
+    ])
+    merged = increment.merge_trade_increment(spark, d, split="1970-01-01T00:00:03Z", store=str(tmp_path / "store"))
+    got = {r.tradeId: [x.tradeLegId for x in r.tradeLegs] for r in merged.collect()}
+    assert got == {1: [], 2: [20, 22, 21]}
+    assert trade_rows(merged) == trade_rows(trades.current_trades(spark, d))
