@@ -92,3 +92,20 @@ def test_validation_and_envelopes_resume_equal_batch(spark, odd, replay):
     assert rows(replay(checks.stream_feed_validation, "validation", spark)) == rows(audits.feed_validation(spark, odd))
     assert rows(replay(checks.stream_unwrap_envelopes, "unwrap", spark)) == rows(envelopes.unwrap_envelopes(spark, odd))
     assert rows(replay(checks.stream_route_changes, "route", spark)) == rows(envelopes.route_changes(spark, odd))
+
+
+def test_trade_job_reports_stage_counts_per_batch(spark, odd, tmp_path):
+    import json
+
+    from feed_files import split_feeds
+
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    split_feeds(odd, src, 3)
+    documents.stream_trade_documents(spark, src, work_dir=work, max_files_per_trigger=1)
+    lines = [json.loads(x) for x in open(f"{work}/stage_metrics.jsonl")]
+    assert len(lines) >= 3
+    total = sum(x["metrics"]["changes"]["records"] for x in lines)
+    assert total == sum(x["metrics"]["changes"]["headers"] + x["metrics"]["changes"]["legs"] for x in lines)
+    h = spark.read.parquet(f"{src}/header_feed.parquet").where("value is not null").count()
+    legs = spark.read.parquet(f"{src}/leg_feed.parquet").where("value is not null").count()
+    assert total == h + legs

@@ -29,7 +29,7 @@ def run_available(
     process_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
     name: str | None = None,
-) -> None:
+):
     """Process everything available now, then stop.  Offsets and operator
     state are kept in ``checkpoint``; a second call resumes there."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -37,6 +37,20 @@ def run_available(
         writer = writer.queryName(name)
     query = writer.foreachBatch(process_batch).trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
+
+
+def write_observed_metrics(query, path: str) -> None:
+    """Append the named observations of each micro-batch of ``query`` to a
+    JSON-lines file (one line per batch: batch id and metrics by name)."""
+    import json
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "a", encoding="utf-8") as out:
+        for p in query.recentProgress:
+            observed = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
+            if observed:
+                out.write(json.dumps({"batch_id": p.batchId, "metrics": observed}) + "\n")
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
