@@ -20,6 +20,7 @@ from tradeflow.operators.assemble import HEADER_STATE_COLUMNS, assemble_trades,
 from tradeflow.operators.collections import collect_live_children, fold_children
 from tradeflow.operators.latest import latest_by_key
 from tradeflow.schemas import LEG_COLUMNS
+from tradeflow.session import reuse
 
 PAIR = ["trade_id", "trade_leg_id"]
 
@@ -46,16 +47,16 @@ def merge_leg_state(leg_state: DataFrame, new_leg_changes: DataFrame, old_leg_ch
     """Leg fold state after applying ``new_leg_changes``.
 
     ``old_leg_changes`` (the changes the state was built from) is read only
-    for pairs whose new changes are not all later than the state.
+    when some pair's new changes are not all later than the state, and then
+    only for those pairs.
     """
     new_state = fold_children(new_leg_changes, "trade_id", "trade_leg_id", LEG_COLUMNS)
     old = leg_state.select(
         *PAIR, F.col("latest").alias("o_latest"), F.col("last_seq").alias("o_last"),
         F.col("last_delete_seq").alias("o_del"), F.col("pos").alias("o_pos"),
     )
-    first_new = new_leg_changes.groupBy(*PAIR).agg(F.min("seq").alias("first_new"))
-    touched = new_state.join(first_new, PAIR).join(old, PAIR, "left")
-    in_order = F.col("o_last").isNull() | (F.col("first_new") > F.col("o_last"))
+    touched = reuse(new_state.join(old, PAIR, "left"))
+    in_order = F.col("o_last").isNull() | (F.col("first_seq") > F.col("o_last"))
     old_live = F.col("o_latest.op") != "d"
     pos = (
         F.when(F.col("last_delete_seq").isNotNull(), F.col("pos"))
@@ -65,14 +66,17 @@ def merge_leg_state(leg_state: DataFrame, new_leg_changes: DataFrame, old_leg_ch
     merged = touched.where(in_order).select(
         *PAIR, "latest", "last_seq", F.greatest("o_del", "last_delete_seq").alias("last_delete_seq"), pos.alias("pos")
     )
-    late_pairs = touched.where(~in_order).select(*PAIR)
-    refold_input = old_leg_changes.join(late_pairs, PAIR, "left_semi").unionByName(
-        new_leg_changes.join(late_pairs, PAIR, "left_semi")
-    )
-    refolded = fold_children(refold_input, "trade_id", "trade_leg_id", LEG_COLUMNS)
-    untouched = leg_state.join(first_new, PAIR, "left_anti")
     cols = [*PAIR, "latest", "last_seq", "last_delete_seq", "pos"]
-    return untouched.select(*cols).unionByName(merged.select(*cols)).unionByName(refolded.select(*cols))
+    untouched = leg_state.join(touched.select(*PAIR), PAIR, "left_anti")
+    result = untouched.select(*cols).unionByName(merged.select(*cols))
+    late_pairs = touched.where(~in_order).select(*PAIR)
+    if not late_pairs.isEmpty():
+        refold_input = old_leg_changes.join(late_pairs, PAIR, "left_semi").unionByName(
+            new_leg_changes.join(late_pairs, PAIR, "left_semi")
+        )
+        refolded = fold_children(refold_input, "trade_id", "trade_leg_id", LEG_COLUMNS)
+        result = result.unionByName(refolded.select(*cols))
+    return result
 
 
 def merge_table(

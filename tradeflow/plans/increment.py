@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.functions.time import iso_to_epoch_ms
 from tradeflow.operators import increment as inc
 from tradeflow.plans.changes import header_changes, leg_changes
-from tradeflow.session import new_work_dir
+from tradeflow.session import new_work_dir, reuse
 
 SPLIT = "2025-10-01T00:00:00Z"
 
@@ -38,8 +38,9 @@ def merge_batch(spark: SparkSession, data_dir: str, store: str, version: int, si
     header_state = spark.read.parquet(os.path.join(src, "header_state"))
     leg_state = spark.read.parquet(os.path.join(src, "leg_state"))
     table = spark.read.parquet(os.path.join(src, "trades"))
-    new_h = header_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms)
-    new_l = leg_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms)
+    # The batch is decoded once; the merge reads it several times.
+    new_h = reuse(header_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms))
+    new_l = reuse(leg_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms))
     old_l = leg_changes(spark, data_dir, before_ms=since_ms)
     header_state = _write(inc.merge_header_state(header_state, new_h), os.path.join(dst, "header_state"))
     leg_state = _write(inc.merge_leg_state(leg_state, new_l, old_l), os.path.join(dst, "leg_state"))
