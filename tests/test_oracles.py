@@ -34,6 +34,14 @@ CASES = {
     "key_partition_consistency": (audits.key_partition_consistency, audits.KEY_PARTITION_CONSISTENCY_SQL),
     "scan_topics_by_pattern": (audits.scan_topics_by_pattern, audits.SCAN_TOPICS_BY_PATTERN_SQL),
     "envelope_transaction_markers": (envelopes.envelope_transaction_markers, envelopes.ENVELOPE_TRANSACTION_MARKERS_SQL),
+    "trade_leg_collections": (trades.trade_leg_collections, trades.TRADE_LEG_COLLECTIONS_SQL),
+    "current_trade_legs": (trades.current_trade_legs, trades.CURRENT_TRADE_LEGS_SQL),
+    "changed_trades_between": (trades.changed_trades_between, trades.CHANGED_TRADES_BETWEEN_SQL),
+    "last_known_parent": (trades.last_known_parent, trades.LAST_KNOWN_PARENT_SQL),
+    "current_trades_retracting_moves": (trades.current_trades_retracting_moves, trades.CURRENT_TRADES_RETRACTING_MOVES_SQL),
+    "whole_transaction_trades": (transactions.whole_transaction_trades, transactions.WHOLE_TRANSACTION_TRADES_SQL),
+    "stage_counts": (transactions.stage_counts, transactions.STAGE_COUNTS_SQL),
+    "unknown_fields_report": (audits.unknown_fields_report, audits.UNKNOWN_FIELDS_REPORT_SQL),
 }
 
 

@@ -124,3 +124,23 @@ FROM ({_ALL_FEEDS_SQL}) GROUP BY topic, key HAVING count(DISTINCT "partition") >
 
 SCAN_TOPICS_BY_PATTERN_SQL = f"""SELECT key, value, topic, "partition", "offset", "timestamp"
 FROM ({_ALL_FEEDS_SQL}) WHERE regexp_full_match(topic, '{TOPIC_PATTERN}')"""
+
+
+def _unknown_fields_sql(feed: str, known: list[str]) -> str:
+    names = ", ".join(f"'{k}'" for k in known)
+    return f"""SELECT topic, field, count(*) AS records,
+       count(*) FILTER (WHERE json_type(r, '$."' || field || '"') <> 'NULL') AS non_null, min(seq) AS first_seq
+FROM (SELECT topic, seq, r, unnest(json_keys(r)) AS field FROM (
+        SELECT DISTINCT ON (topic, "partition", "offset") topic, "offset" AS seq,
+               CASE WHEN json_type(decode(value)::JSON, '$.payload') = 'OBJECT'
+                    THEN json_extract(decode(value)::JSON, '$.payload') ELSE decode(value)::JSON END AS r
+        FROM {feed} WHERE value IS NOT NULL AND json_valid(decode(value))))
+WHERE field NOT IN ({names})
+GROUP BY topic, field"""
+
+
+UNKNOWN_FIELDS_REPORT_SQL = (
+    _unknown_fields_sql(HEADER_FEED, HEADER_COLUMNS + METADATA_NAMES)
+    + " UNION ALL "
+    + _unknown_fields_sql(LEG_FEED, LEG_COLUMNS + METADATA_NAMES)
+)

@@ -267,42 +267,56 @@ _LEG_DOC_SQL = """struct_pack(tradeLegId := x.trade_leg_id, tradeId := x.trade_i
     quantityUomId := coalesce(x.quantity_uom_id, 0))"""
 
 
-def _current_trades_sql(before_ms: int | None = None) -> str:
-    cut = "" if before_ms is None else f"WHERE source_ts_ms < {before_ms}"
-    return f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL},
-h AS (SELECT * FROM header_changes {cut}), l AS (SELECT * FROM leg_changes {cut}),
-pairs AS (
+def _collections_sql(changes: str, zero_null_ids: bool = True) -> str:
+    """CTEs ``pairs``, ``places`` and ``collections`` folding ``changes``."""
+    doc = _LEG_DOC_SQL if zero_null_ids else _LEG_DOC_SQL.replace("coalesce(x.price_currency_id, 0)", "x.price_currency_id").replace(
+        "coalesce(x.quantity_uom_id, 0)", "x.quantity_uom_id")
+    return f"""pairs AS (
   SELECT trade_id, trade_leg_id,
          arg_max(struct_pack(trade_leg_id := trade_leg_id, trade_id := trade_id, payer_id := payer_id,
                  receiver_id := receiver_id, commodity_id := commodity_id, location_id := location_id,
                  price := price, price_currency_id := price_currency_id, quantity := quantity,
                  quantity_uom_id := quantity_uom_id, op := op), seq) AS x,
          max(CASE WHEN op = 'd' THEN seq END) AS last_delete
-  FROM l GROUP BY trade_id, trade_leg_id),
+  FROM {changes} GROUP BY trade_id, trade_leg_id),
 places AS (
   SELECT p.trade_id, p.trade_leg_id, min(l.seq) AS pos
-  FROM pairs p JOIN l ON l.trade_id = p.trade_id AND l.trade_leg_id = p.trade_leg_id
+  FROM pairs p JOIN {changes} l ON l.trade_id = p.trade_id AND l.trade_leg_id = p.trade_leg_id
   WHERE l.op <> 'd' AND (p.last_delete IS NULL OR l.seq > p.last_delete)
   GROUP BY p.trade_id, p.trade_leg_id),
 collections AS (
   SELECT p.trade_id,
-         list_transform(list_filter(list(struct_pack(live := x.op <> 'd', doc := {_LEG_DOC_SQL})
+         list_transform(list_filter(list(struct_pack(live := x.op <> 'd', doc := {doc})
                                          ORDER BY q.pos, p.trade_leg_id), lambda e: e.live), lambda e: e.doc) AS legs
   FROM pairs p LEFT JOIN places q ON q.trade_id = p.trade_id AND q.trade_leg_id = p.trade_leg_id
-  GROUP BY p.trade_id),
-headers AS (
-  SELECT key_trade_id AS trade_id,
-         arg_max(struct_pack(start_date := start_date, end_date := end_date,
-                 execution_timestamp := execution_timestamp, trade_type_id := trade_type_id, op := op), seq) AS y
-  FROM h GROUP BY key_trade_id)
-SELECT headers.trade_id AS tradeId, y.start_date AS startDate, y.end_date AS endDate,
+  GROUP BY p.trade_id)"""
+
+
+def _trades_from_sql(h: str, collections: str = "collections") -> str:
+    """Documents of trades whose latest change in ``h`` is no delete."""
+    return f"""SELECT headers.trade_id AS tradeId, y.start_date AS startDate, y.end_date AS endDate,
        y.execution_timestamp AS executionTimestamp, y.trade_type_id AS tradeTypeId, legs AS tradeLegs
-FROM headers JOIN collections ON collections.trade_id = headers.trade_id
+FROM (SELECT key_trade_id AS trade_id,
+             arg_max(struct_pack(start_date := start_date, end_date := end_date,
+                     execution_timestamp := execution_timestamp, trade_type_id := trade_type_id, op := op), seq) AS y
+      FROM {h} GROUP BY key_trade_id) headers
+JOIN {collections} ON {collections}.trade_id = headers.trade_id
 WHERE y.op <> 'd'"""
 
 
-CURRENT_TRADES_SQL = _current_trades_sql()
-TRADES_AS_OF_SQL = _current_trades_sql(iso_to_epoch_ms(AS_OF))
+def current_trades_sql(before_ms: int | None = None, keep: str | None = None, ctes: str = "") -> str:
+    """Current trades over the changes committed before ``before_ms`` and
+    matching the condition ``keep``."""
+    conds = [c for c in (None if before_ms is None else f"source_ts_ms < {before_ms}", keep) if c]
+    cut = ("WHERE " + " AND ".join(conds)) if conds else ""
+    return f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL}{ctes},
+h AS (SELECT * FROM header_changes {cut}), l AS (SELECT * FROM leg_changes {cut}),
+{_collections_sql("l")}
+{_trades_from_sql("h")}"""
+
+
+CURRENT_TRADES_SQL = current_trades_sql()
+TRADES_AS_OF_SQL = current_trades_sql(iso_to_epoch_ms(AS_OF))
 
 DECODE_HEADER_FEED_SQL = f"""WITH {HEADER_CHANGES_SQL}
 SELECT trade_id, start_date, end_date, execution_timestamp, trade_type_id, op, tx_id, source_table, source_ts_ms,
@@ -370,3 +384,50 @@ SELECT key_trade_leg_id AS trade_leg_id, seq, op, trade_id, price, quantity, sou
        lead(seq) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) AS next_seq,
        lead(seq) OVER (PARTITION BY key_trade_leg_id ORDER BY seq) IS NULL AS is_current
 FROM leg_changes"""
+
+TRADE_LEG_COLLECTIONS_SQL = f"""WITH {LEG_CHANGES_SQL}, {_collections_sql("leg_changes", zero_null_ids=False)}
+SELECT trade_id, legs FROM collections"""
+
+CURRENT_TRADE_LEGS_SQL = f"""WITH t AS ({CURRENT_TRADES_SQL})
+SELECT tradeId, CAST(i AS INTEGER) AS position, tradeLegs[i].tradeLegId AS tradeLegId, tradeLegs[i].payerId AS payerId,
+       tradeLegs[i].receiverId AS receiverId, tradeLegs[i].commodityId AS commodityId,
+       tradeLegs[i].locationId AS locationId, tradeLegs[i].price AS price,
+       tradeLegs[i].priceCurrencyId AS priceCurrencyId, tradeLegs[i].quantity AS quantity,
+       tradeLegs[i].quantityUomId AS quantityUomId
+FROM t, range(1, len(tradeLegs) + 1) AS r(i)
+UNION ALL
+SELECT tradeId, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM t WHERE len(tradeLegs) = 0"""
+
+CHANGED_TRADES_BETWEEN_SQL = f"""WITH a AS ({current_trades_sql(iso_to_epoch_ms(CHANGED_FROM))}),
+b AS ({current_trades_sql(iso_to_epoch_ms(CHANGED_TO))})
+SELECT coalesce(b.tradeId, a.tradeId) AS tradeId,
+       CASE WHEN a.tradeId IS NULL THEN 'insert' WHEN b.tradeId IS NULL THEN 'delete' ELSE 'update' END AS change,
+       b.startDate, b.endDate, b.executionTimestamp, b.tradeTypeId, b.tradeLegs
+FROM a FULL OUTER JOIN b ON a.tradeId = b.tradeId
+WHERE a.tradeId IS NULL OR b.tradeId IS NULL
+   OR struct_pack(s := a.startDate, e := a.endDate, x := a.executionTimestamp, t := a.tradeTypeId, l := a.tradeLegs)
+      IS DISTINCT FROM
+      struct_pack(s := b.startDate, e := b.endDate, x := b.executionTimestamp, t := b.tradeTypeId, l := b.tradeLegs)"""
+
+LAST_KNOWN_PARENT_SQL = f"""WITH {LEG_CHANGES_SQL}
+SELECT key_trade_leg_id AS trade_leg_id,
+       coalesce(arg_max(trade_id, CASE WHEN op <> 'd' THEN seq END), 0) AS trade_id,
+       CASE WHEN arg_max(op, seq) <> 'd' THEN arg_max(struct_pack(trade_leg_id := trade_leg_id,
+            trade_id := trade_id, payer_id := payer_id, receiver_id := receiver_id, commodity_id := commodity_id,
+            location_id := location_id, price := price, price_currency_id := price_currency_id,
+            quantity := quantity, quantity_uom_id := quantity_uom_id), seq) END AS leg
+FROM leg_changes GROUP BY key_trade_leg_id"""
+
+CURRENT_TRADES_RETRACTING_MOVES_SQL = f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL},
+owner AS (SELECT trade_leg_id, arg_max(trade_id, seq) AS latest_trade FROM leg_changes GROUP BY trade_leg_id),
+aimed AS (
+  SELECT l.trade_leg_id, o.latest_trade AS trade_id, l.payer_id, l.receiver_id, l.commodity_id, l.location_id,
+         l.price, l.price_currency_id, l.quantity, l.quantity_uom_id, l.seq,
+         CASE WHEN l.op = 'd' OR l.trade_id IS DISTINCT FROM o.latest_trade THEN 'd' ELSE l.op END AS op
+  FROM leg_changes l JOIN owner o ON o.trade_leg_id = l.trade_leg_id),
+{_collections_sql("aimed")},
+named AS (SELECT DISTINCT trade_id FROM leg_changes),
+all_collections AS (
+  SELECT named.trade_id, coalesce(collections.legs, []) AS legs
+  FROM named LEFT JOIN collections ON collections.trade_id = named.trade_id)
+{_trades_from_sql("header_changes", "all_collections")}"""
