@@ -35,6 +35,7 @@ CASES = {
     "scan_topics_by_pattern": (audits.scan_topics_by_pattern, audits.SCAN_TOPICS_BY_PATTERN_SQL),
     "envelope_transaction_markers": (envelopes.envelope_transaction_markers, envelopes.ENVELOPE_TRANSACTION_MARKERS_SQL),
     "trade_leg_collections": (trades.trade_leg_collections, trades.TRADE_LEG_COLLECTIONS_SQL),
+    "trade_records": (lambda spark, d: trades.trade_records(spark, d).drop("deleted"), trades.TRADE_RECORDS_SQL),
     "current_trade_legs": (trades.current_trade_legs, trades.CURRENT_TRADE_LEGS_SQL),
     "changed_trades_between": (trades.changed_trades_between, trades.CHANGED_TRADES_BETWEEN_SQL),
     "last_known_parent": (trades.last_known_parent, trades.LAST_KNOWN_PARENT_SQL),

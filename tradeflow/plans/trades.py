@@ -431,3 +431,16 @@ all_collections AS (
   SELECT named.trade_id, coalesce(collections.legs, []) AS legs
   FROM named LEFT JOIN collections ON collections.trade_id = named.trade_id)
 {_trades_from_sql("header_changes", "all_collections")}"""
+
+TRADE_RECORDS_SQL = f"""WITH {HEADER_CHANGES_SQL}, {LEG_CHANGES_SQL}, {_collections_sql("leg_changes")},
+headers AS (SELECT key_trade_id AS trade_id,
+                   arg_max(struct_pack(start_date := start_date, end_date := end_date,
+                           execution_timestamp := execution_timestamp, trade_type_id := trade_type_id, op := op), seq) AS y
+            FROM header_changes GROUP BY key_trade_id)
+SELECT headers.trade_id AS tradeId,
+       CASE WHEN y.op <> 'd' THEN y.start_date END AS startDate,
+       CASE WHEN y.op <> 'd' THEN y.end_date END AS endDate,
+       CASE WHEN y.op <> 'd' THEN y.execution_timestamp END AS executionTimestamp,
+       CASE WHEN y.op <> 'd' THEN y.trade_type_id END AS tradeTypeId,
+       CASE WHEN y.op <> 'd' THEN legs END AS tradeLegs
+FROM headers JOIN collections ON collections.trade_id = headers.trade_id"""
