@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 FEEDS = ("header_feed", "leg_feed", "txn_feed", "envelope_feed")
@@ -35,5 +34,3 @@ def split_feeds(src_dir: str, dst_dir: str, parts: int, upto: int | None = None)
 def row_count(path: str) -> int:
     return sum(pq.read_metadata(os.path.join(path, f)).num_rows for f in os.listdir(path))
 
-
-__all__ = ["FEEDS", "pc", "row_count", "split_feeds"]

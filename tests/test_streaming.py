@@ -102,10 +102,10 @@ def test_trade_job_reports_stage_counts_per_batch(spark, odd, tmp_path):
     src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
     split_feeds(odd, src, 3)
     documents.stream_trade_documents(spark, src, work_dir=work, max_files_per_trigger=1)
-    lines = [json.loads(x) for x in open(f"{work}/stage_metrics.jsonl")]
+    lines = [json.loads(r.metrics) for r in spark.read.json(f"{work}/stage_metrics").collect()]
     assert len(lines) >= 3
-    total = sum(x["metrics"]["changes"]["records"] for x in lines)
-    assert total == sum(x["metrics"]["changes"]["headers"] + x["metrics"]["changes"]["legs"] for x in lines)
+    total = sum(x["changes"]["records"] for x in lines)
+    assert total == sum(x["changes"]["headers"] + x["changes"]["legs"] for x in lines)
     h = spark.read.parquet(f"{src}/header_feed.parquet").where("value is not null").count()
     legs = spark.read.parquet(f"{src}/leg_feed.parquet").where("value is not null").count()
     assert total == h + legs

@@ -10,5 +10,3 @@ Subpackages:
 * ``plans``      whole jobs over a data folder, one function per published query
 * ``streaming``  Structured Streaming versions of the jobs
 """
-
-__all__ = ["schemas"]

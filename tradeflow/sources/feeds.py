@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.schemas import FEED_SCHEMA
+from tradeflow.sources.storage import is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,7 +58,7 @@ def stream_feed(
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A single-file table: stream the folder, restricted to that file.
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)

@@ -73,6 +73,6 @@ def stream_unwrap_envelopes(
         batch.unpersist()
 
     run_available(parsed, checkpoint, process, output_mode="append")
-    if not has_output(flat_sink):
+    if not has_output(spark, flat_sink):
         return spark.createDataFrame([], "source_table string, seq bigint, key string, row string")
     return read_batches(spark, flat_sink).select("source_table", "seq", "key", "row")

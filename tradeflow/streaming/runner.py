@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.sources.storage import list_names
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -40,17 +42,18 @@ def run_available(
     return query
 
 
-def write_observed_metrics(query, path: str) -> None:
+def write_observed_metrics(spark: SparkSession, query, path: str) -> None:
     """Append the named observations of each micro-batch of ``query`` to a
-    JSON-lines file (one line per batch: batch id and metrics by name)."""
+    JSON table at ``path`` (one row per batch: batch id and metrics as JSON)."""
     import json
 
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "a", encoding="utf-8") as out:
-        for p in query.recentProgress:
-            observed = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
-            if observed:
-                out.write(json.dumps({"batch_id": p.batchId, "metrics": observed}) + "\n")
+    rows = [
+        (p.batchId, json.dumps({k: v.asDict() for k, v in p.observedMetrics.items()}))
+        for p in query.recentProgress
+        if p.observedMetrics
+    ]
+    if rows:
+        spark.createDataFrame(rows, "batch_id long, metrics string").coalesce(1).write.mode("append").json(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -61,8 +64,9 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def has_output(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith(BATCH_COLUMN + "=") for n in os.listdir(path))
+def has_output(spark: SparkSession, path: str) -> bool:
+    """Whether a sink folder holds at least one micro-batch output."""
+    return any(n.startswith(BATCH_COLUMN + "=") for n in list_names(spark, path))
 
 
 def folders(work_dir: str) -> tuple[str, str]:
