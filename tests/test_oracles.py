@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import audits, envelopes, trades, transactions
+from tradeflow.plans import audits, envelopes, reporting, trades, transactions
 
 CASES = {
     "current_trades": (trades.current_trades, trades.CURRENT_TRADES_SQL),
@@ -43,6 +43,7 @@ CASES = {
     "whole_transaction_trades": (transactions.whole_transaction_trades, transactions.WHOLE_TRANSACTION_TRADES_SQL),
     "stage_counts": (transactions.stage_counts, transactions.STAGE_COUNTS_SQL),
     "unknown_fields_report": (audits.unknown_fields_report, audits.UNKNOWN_FIELDS_REPORT_SQL),
+    "trade_legs_with_names": (reporting.trade_legs_with_names, reporting.TRADE_LEGS_WITH_NAMES_SQL),
 }
 
 

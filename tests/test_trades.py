@@ -36,3 +36,17 @@ def test_compacted_changelog_equals_current_trades(spark, small):
 def test_retracting_moves_equal_sequential_fold(spark, request, which):
     d = request.getfixturevalue(which)
     assert trade_rows(trades.current_trades_retracting_moves(spark, d)) == bf.current_trades_retracting_moves(d)
+
+
+def test_legs_with_names_keep_every_live_leg(spark, small):
+    from pyspark.sql import functions as F
+
+    from tradeflow.plans import reporting
+
+    named = reporting.trade_legs_with_names(spark, small)
+    legs = trades.current_trade_legs(spark, small).where(F.col("tradeLegId").isNotNull())
+    assert named.count() == legs.count()
+    house = named.where("payerId = 1").select("payer").distinct().collect()
+    assert [r.payer for r in house] == ["House Book Trading Desk"]
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") >= 6

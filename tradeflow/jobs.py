@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.plans import audits, envelopes, increment, trades, transactions, versions
+from tradeflow.plans import audits, envelopes, increment, reporting, trades, transactions, versions
 from tradeflow.streaming import checks, documents, tables
 from tradeflow.streaming import transactions as stream_transactions
 
@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "changed_trades_between": trades.changed_trades_between,
     "merge_trade_increment": increment.merge_trade_increment,
     "current_trades_retracting_moves": trades.current_trades_retracting_moves,
+    "trade_legs_with_names": reporting.trade_legs_with_names,
     "latest_headers": trades.latest_headers,
     "latest_legs": trades.latest_legs,
     "trade_leg_collections": trades.trade_leg_collections,
