@@ -20,6 +20,7 @@ from tradeflow.operators.decode import distinct_positions
 from tradeflow.operators.latest import latest_by_key
 from tradeflow.plans.changes import HEADER_CHANGES_SQL, LEG_CHANGES_SQL, header_changes, leg_changes
 from tradeflow.schemas import LEG_COLUMNS, TRADE_COLUMNS
+from tradeflow.session import reuse
 
 AS_OF = "2025-07-01T00:00:00Z"
 CHANGED_FROM = "2025-06-01T00:00:00Z"
@@ -48,8 +49,16 @@ def changed_trades_between(
     """Trades whose published row differs between commit times ``start`` and
     ``end`` (leg order included), with ``change`` insert, update or delete and
     the row at ``end`` (all null for a delete)."""
-    before = current_trades(spark, data_dir, before_ms=iso_to_epoch_ms(start))
-    after = current_trades(spark, data_dir, before_ms=iso_to_epoch_ms(end))
+    # Both states read the same changes: decode them once.
+    h = reuse(header_changes(spark, data_dir, before_ms=iso_to_epoch_ms(end)))
+    legs = reuse(leg_changes(spark, data_dir, before_ms=iso_to_epoch_ms(end)))
+
+    def state_before(ms: int) -> DataFrame:
+        cut = F.col("source_ts_ms") < F.lit(ms)
+        return current_trades_from_changes(h.where(cut), legs.where(cut))
+
+    before = state_before(iso_to_epoch_ms(start))
+    after = state_before(iso_to_epoch_ms(end))
     b = before.select("tradeId", trade_document().alias("b"))
     a = after.select("tradeId", trade_document().alias("a"))
     joined = b.join(a, "tradeId", "full_outer").where(~F.col("a").eqNullSafe(F.col("b")))
@@ -149,7 +158,7 @@ def waiting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades named by leg changes but by no header change: their legs wait
     and publish nothing."""
     header_ids = header_changes(spark, data_dir).select(F.col("key_trade_id").alias("trade_id")).distinct()
-    waiting = leg_changes(spark, data_dir).join(header_ids, "trade_id", "left_anti")
+    waiting = reuse(leg_changes(spark, data_dir).join(header_ids, "trade_id", "left_anti"))
     counts = distinct_positions(waiting).groupBy("trade_id").agg(F.count("*").alias("leg_changes"))
     folded = fold_children(waiting, "trade_id", "trade_leg_id", LEG_COLUMNS)
     live = folded.groupBy("trade_id").agg(F.count_if(F.col("latest.op") != "d").alias("live_legs"))
@@ -245,7 +254,7 @@ def current_trades_retracting_moves(spark: SparkSession, data_dir: str) -> DataF
     from tradeflow.operators.assemble import leg_document
     from tradeflow.operators.collections import collect_live_children, retract_moved_children
 
-    changes = leg_changes(spark, data_dir)
+    changes = reuse(leg_changes(spark, data_dir))
     aimed = retract_moved_children(changes, "trade_id", "trade_leg_id")
     folded = fold_children(aimed, "trade_id", "trade_leg_id", LEG_COLUMNS)
     legs = collect_live_children(folded, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs")

@@ -66,9 +66,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "tradeflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def reuse(df):
-    """Write ``df`` once to the shared checkpoint folder and return it with
-    its lineage cut, for a table that several branches of a plan read (each
-    branch would otherwise decode the feeds again)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reuse(df, name: str = "shared"):
+    """Write ``df`` once as a parquet table under the shared checkpoint folder
+    and return a reader of it: the lineage is cut, the table is computed a
+    single time, and the branches of a plan that read it prune its columns
+    instead of decoding the feeds again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
