@@ -79,7 +79,7 @@ def stream_whole_transaction_trades(
 
     Hop 1 holds each transaction's changes in state until its END marker's
     header and leg counts are met, then releases them to a folder.  Snapshot
-    changes need no marker and pass at once, grouped by trade so the snapshot
+    changes need no marker and pass at once, grouped by trade bucket so the snapshot
     transaction is no hot group.  Hop 2 streams the released changes through
     the trade fold.  Incomplete transactions stay held.
     """
@@ -88,8 +88,14 @@ def stream_whole_transaction_trades(
     h, legs, markers = _streams(spark, data_dir, max_files_per_trigger)
     extra = ("tx_id", "position")
 
+    # Snapshot rows are stateless pass-throughs: they are grouped by a hash
+    # bucket of their trade, enough groups to spread them, few enough to keep
+    # the per-group cost of the state function small.
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def held(rows: DataFrame, kind: str) -> DataFrame:
-        key = F.when(F.col("op") == "r", F.concat(F.lit("r:"), F.col("trade_id").cast("string"))).otherwise(
+        bucket = F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("string")
+        key = F.when(F.col("op") == "r", F.concat(F.lit("r:"), bucket)).otherwise(
             F.concat(F.lit("t:"), F.col("tx_id").cast("string"))
         )
         return rows.select(
