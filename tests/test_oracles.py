@@ -44,6 +44,7 @@ CASES = {
     "stage_counts": (transactions.stage_counts, transactions.STAGE_COUNTS_SQL),
     "unknown_fields_report": (audits.unknown_fields_report, audits.UNKNOWN_FIELDS_REPORT_SQL),
     "trade_legs_with_names": (reporting.trade_legs_with_names, reporting.TRADE_LEGS_WITH_NAMES_SQL),
+    "envelope_quarantine": (envelopes.envelope_quarantine, envelopes.ENVELOPE_QUARANTINE_SQL),
 }
 
 

@@ -79,3 +79,8 @@ SELECT tx_id, sum(event_count)::BIGINT AS event_count,
        list(struct_pack(data_collection := data_collection, event_count := event_count)
             ORDER BY data_collection) AS data_collections
 FROM t GROUP BY tx_id"""
+
+ENVELOPE_QUARANTINE_SQL = """SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+       decode(value) AS value
+FROM envelope_feed
+WHERE value IS NOT NULL AND (NOT json_valid(decode(value)) OR json_type(decode(value)::JSON) <> 'OBJECT')"""
