@@ -109,3 +109,22 @@ def test_trade_job_reports_stage_counts_per_batch(spark, odd, tmp_path):
     h = spark.read.parquet(f"{src}/header_feed.parquet").where("value is not null").count()
     legs = spark.read.parquet(f"{src}/leg_feed.parquet").where("value is not null").count()
     assert total == h + legs
+
+
+def test_continuous_trade_job_converges_to_batch(spark, odd, tmp_path):
+    from feed_files import split_feeds
+
+    from tradeflow.streaming.runner import folders, read_batches
+
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    split_feeds(odd, src, 2, upto=1)
+    query = documents.start_trade_documents(spark, src, work, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        split_feeds(odd, src, 2)  # the rest of the log arrives while it runs
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _, sink = folders(work)
+    got = documents.compact_documents(documents.documents(read_batches(spark, sink)))
+    assert trade_rows(got) == trade_rows(trades.trade_records(spark, odd))

@@ -25,6 +25,22 @@ def batch_folder_writer(path: str, partition_by: list[str] | None = None) -> Cal
     return write
 
 
+def start(
+    df: DataFrame,
+    checkpoint: str,
+    process_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
+    processing_time: str = "1 minute",
+    name: str | None = None,
+):
+    """Start ``df`` as a continuously running query with a processing-time
+    trigger; returns the ``StreamingQuery`` (stop it to end the job)."""
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.foreachBatch(process_batch).trigger(processingTime=processing_time).start()
+
+
 def run_available(
     df: DataFrame,
     checkpoint: str,
