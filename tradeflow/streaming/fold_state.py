@@ -208,12 +208,20 @@ HOLD_STATE = "state string"
 HOLD_OUTPUT = FOLD_INPUT
 
 
-def hold_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function per transaction: buffer its changes until the END
-    marker's header and leg counts equal the distinct changes held, then
-    release them all.  Snapshot rows (group keys ``r:...``) pass at once."""
+def hold_transactions(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function per bucket of transactions: buffer each transaction's
+    changes until its END marker's header and leg counts equal the distinct
+    changes held, then release them all and forget the transaction.
+
+    State holds only pending transactions, so it stays as small as what is
+    still incomplete.  A repeated delivery arriving after a release is held
+    again but can never complete without a second, matching END; a replayed
+    change that does get through is skipped by the trade fold, which ignores
+    offsets it has applied.  Snapshot rows (group keys ``r:...``) need no
+    marker and pass at once.
+    """
     out_cols = [c.split()[0] for c in FOLD_INPUT.split(", ")]
-    rows = columns(chunks, out_cols + ["kind", "position", "eh", "el"])
+    rows = columns(chunks, out_cols + ["tx_id", "kind", "position", "eh", "el"])
     n = len(rows["seq"])
     if not n:
         return
@@ -222,19 +230,25 @@ def hold_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Itera
         if keep:
             yield frame(out_cols, [[rows[c][i] for c in out_cols] for i in keep])
         return
-    st = json.loads(state.get[0]) if state.exists else {"end": None, "held": {}, "released": False}
-    held = st["held"]
+    pending = json.loads(state.get[0]) if state.exists else {}
+    touched = set()
     for i in range(n):
+        tx = str(rows["tx_id"][i])
+        entry = pending.setdefault(tx, {"end": None, "held": {}})
+        touched.add(tx)
         if rows["kind"][i] == "end":
-            st["end"] = [int(rows["eh"][i]), int(rows["el"][i])]
-        elif not st["released"] and rows["position"][i] not in held:
-            held[rows["position"][i]] = [rows["kind"][i]] + [rows[c][i] for c in out_cols]
-    out = None
-    if not st["released"] and st["end"] is not None:
-        nh = sum(1 for v in held.values() if v[0] == "h")
-        if nh == st["end"][0] and len(held) - nh == st["end"][1]:
-            out = list(held.values())
-            st["released"], st["held"] = True, {}
-    state.update((json.dumps(st, separators=(",", ":"), default=int),))
-    if out:
-        yield frame(out_cols, [v[1:] for v in out])
+            entry["end"] = [int(rows["eh"][i]), int(rows["el"][i])]
+        elif rows["position"][i] not in entry["held"]:
+            entry["held"][rows["position"][i]] = [rows["kind"][i]] + [rows[c][i] for c in out_cols]
+    released = []
+    for tx in touched:
+        entry = pending[tx]
+        if entry["end"] is None:
+            continue
+        nh = sum(1 for v in entry["held"].values() if v[0] == "h")
+        if nh == entry["end"][0] and len(entry["held"]) - nh == entry["end"][1]:
+            released.extend(v[1:] for v in entry["held"].values())
+            del pending[tx]
+    state.update((json.dumps(pending, separators=(",", ":"), default=int),))
+    if released:
+        yield frame(out_cols, released)

@@ -77,8 +77,9 @@ def stream_whole_transaction_trades(
 ) -> DataFrame:
     """Trades built only from whole transactions, in two streaming hops.
 
-    Hop 1 holds each transaction's changes in state until its END marker's
-    header and leg counts are met, then releases them to a folder.  Snapshot
+    Hop 1 holds each transaction's changes in state (per bucket of
+    transaction ids) until its END marker's header and leg counts are met,
+    then releases them to a folder.  Snapshot
     changes need no marker and pass at once, grouped by trade bucket so the snapshot
     transaction is no hot group.  Hop 2 streams the released changes through
     the trade fold.  Incomplete transactions stay held.
@@ -88,18 +89,19 @@ def stream_whole_transaction_trades(
     h, legs, markers = _streams(spark, data_dir, max_files_per_trigger)
     extra = ("tx_id", "position")
 
-    # Snapshot rows are stateless pass-throughs: they are grouped by a hash
-    # bucket of their trade, enough groups to spread them, few enough to keep
-    # the per-group cost of the state function small.
+    # Transactions are held per hash bucket of their id, and snapshot rows
+    # (stateless pass-throughs) per bucket of their trade: enough groups to
+    # spread the work, few enough to keep the per-group cost small.
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def tx_bucket() -> F.Column:
+        return F.concat(F.lit("t:"), F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("string"))
+
     def held(rows: DataFrame, kind: str) -> DataFrame:
         bucket = F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("string")
-        key = F.when(F.col("op") == "r", F.concat(F.lit("r:"), bucket)).otherwise(
-            F.concat(F.lit("t:"), F.col("tx_id").cast("string"))
-        )
+        key = F.when(F.col("op") == "r", F.concat(F.lit("r:"), bucket)).otherwise(tx_bucket())
         return rows.select(
-            "trade_id", "seq", "is_header", "op", "leg_id", "payload", key.alias("group_key"),
+            "trade_id", "seq", "is_header", "op", "leg_id", "payload", "tx_id", key.alias("group_key"),
             F.lit(kind).alias("kind"), "position", F.lit(0).alias("eh"), F.lit(0).alias("el"),
         )
 
@@ -108,11 +110,11 @@ def stream_whole_transaction_trades(
     ends = _end_rows(markers).select(
         F.lit(None).cast("bigint").alias("trade_id"), "seq", F.lit(None).cast("boolean").alias("is_header"),
         F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("leg_id"),
-        F.lit(None).cast("string").alias("payload"), F.concat(F.lit("t:"), F.col("tx_id").cast("string")).alias("group_key"),
+        F.lit(None).cast("string").alias("payload"), "tx_id", tx_bucket().alias("group_key"),
         F.lit("end").alias("kind"), F.lit(None).cast("string").alias("position"), "eh", "el",
     )
     out = hx.unionByName(lx).unionByName(ends).groupBy("group_key").applyInPandasWithState(
-        fs.hold_transaction, fs.HOLD_OUTPUT, fs.HOLD_STATE, "append", GroupStateTimeout.NoTimeout
+        fs.hold_transactions, fs.HOLD_OUTPUT, fs.HOLD_STATE, "append", GroupStateTimeout.NoTimeout
     )
     run_available(out, hold_ckpt, batch_folder_writer(released), output_mode="append")
     stream = spark.readStream.schema(fs.FOLD_INPUT).parquet(os.path.join(released, f"{BATCH_COLUMN}=*"))
