@@ -90,3 +90,19 @@ def test_job_equals_reference_sql(spark, request, which, name):
     expected = duck(d, sql)
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd", "sf01"])
+def test_unwrapped_rows_equal_reference_sql_as_json(spark, request, data_root, which):
+    d = os.path.join(data_root, "sf0.1") if which == "sf01" else request.getfixturevalue(which)
+    got = sorted(
+        (r.source_table, r.seq, r.key, json.dumps(json.loads(r.row), sort_keys=True))
+        for r in envelopes.unwrap_envelopes(spark, d).collect()
+    )
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW envelope_feed AS SELECT * FROM read_parquet('{d}/envelope_feed.parquet')")
+    expected = sorted(
+        (t, s, k, json.dumps(json.loads(r), sort_keys=True))
+        for t, s, k, r in con.sql(envelopes.UNWRAP_ENVELOPES_SQL).fetchall()
+    )
+    assert got == expected

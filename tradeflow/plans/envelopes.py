@@ -84,3 +84,17 @@ ENVELOPE_QUARANTINE_SQL = """SELECT DISTINCT ON (topic, "partition", "offset") t
        decode(value) AS value
 FROM envelope_feed
 WHERE value IS NOT NULL AND (NOT json_valid(decode(value)) OR json_type(decode(value)::JSON) <> 'OBJECT')"""
+
+# The flattened rows as DuckDB states them; ``row`` is to be compared as
+# parsed JSON, since the two engines format JSON text differently.
+UNWRAP_ENVELOPES_SQL = """WITH e AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "offset" AS seq, decode(key) AS k, decode(value) AS v
+  FROM envelope_feed WHERE value IS NOT NULL),
+ok AS (SELECT seq, k, v::JSON AS j FROM e WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT')
+SELECT j->'source'->>'table' AS source_table, seq, k AS key,
+       json_merge_patch(CASE WHEN j->>'op' = 'd' THEN j->'before' ELSE j->'after' END,
+         json_object('__op', j->>'op', '__source_txId', CAST(j->'source'->>'txId' AS BIGINT),
+                     '__source_table', j->'source'->>'table', '__source_ts_ms', CAST(j->'source'->>'ts_ms' AS BIGINT),
+                     '__deleted', CASE WHEN j->>'op' = 'd' THEN 'true' ELSE 'false' END))::VARCHAR AS row
+FROM ok
+WHERE (j->'source'->>'schema') || '.' || (j->'source'->>'table') IN ('public.trade_header', 'public.trade_leg')"""
