@@ -106,3 +106,19 @@ def test_unwrapped_rows_equal_reference_sql_as_json(spark, request, data_root, w
         for t, s, k, r in con.sql(envelopes.UNWRAP_ENVELOPES_SQL).fetchall()
     )
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_snapshot_records_equal_reference_sql_as_json(spark, request, which):
+    d = request.getfixturevalue(which)
+
+    def canon_json(text):
+        return json.dumps(json.loads(text), sort_keys=True)
+
+    got = sorted((r.topic, canon_json(r.key), canon_json(r.value)) for r in envelopes.snapshot_changes(spark, d).collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("trade_header_export", "trade_leg_export"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
+    expected = sorted((t, canon_json(k), canon_json(v)) for t, k, v in con.sql(envelopes.SNAPSHOT_CHANGES_SQL).fetchall())
+    assert got == expected

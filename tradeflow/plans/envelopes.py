@@ -98,3 +98,21 @@ SELECT j->'source'->>'table' AS source_table, seq, k AS key,
                      '__deleted', CASE WHEN j->>'op' = 'd' THEN 'true' ELSE 'false' END))::VARCHAR AS row
 FROM ok
 WHERE (j->'source'->>'schema') || '.' || (j->'source'->>'table') IN ('public.trade_header', 'public.trade_leg')"""
+
+# Snapshot records as DuckDB states them; compare key and value as parsed JSON.
+SNAPSHOT_CHANGES_SQL = f"""SELECT 'etrm.public.trade_header' AS topic, json_object('trade_id', trade_id)::VARCHAR AS key,
+       json_object('trade_id', trade_id, 'start_date', date_diff('day', DATE '1970-01-01', start_date),
+                   'end_date', date_diff('day', DATE '1970-01-01', end_date),
+                   'execution_timestamp', epoch_us(execution_timestamp), 'trade_type_id', trade_type_id,
+                   '__op', 'r', '__source_txId', NULL, '__source_table', 'trade_header',
+                   '__source_ts_ms', {SNAPSHOT_MS}, '__deleted', 'false')::VARCHAR AS value
+FROM (SELECT DISTINCT * FROM trade_header_export)
+UNION ALL
+SELECT 'etrm.public.trade_leg', json_object('trade_leg_id', trade_leg_id)::VARCHAR,
+       json_object('trade_leg_id', trade_leg_id, 'trade_id', trade_id, 'payer_id', payer_id,
+                   'receiver_id', receiver_id, 'commodity_id', commodity_id, 'location_id', location_id,
+                   'price', CAST(price AS VARCHAR), 'price_currency_id', price_currency_id,
+                   'quantity', CAST(quantity AS VARCHAR), 'quantity_uom_id', quantity_uom_id,
+                   '__op', 'r', '__source_txId', NULL, '__source_table', 'trade_leg',
+                   '__source_ts_ms', {SNAPSHOT_MS}, '__deleted', 'false')::VARCHAR
+FROM (SELECT DISTINCT * FROM trade_leg_export)"""
