@@ -122,3 +122,17 @@ def test_snapshot_records_equal_reference_sql_as_json(spark, request, which):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
     expected = sorted((t, canon_json(k), canon_json(v)) for t, k, v in con.sql(envelopes.SNAPSHOT_CHANGES_SQL).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_encoded_changes_equal_reference_sql_as_json(spark, request, which):
+    d = request.getfixturevalue(which)
+
+    def canon_json(text):
+        return json.dumps(json.loads(text), sort_keys=True)
+
+    got = sorted((r.seq, canon_json(r.key), canon_json(r.value)) for r in envelopes.encode_changes(spark, d).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW leg_feed AS SELECT * FROM read_parquet('{d}/leg_feed.parquet')")
+    expected = sorted((s, canon_json(k), canon_json(v)) for s, k, v in con.sql(envelopes.ENCODE_CHANGES_SQL).fetchall())
+    assert got == expected

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import envelopes as env
 from tradeflow.operators.encode import encode_key, encode_rows, snapshot_records
-from tradeflow.plans.changes import ENVELOPE_FEED, leg_changes
+from tradeflow.plans.changes import ENVELOPE_FEED, LEG_CHANGES_SQL, leg_changes
 from tradeflow.schemas import HEADER_TOPIC, LEG_COLUMNS, LEG_TOPIC
 from tradeflow.sources.feeds import read_feed, read_table
 
@@ -116,3 +116,14 @@ SELECT 'etrm.public.trade_leg', json_object('trade_leg_id', trade_leg_id)::VARCH
                    '__op', 'r', '__source_txId', NULL, '__source_table', 'trade_leg',
                    '__source_ts_ms', {SNAPSHOT_MS}, '__deleted', 'false')::VARCHAR
 FROM (SELECT DISTINCT * FROM trade_leg_export)"""
+
+# Re-encoded leg changes as DuckDB states them; compare as parsed JSON.
+ENCODE_CHANGES_SQL = f"""WITH {LEG_CHANGES_SQL}
+SELECT seq, json_object('trade_leg_id', trade_leg_id)::VARCHAR AS key,
+       json_object('trade_leg_id', trade_leg_id, 'trade_id', trade_id, 'payer_id', payer_id,
+                   'receiver_id', receiver_id, 'commodity_id', commodity_id, 'location_id', location_id,
+                   'price', CAST(price AS VARCHAR), 'price_currency_id', price_currency_id,
+                   'quantity', CAST(quantity AS VARCHAR), 'quantity_uom_id', quantity_uom_id,
+                   '__op', op, '__source_txId', tx_id, '__source_table', source_table,
+                   '__source_ts_ms', source_ts_ms, '__deleted', deleted)::VARCHAR AS value
+FROM leg_changes"""
