@@ -27,7 +27,7 @@ THRESHOLDS = (
     ("mean_word_length", 2.0, 20.0),
     ("symbols_per_word", 0.0, 0.1),
     ("stop_word_share", 0.02, 1.0),
-    ("repeated_line_share", 0.0, 0.3),
+    ("repeated_line_share", 0.0, 0.5),
     ("bullet_line_share", 0.0, 0.9),
     ("ellipsis_line_share", 0.0, 0.3),
 )

@@ -73,7 +73,7 @@ def feature_lists(df: DataFrame, keep: list[str], counts: np.ndarray, text: str,
     return map_column(df, text, keep, out, T.ArrayType(T.IntegerType()), make)
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0, rounds: int = 12) -> tuple[np.ndarray, float]:
+def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rounds: int = 15) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge logistic regression, by Newton steps."""
     x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     ridge = np.full(x.shape[1], penalty)
