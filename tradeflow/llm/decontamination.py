@@ -41,7 +41,7 @@ class Radius:
 
     edits: float = 0.2
     min_words: int = 8
-    repeats: int = 8
+    repeats: int = 5
     samples: int = 3
     stride: int = 2
 

@@ -120,18 +120,14 @@ def near_links(points: DataFrame, radius: int, bucket_limit: int = 1000) -> Data
     the free bits are so few that any bucket is small.  So no bucket is too
     large for a task, and none loses a link.
     """
-    spark = points.sparkSession
-    found, masks = [], {0: 0}
+    found, masks = [], [0]
     crowded = points.select(F.lit(0).alias("mask"), "bits", "node")
     for level in range(3):
-        finer, rows = {}, []
-        for parent, used in masks.items():
-            for mask in covering_masks(~used & ((1 << BITS) - 1), radius):
-                finer[len(rows)] = used | mask
-                rows.append((parent, len(rows), signed(used | mask)))
-        table = spark.createDataFrame(rows, "mask int, finer int, kept long")  # 15, 225 or 3375 rows
-        dealt = crowded.join(F.broadcast(table), "mask").select(
-            F.col("finer").alias("mask"), F.col("bits").bitwiseAND(F.col("kept")).alias("key"), "bits", "node")
+        masks = [used | mask for used in masks for mask in covering_masks(~used & ((1 << BITS) - 1), radius)]
+        ways = (1 << (radius + 1)) - 1  # mask m is split into masks m * ways and the next ones
+        finer = F.explode(F.sequence(F.col("mask") * ways, F.col("mask") * ways + ways - 1))
+        kept = F.get(F.lit([signed(m) for m in masks]).cast("array<long>"), F.col("mask"))
+        dealt = crowded.select(finer.alias("mask"), "bits", "node").select("mask", F.col("bits").bitwiseAND(kept).alias("key"), "bits", "node")
         full = None
         if level < 2:
             full = reuse(dealt.groupBy("mask", "key").count().where(F.col("count") > bucket_limit).select("mask", "key"), "buckets")
@@ -141,7 +137,6 @@ def near_links(points: DataFrame, radius: int, bucket_limit: int = 1000) -> Data
             lambda batches: bucket_links(batches, radius), "node long, to long"))
         if full is None:
             break
-        masks = finer
         crowded = dealt.join(full, ["mask", "key"], "left_semi").select("mask", "bits", "node")
     links = found[0]
     for more in found[1:]:
