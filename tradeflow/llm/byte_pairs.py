@@ -29,7 +29,7 @@ def tokenizer(path: str):
 def id_table(path: str) -> ChunkTable:
     """Table from chunks (see ``spaced_chunks``) to the tokenizer's ids."""
     loaded = tokenizer(path)
-    return ChunkTable(lambda chunks: [e.ids for e in loaded.encode_batch_fast(chunks, add_special_tokens=False)])
+    return ChunkTable(lambda chunks: [e.ids for e in loaded.encode_batch_fast(chunks, add_special_tokens=False)], limit=700_000)
 
 
 @lru_cache(maxsize=2)

@@ -2,9 +2,9 @@
 
 Frequent ids get small ranks, so most take a single byte.  The byte counts lie
 apart from the bytes: a control byte holds those of four ids, two bits each,
-and a table of 256 entries decodes it.  A file is a Parquet table of blocks
-(documents in ascending order of id), written and committed by Spark, so it
-can live in any store.  ``ranks`` beside the blocks lists the ids by rank.
+and a table of 256 entries decodes it.  The files are Parquet with a row for
+each document, in ascending order of id, written and committed by Spark, so
+they can live in any store.  ``ranks`` beside them lists the ids by rank.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.arrow import map_column, ragged
+from tradeflow.llm.arrow import map_column, ragged, slices
 from tradeflow.llm.byte_pairs import default_tokenizer, id_table
 from tradeflow.llm.chunks import clean, spaced_chunks
+from tradeflow.session import reuse
 
-BLOCK_IDS = 1_000_000
 # Byte counts of the four ids that each control byte describes.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-BLOCK = "part int, first long, documents array<long>, counts array<int>, control binary, data binary"
+PACKED = "document long, n_tokens long, control binary, data binary"
+STORED = f"part int, first long, {PACKED}"
 
 
 def token_ids(df: DataFrame, keep: list[str], text: str = "text", out: str = "ids", end: int = 2, tokenizer: str | None = None) -> DataFrame:
@@ -63,33 +64,38 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: str = "ids") -> None:
-    """Write the documents of ``df`` (a stored table: it is read twice) below
-    ``path``, ordered by ``document`` with nulls first.
+    """Write the documents of ``df`` below ``path``, ordered by ``document``
+    with nulls first.
 
-    Rows that repeat a document stay apart, in the order of their ids.  The
+    Rows that repeat a document stay apart, in the order of their bytes.  The
     table of ranks has an entry for each id in use, so the vocabulary bounds it.
     """
-    counted = df.select(F.explode(ids).alias("id")).groupBy("id").count().collect()
+    encoded = reuse(df.select(F.col(document).cast("long").alias("document"), F.col(ids).alias("ids")), "token-ids")
+    counted = encoded.select(F.explode("ids").alias("id")).groupBy("id").count().collect()
     by_rank = np.array([r["id"] for r in sorted(counted, key=lambda r: (-r["count"], r["id"]))], dtype=np.int64)
     df.sparkSession.createDataFrame([(by_rank.tolist(),)], "ids array<int>").coalesce(1).write.parquet(f"{path}/ranks")
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                lists = part.column(1)
+                ends = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+                ranks = rank[lists.flatten().to_numpy()]
+                control, data = zip(*(pack(ranks[a:b]) for a, b in zip(ends[:-1], ends[1:])))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends)), pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["document", "n_tokens", "control", "data"])
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
-        schema = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("documents", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("control", pa.binary()), ("data", pa.binary())])
         for batch in batches:
-            documents, lists = batch.column(0).to_pylist(), batch.column(1)
-            ends = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
-            values, row = lists.flatten().to_numpy(), 0
-            while row < len(documents):
-                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_IDS, side="right")) - 1)
-                control, data = pack(rank[values[ends[row]:ends[stop]]])
-                yield pa.RecordBatch.from_pylist([{"part": part, "first": first, "documents": documents[row:stop], "counts": np.diff(ends[row:stop + 1]).tolist(), "control": control, "data": data}], schema)
-                first, row = first + int(ends[stop] - ends[row]), stop
+            counts = batch.column(1).to_numpy()
+            ends = first + np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), part, np.int32)), pa.array(ends - counts), *batch.columns], ["part", "first", *batch.schema.names])
+            first = int(ends[-1]) if len(ends) else first
 
-    ordered = df.select(F.col(document).cast("long").alias("document"), ids).repartitionByRange("document").sortWithinPartitions("document", ids)
-    ordered.mapInArrow(blocks, BLOCK).write.parquet(f"{path}/blocks")
+    ordered = encoded.mapInArrow(packed, PACKED).repartitionByRange("document").sortWithinPartitions("document", "data")
+    ordered.mapInArrow(placed, STORED).write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str, document: str = "doc_id", with_ids: bool = True) -> DataFrame:
@@ -97,20 +103,19 @@ def read_token_files(spark: SparkSession, path: str, document: str = "doc_id", w
     documents before it), ``n_tokens``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers) and, unless left out, ``ids``."""
     by_rank = np.array(spark.read.parquet(f"{path}/ranks").first()["ids"], dtype="<u4")
-    stored = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
-    sizes = stored.groupBy("part").agg(F.sum(F.expr("aggregate(counts, 0L, (a, n) -> a + n)")).alias("size"))
+    stored = spark.read.schema(STORED).parquet(f"{path}/documents")
+    sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = sizes.select("part", F.expr("sum(size) over (order by part) - size").alias("before"))  # a row for each file
     names = [document, "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-                counts = np.array(block["counts"], dtype=np.int64)
-                ids = by_rank[unpack(block["control"], block["data"], int(counts.sum()))]
-                ends = np.cumsum(counts)
-                sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends - counts, ends)]
-                columns = [pa.array(block["documents"], pa.int64()), pa.array(ends - counts + block["first"] + block["before"]), pa.array(counts), pa.array(sums, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns + [ragged(ids.astype(np.int32), counts, pa.int32())] * with_ids, names)
+            for part in slices(batch, 4):
+                documents, start, counts, control, data = part.columns
+                texts = [by_rank[unpack(c, d, n)] for c, d, n in zip(control.to_pylist(), data.to_pylist(), counts.to_pylist())]
+                columns = [documents, start, counts, pa.array([zlib.crc32(t.tobytes()) for t in texts], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns + [ragged(np.concatenate(texts).astype(np.int32), counts.to_numpy(), pa.int32()) for _ in range(with_ids)], names)
 
     schema = f"`{document}` long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return stored.join(F.broadcast(before), "part").mapInArrow(documents, schema)
+    rows = stored.join(F.broadcast(before), "part").select("document", F.col("first") + F.col("before"), "n_tokens", "control", "data")
+    return rows.mapInArrow(unpacked, schema)
