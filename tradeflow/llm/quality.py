@@ -101,5 +101,9 @@ def judge(measured: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 
 
 def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text passes all rules."""
-    return judge(measure(df, text)).where("kept").select("row.*")
+    """The rows of ``df`` whose text passes all rules.
+
+    A filter on the verdict would be pushed below the steps that share their
+    results, and so repeat them for every word; a generator stays above them.
+    """
+    return judge(measure(df, text)).select(F.inline(F.when(F.col("kept"), F.array("row"))))
