@@ -105,7 +105,7 @@ def test_malformed_value_stops_the_decoder(spark, tmp_path):
     # A truncated value, made up for the test.
     bad = record(2, {"trade_id": 1}, None, raw=b'{"trade_id":1,"start_da')
     d = build(tmp_path, headers=[header(1, 1, "c", 1), bad])
-    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+    with pytest.raises(Exception, match="MALFORMED|Malformed|not a JSON object"):
         trades.decode_header_feed(spark, d).collect()
 
 

@@ -31,6 +31,20 @@ def text(col: str | Column) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether ``value`` is one whole JSON object (null: false).  As the only
+    entry of an array it can have no text before or after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(alone & value.rlike(r"^\s*\{"), F.lit(False))
+
+
+def json_object(value: Column) -> Column:
+    """``value``, or an error that stops the job where it is not null and not
+    one whole JSON object (empty, blank, cut off or followed by other text)."""
+    broken = value.isNotNull() & ~is_json_object(value)
+    return F.when(broken, F.raise_error(F.concat(F.lit("not a JSON object: "), value))).otherwise(value)
+
+
 def parse_wrapped(value: Column, flat: T.StructType, failfast: bool = True) -> Column:
     """Parse a change value into ``flat`` plus a ``payload`` field of the same
     type, which holds the row when the value is a ``{schema, payload}``

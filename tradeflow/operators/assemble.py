@@ -62,7 +62,7 @@ def assemble_trades(headers: DataFrame, legs: DataFrame, keep_tombstones: bool =
     null except ``tradeId`` (plus ``deleted``), else they are left out.
     """
     joined = headers.join(legs, "trade_id", "inner")
-    live = F.col("op") != "d"
+    live = ~F.col("op").eqNullSafe("d")
 
     def doc(c: Column) -> Column:
         return F.when(live, c) if keep_tombstones else c

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.json import text, unwrapped_object
+from tradeflow.functions.json import is_json_object, text, unwrapped_object
 from tradeflow.operators.joins import broadcast_if_small
 
 VIOLATION_COLUMNS = ["table_name", "kind", "column_name", "key_value", "rows"]
@@ -136,7 +136,7 @@ def validation_masks(feed: DataFrame, key_field: str, columns: Sequence[str], me
     value = text("value")
     obj = unwrapped_object(value)
     keys = F.json_object_keys(obj)
-    is_object = keys.isNotNull()
+    is_object = is_json_object(value)
     well_typed = (
         _is_long_token(obj, key_field) & _is_string_token(obj, "__op") & _is_long_token(obj, "__source_txId")
     )
@@ -149,7 +149,7 @@ def validation_masks(feed: DataFrame, key_field: str, columns: Sequence[str], me
     mask = (
         F.when(~not_null, F.lit(_BIT["null_value"])).otherwise(F.lit(0))
         + F.when(not_null & ~(is_object & well_typed), F.lit(_BIT["malformed"])).otherwise(F.lit(0))
-        + F.when(not_null & is_object & well_typed & (key_id != value_id), F.lit(_BIT["key_mismatch"])).otherwise(F.lit(0))
+        + F.when(not_null & is_object & _is_long_token(obj, key_field) & (key_id != value_id), F.lit(_BIT["key_mismatch"])).otherwise(F.lit(0))
         + F.when(not_null & is_object & F.coalesce(has_unknown, F.lit(False)), F.lit(_BIT["unknown_field"])).otherwise(F.lit(0))
         + F.when(not_null & op.isNotNull() & ~op.isin(*VALID_OPS), F.lit(_BIT["bad_op"])).otherwise(F.lit(0))
     )

@@ -38,15 +38,16 @@ def fold_children(
     running window in newest-first order marks the changes that come after
     the last delete (a streamed frame, nothing buffered per group), and a
     sort-based aggregate that reuses the window's ordering keeps the rest.
-    Repeated deliveries are harmless: copies share every value.
+    Repeated deliveries are harmless: copies share every value.  A change
+    that names no parent belongs to no collection and is left out.
     """
-    is_delete = F.col(op) == "d"
+    is_delete = F.col(op).eqNullSafe("d")
     newest_first = (
         Window.partitionBy(parent, child)
         .orderBy(F.col(seq).desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    marked = changes.withColumn("__deleted_later", F.max(is_delete.cast("int")).over(newest_first))
+    marked = changes.where(F.col(parent).isNotNull()).withColumn("__deleted_later", F.max(is_delete.cast("int")).over(newest_first))
     return marked.groupBy(parent, child).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload], F.col(op).alias("op")), F.col(seq)).alias("latest"),
         F.min(seq).alias("first_seq"),
@@ -57,7 +58,7 @@ def fold_children(
 
 
 def is_live(latest: str = "latest") -> Column:
-    return F.col(f"{latest}.op") != "d"
+    return ~F.col(f"{latest}.op").eqNullSafe("d")
 
 
 def collect_live_children(
@@ -92,7 +93,7 @@ def retract_moved_children(changes: DataFrame, parent: str, child: str, op: str
     """
     latest = changes.groupBy(child).agg(F.max_by(F.col(parent), F.col(seq)).alias("__latest_parent"))
     joined = changes.join(latest, child)
-    breaks = (F.col(op) == "d") | ~F.col(parent).eqNullSafe(F.col("__latest_parent"))
+    breaks = (F.col(op).eqNullSafe("d")) | ~F.col(parent).eqNullSafe(F.col("__latest_parent"))
     return joined.withColumn(op, F.when(breaks, F.lit("d")).otherwise(F.col(op))).withColumn(
         parent, F.col("__latest_parent")
     ).drop("__latest_parent")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.json import parse_wrapped, text, unknown_fields, unwrap_payload, unwrapped_object
+from tradeflow.functions.json import json_object, parse_wrapped, text, unknown_fields, unwrap_payload, unwrapped_object
 from tradeflow.functions.time import epoch_day_to_date, epoch_micros_to_timestamp
 from tradeflow.schemas import (
     HEADER_COLUMNS,
@@ -41,7 +41,7 @@ def _parsed(feed: DataFrame, value_schema: T.StructType, key_schema: T.StructTyp
     projections only read fields of the parsed structs."""
     parsed = feed.select(
         "*",
-        parse_wrapped(text("value"), value_schema).alias("__wrapped"),
+        parse_wrapped(json_object(text("value")), value_schema).alias("__wrapped"),
         F.from_json(text("key"), key_schema, {"mode": "FAILFAST"}).alias("__key"),
     )
     return parsed.withColumn("__row", unwrap_payload(F.col("__wrapped"))).drop("__wrapped")

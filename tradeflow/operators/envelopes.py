@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.json import text
+from tradeflow.functions.json import is_json_object, text
 from tradeflow.schemas import ENVELOPE_SOURCE
 
-CORRUPT = "_corrupt_record"
 # before/after are kept as JSON text, so any table's row passes through as is.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -20,20 +19,18 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("after", T.StringType()),
         T.StructField("source", ENVELOPE_SOURCE),
         T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
-    """Adds ``env`` (the parsed envelope) and ``valid`` (the value is a JSON
-    object).  Null values (tombstones) are dropped."""
-    env = F.from_json(text("value"), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Adds ``env`` (the parsed envelope) and ``valid`` (the value is one whole
+    JSON object, whatever the types of its fields).  Null values (tombstones) are dropped."""
+    env = F.from_json(text("value"), ENVELOPE_SCHEMA)
     return (
         feed.where(F.col("value").isNotNull())
         .withColumn("env", env)
-        .withColumn("valid", F.col("env").isNotNull() & F.col(f"env.{CORRUPT}").isNull())
+        .withColumn("valid", is_json_object(text("value")))
     )
 
 

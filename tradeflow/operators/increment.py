@@ -57,7 +57,7 @@ def merge_leg_state(leg_state: DataFrame, new_leg_changes: DataFrame, old_leg_ch
     )
     touched = reuse(new_state.join(old, PAIR, "left"))
     in_order = F.col("o_last").isNull() | (F.col("first_seq") > F.col("o_last"))
-    old_live = F.col("o_latest.op") != "d"
+    old_live = ~F.col("o_latest.op").eqNullSafe("d")
     pos = (
         F.when(F.col("last_delete_seq").isNotNull(), F.col("pos"))
         .when(F.col("o_pos").isNotNull() & old_live, F.col("o_pos"))

@@ -129,7 +129,7 @@ def last_known_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes) and its latest decoded row, null when that change is a delete:
     a delete without a usable trade id still finds its parent."""
     changes = leg_changes(spark, data_dir)
-    not_delete = F.col("op") != "d"
+    not_delete = ~F.col("op").eqNullSafe("d")
     leg = F.struct(*[F.col(c) for c in LEG_COLUMNS])
     agg = changes.groupBy(F.col("key_trade_leg_id").alias("trade_leg_id")).agg(
         F.max_by(F.col("trade_id"), F.when(not_delete, F.col("seq"))).alias("parent"),
@@ -138,7 +138,7 @@ def last_known_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(
         "trade_leg_id",
         F.coalesce(F.col("parent"), F.lit(0).cast("bigint")).alias("trade_id"),
-        F.when(F.col("latest.op") != "d", F.col("latest.leg")).alias("leg"),
+        F.when(~F.col("latest.op").eqNullSafe("d"), F.col("latest.leg")).alias("leg"),
     )
 
 
@@ -146,9 +146,9 @@ def deleted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades whose current published value is a tombstone: the latest header
     change is a delete and some leg change names the trade.  ``live_legs``
     counts legs a re-created header would show again."""
-    headers = latest_header_rows(header_changes(spark, data_dir)).where(F.col("op") == "d")
+    headers = latest_header_rows(header_changes(spark, data_dir)).where(F.col("op").eqNullSafe("d"))
     folded = fold_children(leg_changes(spark, data_dir), "trade_id", "trade_leg_id", LEG_COLUMNS)
-    live = folded.groupBy("trade_id").agg(F.count_if(F.col("latest.op") != "d").alias("live_legs"))
+    live = folded.groupBy("trade_id").agg(F.count_if(~F.col("latest.op").eqNullSafe("d")).alias("live_legs"))
     return headers.join(live, "trade_id").select(
         "trade_id", F.col("seq").alias("deleted_seq"), "live_legs"
     )
@@ -161,7 +161,7 @@ def waiting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = reuse(leg_changes(spark, data_dir).join(header_ids, "trade_id", "left_anti"))
     counts = distinct_positions(waiting).groupBy("trade_id").agg(F.count("*").alias("leg_changes"))
     folded = fold_children(waiting, "trade_id", "trade_leg_id", LEG_COLUMNS)
-    live = folded.groupBy("trade_id").agg(F.count_if(F.col("latest.op") != "d").alias("live_legs"))
+    live = folded.groupBy("trade_id").agg(F.count_if(~F.col("latest.op").eqNullSafe("d")).alias("live_legs"))
     return counts.join(live, "trade_id").select("trade_id", "leg_changes", "live_legs")
 
 
@@ -190,7 +190,7 @@ def moved_legs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("seq").over(w).alias("prev_seq"),
     )
     return prev.where(
-        (F.col("op") != "d") & F.col("prev_seq").isNotNull() & ~F.col("from_trade_id").eqNullSafe(F.col("to_trade_id"))
+        (~F.col("op").eqNullSafe("d")) & F.col("prev_seq").isNotNull() & ~F.col("from_trade_id").eqNullSafe(F.col("to_trade_id"))
     ).select("trade_leg_id", "from_trade_id", "to_trade_id", "seq")
 
 

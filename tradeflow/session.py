@@ -70,7 +70,11 @@ def reuse(df, name: str = "shared"):
     """Write ``df`` once as a parquet table under the shared checkpoint folder
     and return a reader of it: the lineage is cut, the table is computed a
     single time, and the branches of a plan that read it prune its columns
-    instead of decoding the feeds again."""
+    instead of decoding the feeds again.  The folder goes when the session's
+    process ends."""
     path = new_work_dir(df.sparkSession, name)
+    spark = df.sparkSession
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)

@@ -23,14 +23,15 @@ def stream_feed_validation(
     """Header and leg records checked as they arrive.  Per position, a
     streaming aggregate keeps the row count and the reason bits, so a copy
     arriving in a later micro-batch still turns the position into
-    ``repeated``.  The quarantine sink holds the updated positions per batch;
+    ``repeated``.  The quarantine sink holds the flagged positions per batch;
     the result is its latest state, expanded into (position, reason) rows."""
     work_dir = work_dir or new_work_dir(spark, "feed-validation")
     checkpoint, sink = folders(work_dir)
     h = audit.validation_masks(stream_feed(spark, data_dir, "header_feed", max_files_per_trigger), "trade_id", HEADER_COLUMNS, METADATA_NAMES)
     legs = audit.validation_masks(stream_feed(spark, data_dir, "leg_feed", max_files_per_trigger), "trade_leg_id", LEG_COLUMNS, METADATA_NAMES)
     per_pos = audit.masks_per_position(h.unionByName(legs))
-    run_available(per_pos, checkpoint, batch_folder_writer(sink))
+    flagged = per_pos.where("mask <> 0 or records > 1")
+    run_available(flagged, checkpoint, batch_folder_writer(sink))
     rows = read_batches(spark, sink)
     latest = rows.groupBy("topic", "partition", "offset").agg(
         F.max_by(F.struct("records", "mask"), F.col(BATCH_COLUMN)).alias("r")

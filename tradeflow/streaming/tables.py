@@ -83,7 +83,7 @@ def stream_transaction_markers(
     h = decode_header_changes(stream_feed(spark, data_dir, "header_feed", max_files_per_trigger), distinct=False)
     legs = decode_leg_changes(stream_feed(spark, data_dir, "leg_feed", max_files_per_trigger), distinct=False)
     cols = ["topic", "partition", "seq", "tx_id", "op", "source_table"]
-    changes = h.select(*cols).unionByName(legs.select(*cols)).where(F.col("op") != "r")
+    changes = h.select(*cols).unionByName(legs.select(*cols)).where(~F.col("op").eqNullSafe("r"))
     counts = (
         changes.dropDuplicates(["topic", "partition", "seq"])
         .groupBy("tx_id", F.concat(F.lit("public."), F.col("source_table")).alias("data_collection"))

@@ -18,6 +18,9 @@ from tradeflow.streaming import fold_state as fs
 from tradeflow.streaming.documents import compact_documents, documents, header_fold_rows, leg_fold_rows, run_trade_fold
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
 
+# Groups that hold pending transactions, by a hash of their id.
+HOLD_BUCKETS = 64
+
 
 def _position() -> F.Column:
     return F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("seq").cast("string"))
@@ -52,7 +55,7 @@ def stream_transaction_completeness(
     def changes(df: DataFrame, kind: str) -> DataFrame:
         return df.select(
             "tx_id", F.lit(kind).alias("kind"), "seq", _position().alias("position"),
-            F.lit(0).alias("eh"), F.lit(0).alias("el"), (F.col("op") == "r").alias("snapshot"),
+            F.lit(0).alias("eh"), F.lit(0).alias("el"), (F.col("op").eqNullSafe("r")).alias("snapshot"),
         )
 
     rows = _end_rows(markers).unionByName(changes(h, "h")).unionByName(changes(legs, "l"))
@@ -92,14 +95,15 @@ def stream_whole_transaction_trades(
     # Transactions are held per hash bucket of their id, and snapshot rows
     # (stateless pass-throughs) per bucket of their trade: enough groups to
     # spread the work, few enough to keep the per-group cost small.
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Their number is fixed, since state written before a restart stays put.
+    buckets = HOLD_BUCKETS
 
     def tx_bucket() -> F.Column:
         return F.concat(F.lit("t:"), F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("string"))
 
     def held(rows: DataFrame, kind: str) -> DataFrame:
         bucket = F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("string")
-        key = F.when(F.col("op") == "r", F.concat(F.lit("r:"), bucket)).otherwise(tx_bucket())
+        key = F.when(F.col("op").eqNullSafe("r"), F.concat(F.lit("r:"), bucket)).otherwise(tx_bucket())
         return rows.select(
             "trade_id", "seq", "is_header", "op", "leg_id", "payload", "tx_id", key.alias("group_key"),
             F.lit(kind).alias("kind"), "position", F.lit(0).alias("eh"), F.lit(0).alias("el"),
