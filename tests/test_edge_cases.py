@@ -1,12 +1,14 @@
 """Edge cases of the fold, the decoders and the marker filter, on rows
 built by each test."""
 
+from decimal import Decimal
+
 import pytest
 from builders import header, leg, markers, record, write_feed
 from pyspark.sql import functions as F
 
 from tradeflow.operators.decode import decode_header_changes
-from tradeflow.plans import trades, transactions, versions
+from tradeflow.plans import amendments, settlement, trades, transactions, versions
 from tradeflow.sources.feeds import read_feed
 
 
@@ -158,3 +160,24 @@ def test_millisecond_timestamps_on_request(spark, tmp_path):
         F.date_format("execution_timestamp", "y").alias("y")
     ).first().y
     assert micros == 2023 and millis == "55215"
+
+
+def test_balances_count_each_leg_once_and_a_moved_leg_in_its_new_trade(spark, tmp_path):
+    d = build(tmp_path, headers=[header(1, 1, "c", 1), header(2, 2, "c", 1), header(9, 3, "d", 4)], legs=[
+        leg(3, 1, 10, "c", 2, payer=5, receiver=6, price="2.00", quantity="3.00"),
+        leg(4, 2, 10, "u", 3, payer=5, receiver=6, price="2.50", quantity="3.00"),  # moved to trade 2
+        leg(5, 2, 11, "c", 3, payer=5, receiver=5, price="1.00", quantity="1.00"),  # both sides
+        leg(6, 2, 12, "c", 3, payer=6, receiver=5, price=None),
+        leg(7, 3, 13, "c", 3, payer=5, receiver=6),  # its trade is deleted
+    ])
+    found = {r.legal_entity_id: (r.payable, r.receivable, r.legs, r.unvalued_legs)
+             for r in settlement.balances(settlement.legs_in_force(spark, d)).collect()}
+    assert found == {5: (Decimal("8.5"), Decimal("1"), 3, 1), 6: (Decimal("0"), Decimal("7.5"), 2, 1)}
+
+
+def test_amendments_skip_copies_deletes_and_returns(spark, tmp_path):
+    changed = leg(3, 1, 10, "u", 8, price="2.50", currency=None)
+    d = build(tmp_path, headers=[header(1, 1, "c", 1)], legs=[
+        leg(2, 1, 10, "c", 7, price="2.5"), changed, changed, leg(4, 1, 10, "d", 9), leg(5, 1, 10, "c", 9, price="4.00")])
+    found = [(r.seq, r.field, r.old_value, r.new_value, r.tx_id) for r in amendments.trade_amendments(spark, d).collect()]
+    assert found == [(3, "price_currency_id", "1", None, 8)]

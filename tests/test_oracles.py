@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import audits, envelopes, reporting, trades, transactions
+from tradeflow.plans import amendments, audits, envelopes, replica, reporting, settlement, trades, transactions
 
 CASES = {
     "current_trades": (trades.current_trades, trades.CURRENT_TRADES_SQL),
@@ -44,6 +44,8 @@ CASES = {
     "stage_counts": (transactions.stage_counts, transactions.STAGE_COUNTS_SQL),
     "unknown_fields_report": (audits.unknown_fields_report, audits.UNKNOWN_FIELDS_REPORT_SQL),
     "trade_legs_with_names": (reporting.trade_legs_with_names, reporting.TRADE_LEGS_WITH_NAMES_SQL),
+    "trade_amendments": (amendments.trade_amendments, amendments.TRADE_AMENDMENTS_SQL),
+    "settlement_balances": (settlement.settlement_balances, settlement.SETTLEMENT_BALANCES_SQL),
     "envelope_quarantine": (envelopes.envelope_quarantine, envelopes.ENVELOPE_QUARANTINE_SQL),
 }
 
@@ -136,3 +138,19 @@ def test_encoded_changes_equal_reference_sql_as_json(spark, request, which):
     con.execute(f"CREATE VIEW leg_feed AS SELECT * FROM read_parquet('{d}/leg_feed.parquet')")
     expected = sorted((s, canon_json(k), canon_json(v)) for s, k, v in con.sql(envelopes.ENCODE_CHANGES_SQL).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_replicated_rows_equal_reference_sql_as_json(spark, request, tmp_path, which):
+    d = request.getfixturevalue(which)
+
+    def canon_json(text):
+        return json.dumps(json.loads(text), sort_keys=True)
+
+    rows = replica.replicate_captured_tables(spark, d, str(tmp_path / "replica")).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW envelope_feed AS SELECT * FROM read_parquet('{d}/envelope_feed.parquet')")
+    expected = sorted((t, canon_json(k), canon_json(r), s, ms) for t, k, r, s, ms in con.sql(replica.REPLICATE_CAPTURED_TABLES_SQL).fetchall())
+    assert sorted((r[0], canon_json(r[1]), canon_json(r[2]), r[3], r[4]) for r in rows) == expected
+    written = spark.read.parquet(str(tmp_path / "replica" / "quarantine")).collect()
+    assert sorted(written) == sorted(envelopes.envelope_quarantine(spark, d).collect())

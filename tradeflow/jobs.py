@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.plans import audits, envelopes, increment, reporting, trades, transactions, versions
+from tradeflow.plans import amendments, audits, envelopes, increment, replica, reporting, settlement, trades, transactions, versions
 from tradeflow.streaming import checks, documents, tables
 from tradeflow.streaming import transactions as stream_transactions
 
@@ -24,6 +24,8 @@ JOBS: dict[str, Job] = {
     "merge_trade_increment": increment.merge_trade_increment,
     "current_trades_retracting_moves": trades.current_trades_retracting_moves,
     "trade_legs_with_names": reporting.trade_legs_with_names,
+    "trade_amendments": amendments.trade_amendments,
+    "settlement_balances": settlement.settlement_balances,
     "latest_headers": trades.latest_headers,
     "latest_legs": trades.latest_legs,
     "trade_leg_collections": trades.trade_leg_collections,
@@ -57,6 +59,7 @@ JOBS: dict[str, Job] = {
     "envelope_quarantine": envelopes.envelope_quarantine,
     "envelope_transaction_markers": envelopes.envelope_transaction_markers,
     "route_changes": envelopes.route_changes,
+    "replicate_captured_tables": replica.replicate_captured_tables,
     "snapshot_changes": envelopes.snapshot_changes,
     "encode_changes": envelopes.encode_changes,
     # Streaming.
@@ -77,4 +80,5 @@ JOBS: dict[str, Job] = {
 
 # Jobs whose output is split into one folder per value of a column.
 PARTITIONED_OUTPUT = {"route_changes": "topic", "stream_route_changes": "topic", "unwrap_envelopes": "source_table",
-                      "stream_unwrap_envelopes": "source_table", "snapshot_changes": "topic"}
+                      "stream_unwrap_envelopes": "source_table", "snapshot_changes": "topic",
+                      "replicate_captured_tables": "table_name"}
