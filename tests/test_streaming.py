@@ -1,6 +1,8 @@
 """Streams equal their batch jobs for a replay split into micro-batches,
 stopped half-way and resumed from the checkpoint."""
 
+import os
+
 import pytest
 from feed_files import split_feeds
 from helpers import trade_rows
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.plans import audits, envelopes, trades, transactions
 from tradeflow.schemas import LEG_COLUMNS
-from tradeflow.streaming import checks, documents, tables
+from tradeflow.sources.feeds import stream_feed
+from tradeflow.streaming import checks, documents, publish, tables
 from tradeflow.streaming import transactions as stream_tx
 
 PARTS = 4
@@ -128,3 +131,29 @@ def test_continuous_trade_job_converges_to_batch(spark, odd, tmp_path):
     _, sink = folders(work)
     got = documents.compact_documents(documents.documents(read_batches(spark, sink)))
     assert trade_rows(got) == trade_rows(trades.trade_records(spark, odd))
+
+
+def test_published_trades_and_stage_counts_resume_equal_batch(spark, odd, tmp_path):
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    split_feeds(odd, src, PARTS, upto=PARTS // 2)
+    publish.stream_publish_trades(spark, src, work, max_files_per_trigger=1)
+    split_feeds(odd, src, PARTS)
+    got = publish.stream_publish_trades(spark, src, work, max_files_per_trigger=1)
+    assert rows(got) == rows(trades.trade_changelog(spark, odd))
+    counts = {r.stage: r.records for r in publish.published_stage_counts(spark, work).collect()}
+    expected = {r.stage: r.records for r in transactions.stage_counts(spark, odd).collect()}
+    assert counts.pop("trades") >= got.count() and expected.pop("trades")
+    assert counts == expected
+
+
+def test_records_reach_a_publisher_from_any_source(spark, odd, tmp_path):
+    sent = []
+    read = {n: stream_feed(spark, odd, n) for n in ("header_feed", "leg_feed", "txn_feed")}.__getitem__
+    publish.publish_trades(spark, read, str(tmp_path), lambda records, batch_id: sent.extend(records.collect()))
+    assert rows(spark.createDataFrame(sent, "key binary, value string")) == rows(trades.trade_changelog(spark, odd).drop("tradeId"))
+
+
+def test_routed_changes_lie_in_one_folder_per_topic(spark, odd, tmp_path):
+    checks.stream_route_changes(spark, odd, str(tmp_path))
+    folders = [f for f in os.listdir(tmp_path / "sink") if "=" in f]
+    assert folders and all(f.startswith("topic=") for f in folders)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.plans import amendments, audits, envelopes, increment, replica, reporting, settlement, trades, transactions, versions
-from tradeflow.streaming import checks, documents, tables
+from tradeflow.streaming import checks, documents, publish, tables
 from tradeflow.streaming import transactions as stream_transactions
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "encode_changes": envelopes.encode_changes,
     # Streaming.
     "stream_trade_documents": documents.stream_trade_documents,
+    "stream_publish_trades": publish.stream_publish_trades,
     "stream_trade_versions": documents.stream_trade_versions,
     "stream_leg_collections": documents.stream_leg_collections,
     "stream_moved_legs": documents.stream_moved_legs,

@@ -3,10 +3,13 @@
 The state of one trade is a small JSON object::
 
     {"h": [seq, op, header_json] | null,
-     "legs": {"<leg id>": [last_seq, op, pos, leg_json]},
+     "legs": {"<leg id>": [last_seq, op, since, leg_json, last_delete]},
      "max": highest seq applied}
 
-Deleted legs stay as markers, so a replayed older change is recognised and
+``since`` lists the offsets of a leg's non-delete changes after its last
+delete; the first is the leg's place among the others.  Keeping all of them
+makes the state the same for any order of arrival: a delete that comes late
+still moves the leg to its next change.  Deleted legs stay as markers, so
 "all legs deleted" differs from "never had a leg change".  Payloads are
 opaque JSON strings: pandas never sees decimals or nullable integers, and
 documents are rebuilt by Spark from them afterwards.
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import json
 import sys
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -65,12 +69,26 @@ def empty_state() -> dict:
     return {"h": None, "legs": {}, "max": None}
 
 
+def apply_leg_change(leg: list, seq: int, op: str, payload: str) -> bool:
+    """Apply one change to a leg's state, whatever arrived before it.  Returns
+    whether it altered the state (a replay does not)."""
+    if seq == leg[0] or seq <= leg[4]:
+        return False
+    if op == "d":
+        leg[2], leg[4] = [o for o in leg[2] if o > seq], seq
+    else:
+        place = bisect_left(leg[2], seq)
+        if leg[2][place:place + 1] == [seq]:
+            return False
+        leg[2].insert(place, seq)
+    if seq > leg[0]:
+        leg[0], leg[1], leg[3] = seq, op, payload
+    return True
+
+
 def apply_changes(state: dict, rows: dict[str, list]) -> int:
-    """Apply changes in offset order; a change not newer than what the state
-    holds for its header or leg is a replay and is skipped.  Returns the
-    number of changes applied."""
+    """Apply changes and return how many altered the state."""
     applied = 0
-    legs = state["legs"]
     seqs, heads, ops, leg_ids, payloads = rows["seq"], rows["is_header"], rows["op"], rows["leg_id"], rows["payload"]
     for i in in_offset_order(seqs):
         seq, op, payload = seqs[i], ops[i], payloads[i]
@@ -79,16 +97,8 @@ def apply_changes(state: dict, rows: dict[str, list]) -> int:
             if h is not None and seq <= h[0]:
                 continue
             state["h"] = [seq, op, payload]
-        else:
-            k = str(leg_ids[i])
-            cur = legs.get(k)
-            if cur is not None and seq <= cur[0]:
-                continue
-            if op == "d":
-                legs[k] = [seq, op, None, payload]
-            else:
-                pos = cur[2] if cur is not None and cur[1] != "d" else seq
-                legs[k] = [seq, op, pos, payload]
+        elif not apply_leg_change(state["legs"].setdefault(str(leg_ids[i]), [-1, None, [], None, -1]), seq, op, payload):
+            continue
         applied += 1
         state["max"] = seq if state["max"] is None else max(state["max"], seq)
     return applied
@@ -96,7 +106,7 @@ def apply_changes(state: dict, rows: dict[str, list]) -> int:
 
 def live_legs_json(state: dict) -> str:
     """JSON array of the live legs in collection order (position, then id)."""
-    live = [(v[2], int(k), v[3]) for k, v in state["legs"].items() if v[1] != "d"]
+    live = [(v[2][0], int(k), v[3]) for k, v in state["legs"].items() if v[1] != "d"]
     live.sort()
     return "[" + ",".join(p for _, _, p in live) + "]"
 
@@ -210,8 +220,8 @@ HOLD_OUTPUT = FOLD_INPUT
 
 def hold_transactions(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function per bucket of transactions: buffer each transaction's
-    changes until its END marker's header and leg counts equal the distinct
-    changes held, then release them all and forget the transaction.
+    changes until the header and leg counts of one of its END markers equal the
+    distinct changes held, then release them all and forget the transaction.
 
     State holds only pending transactions, so it stays as small as what is
     still incomplete.  A repeated delivery arriving after a release is held
@@ -234,19 +244,19 @@ def hold_transactions(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iter
     touched = set()
     for i in range(n):
         tx = str(rows["tx_id"][i])
-        entry = pending.setdefault(tx, {"end": None, "held": {}})
+        entry = pending.setdefault(tx, {"ends": [], "held": {}})
         touched.add(tx)
         if rows["kind"][i] == "end":
-            entry["end"] = [int(rows["eh"][i]), int(rows["el"][i])]
+            counts = [int(rows["eh"][i]), int(rows["el"][i])]
+            if counts not in entry["ends"]:
+                entry["ends"].append(counts)
         elif rows["position"][i] not in entry["held"]:
             entry["held"][rows["position"][i]] = [rows["kind"][i]] + [rows[c][i] for c in out_cols]
     released = []
     for tx in touched:
         entry = pending[tx]
-        if entry["end"] is None:
-            continue
         nh = sum(1 for v in entry["held"].values() if v[0] == "h")
-        if nh == entry["end"][0] and len(entry["held"]) - nh == entry["end"][1]:
+        if [nh, len(entry["held"]) - nh] in entry["ends"]:
             released.extend(v[1:] for v in entry["held"].values())
             del pending[tx]
     state.update((json.dumps(pending, separators=(",", ":"), default=int),))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.sources.storage import list_names
 
@@ -14,13 +15,17 @@ BATCH_COLUMN = "batch_id"
 
 def batch_folder_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``,
-    replacing what an earlier attempt of the same batch wrote."""
+    replacing what an earlier attempt of the same batch wrote.  With
+    ``partition_by`` those folders lie below one folder per value, as
+    ``path/topic=t/batch_id=n``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+            numbered = df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+            numbered = numbered.option("partitionOverwriteMode", "dynamic")
+            numbered.partitionBy(*partition_by, BATCH_COLUMN).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
 
     return write
 
@@ -82,7 +87,7 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def has_output(spark: SparkSession, path: str) -> bool:
     """Whether a sink folder holds at least one micro-batch output."""
-    return any(n.startswith(BATCH_COLUMN + "=") for n in list_names(spark, path))
+    return any("=" in n for n in list_names(spark, path))
 
 
 def folders(work_dir: str) -> tuple[str, str]:
