@@ -48,17 +48,25 @@ def changed_trades_between(
 ) -> DataFrame:
     """Trades whose published row differs between commit times ``start`` and
     ``end`` (leg order included), with ``change`` insert, update or delete and
-    the row at ``end`` (all null for a delete)."""
+    the row at ``end`` (all null for a delete).
+
+    Only trades with a change between the two times can differ, so only those
+    are folded.
+    """
+    since, until = iso_to_epoch_ms(start), iso_to_epoch_ms(end)
+    touched = header_changes(spark, data_dir, before_ms=until, since_ms=since).select(F.col("key_trade_id").alias("trade_id")).unionByName(
+        leg_changes(spark, data_dir, before_ms=until, since_ms=since).select("trade_id")).distinct()
+    touched = reuse(touched, "touched-trades")
     # Both states read the same changes: decode them once.
-    h = reuse(header_changes(spark, data_dir, before_ms=iso_to_epoch_ms(end)))
-    legs = reuse(leg_changes(spark, data_dir, before_ms=iso_to_epoch_ms(end)))
+    h = reuse(header_changes(spark, data_dir, before_ms=until).join(touched.withColumnRenamed("trade_id", "key_trade_id"), "key_trade_id", "left_semi"))
+    legs = reuse(leg_changes(spark, data_dir, before_ms=until).join(touched, "trade_id", "left_semi"))
 
     def state_before(ms: int) -> DataFrame:
         cut = F.col("source_ts_ms") < F.lit(ms)
         return current_trades_from_changes(h.where(cut), legs.where(cut))
 
-    before = state_before(iso_to_epoch_ms(start))
-    after = state_before(iso_to_epoch_ms(end))
+    before = state_before(since)
+    after = state_before(until)
     b = before.select("tradeId", trade_document().alias("b"))
     a = after.select("tradeId", trade_document().alias("a"))
     joined = b.join(a, "tradeId", "full_outer").where(~F.col("a").eqNullSafe(F.col("b")))

@@ -172,47 +172,6 @@ def track_moves(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[p
                     [[leg_id, f, t, q] for f, t, q in zip(moved_from, moved_to, moved_at)])
 
 
-# Transaction reconciliation: END counts against arriving changes.
-TXN_INPUT = "tx_id long, kind string, seq long, position string, eh int, el int, snapshot boolean"
-TXN_STATE = "state string"
-TXN_OUTPUT = "tx_id long, expected_header int, expected_leg int, seen_header long, seen_leg long, status string"
-
-
-def _txn_status(st: dict) -> str:
-    if st["end"] is None:
-        return "missing_end"
-    if st["end"][1] == len(st["h"]) and st["end"][2] == len(st["l"]):
-        return "complete"
-    return "count_mismatch"
-
-
-def reconcile_transaction(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function per transaction: keep the latest END's counts and the
-    distinct change positions per table; emit the current status."""
-    rows = columns(chunks, ["kind", "seq", "position", "eh", "el", "snapshot"])
-    if not rows["seq"]:
-        return
-    st = json.loads(state.get[0]) if state.exists else {"end": None, "h": [], "l": [], "ns": False}
-    seen = {"h": set(st["h"]), "l": set(st["l"])}
-    for kind, seq, pos, eh, el, snap in zip(rows["kind"], rows["seq"], rows["position"], rows["eh"], rows["el"], rows["snapshot"]):
-        if kind == "end":
-            if st["end"] is None or seq > st["end"][0]:
-                st["end"] = [seq, int(eh), int(el)]
-        else:
-            seen[kind].add(pos)
-            st["ns"] = st["ns"] or not snap
-    st["h"], st["l"] = sorted(seen["h"]), sorted(seen["l"])
-    state.update((json.dumps(st, separators=(",", ":")),))
-    if st["end"] is None and not st["ns"]:
-        return
-    end = st["end"]
-    yield frame(
-        ["tx_id", "expected_header", "expected_leg", "seen_header", "seen_leg", "status"],
-        [[int(key[0]), -1 if end is None else end[1], -1 if end is None else end[2], len(st["h"]), len(st["l"]),
-          _txn_status(st)]],
-    )
-
-
 # Holding changes until their transaction is complete.
 HOLD_STATE = "state string"
 HOLD_OUTPUT = FOLD_INPUT

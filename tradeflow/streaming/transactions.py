@@ -29,10 +29,9 @@ def _position() -> F.Column:
 def _end_rows(markers: DataFrame) -> DataFrame:
     ends = tx.completed_transactions(markers)
     return ends.select(
-        "tx_id", F.lit("end").alias("kind"), "seq", F.lit(None).cast("string").alias("position"),
+        "tx_id", "seq",
         tx.collection_count(F.col("data_collections"), HEADER_COLLECTION).alias("eh"),
         tx.collection_count(F.col("data_collections"), LEG_COLLECTION).alias("el"),
-        F.lit(False).alias("snapshot"),
     )
 
 
@@ -47,31 +46,34 @@ def stream_transaction_completeness(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Each transaction's status kept current as markers and changes arrive:
-    END counts against distinct changes seen, with no watermark."""
+    counts of its latest END against distinct changes seen, with no watermark.
+    State is a few numbers per transaction, however many changes it has."""
     work_dir = work_dir or new_work_dir(spark, "transaction-completeness")
     checkpoint, sink = folders(work_dir)
     h, legs, markers = _streams(spark, data_dir, max_files_per_trigger)
 
-    def changes(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            "tx_id", F.lit(kind).alias("kind"), "seq", _position().alias("position"),
-            F.lit(0).alias("eh"), F.lit(0).alias("el"), (F.col("op").eqNullSafe("r")).alias("snapshot"),
-        )
-
-    rows = _end_rows(markers).unionByName(changes(h, "h")).unionByName(changes(legs, "l"))
-    status = rows.groupBy("tx_id").applyInPandasWithState(
-        fs.reconcile_transaction, fs.TXN_OUTPUT, fs.TXN_STATE, "update", GroupStateTimeout.NoTimeout
+    def counted(rows: DataFrame, kind: str, change: F.Column, end: F.Column) -> DataFrame:
+        return rows.select("tx_id", "topic", "partition", "seq", F.lit(kind).alias("kind"), change.alias("change"), end.alias("end"))
+
+    counts = F.struct("seq", tx.collection_count(F.col("data_collections"), HEADER_COLLECTION).alias("headers"),
+                      tx.collection_count(F.col("data_collections"), LEG_COLLECTION).alias("legs"))
+    no_end = F.lit(None).cast("struct<seq:bigint,headers:int,legs:int>")
+    live = ~F.col("op").eqNullSafe("r")
+    rows = counted(tx.completed_transactions(markers), "end", F.lit(False), counts)
+    rows = rows.unionByName(counted(h, "h", live, no_end)).unionByName(counted(legs, "l", live, no_end))
+    seen = rows.dropDuplicates(["topic", "partition", "seq"]).groupBy("tx_id").agg(
+        F.count_if(F.col("kind") == "h").alias("seen_header"), F.count_if(F.col("kind") == "l").alias("seen_leg"),
+        F.max("change").alias("changed"), F.max("end").alias("end"),
     )
-    run_available(status, checkpoint, batch_folder_writer(sink))
-    out = read_batches(spark, sink)
-    latest = out.groupBy("tx_id").agg(
-        F.max_by(F.struct("expected_header", "expected_leg", "seen_header", "seen_leg", "status"), F.col(BATCH_COLUMN)).alias("r")
-    ).select("tx_id", "r.*")
+    # A snapshot has no marker and is no transaction to reconcile.
+    run_available(seen.where("changed or end is not null"), checkpoint, batch_folder_writer(sink))
+    latest = read_batches(spark, sink).groupBy("tx_id").agg(
+        F.max_by(F.struct("seen_header", "seen_leg", "end"), F.col(BATCH_COLUMN)).alias("r")).select("tx_id", "r.*")
+    whole = (F.col("end.headers") == F.col("seen_header")) & (F.col("end.legs") == F.col("seen_leg"))
+    status = F.when(F.col("end").isNull(), "missing_end").when(whole, "complete").otherwise("count_mismatch")
     return latest.select(
-        "tx_id",
-        F.when(F.col("expected_header") >= 0, F.col("expected_header")).alias("expected_header"),
-        F.when(F.col("expected_leg") >= 0, F.col("expected_leg")).alias("expected_leg"),
-        "seen_header", "seen_leg", "status",
+        "tx_id", F.col("end.headers").alias("expected_header"), F.col("end.legs").alias("expected_leg"),
+        "seen_header", "seen_leg", status.alias("status"),
     )
 
 
