@@ -229,15 +229,19 @@ def test_toxicity_of_held_out_texts(spark, docs, nothing):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.integers(0, 2 ** 32 - 1) | st.integers(0, 300), max_size=30))
-def test_packed_numbers_round_trip(values):
-    assert token_files.unpack(*token_files.pack(np.array(values, dtype=np.uint32)), len(values)).tolist() == values
+@given(st.lists(st.lists(st.integers(0, 2 ** 32 - 1) | st.integers(0, 300), max_size=30), max_size=5))
+def test_packed_numbers_round_trip(lists):
+    values, counts = [v for x in lists for v in x], np.array([len(x) for x in lists], dtype=np.int64)
+    control, data = token_files.pack(np.array(values, dtype=np.uint32), counts)
+    assert token_files.unpack(control, data, counts).tolist() == values
+    for i, own in enumerate(lists):
+        assert token_files.unpack(control[i:i + 1], data[i:i + 1], counts[i:i + 1]).tolist() == own
 
 
 def test_token_files_round_trip(spark, docs, nothing):
     encoded = token_files.token_ids(docs, ["doc_id"])
     path = new_work_dir(spark, "token-file-test")
-    token_files.write_token_files(encoded, path)
+    token_files.write_token_files(token_files.token_ids(docs, ["doc_id"], as_bytes=True), path)
     found = token_files.read_token_files(spark, path).collect()
     assert Counter((r["doc_id"], tuple(r["ids"])) for r in found) == Counter((r["doc_id"], tuple(r["ids"])) for r in encoded.collect())
     at = 0
@@ -248,7 +252,7 @@ def test_token_files_round_trip(spark, docs, nothing):
     ordered = [r["doc_id"] for r in sorted(found, key=lambda r: r["start"]) if r["doc_id"] is not None]
     assert ordered == sorted(ordered)
     path = new_work_dir(spark, "empty-token-file-test")
-    token_files.write_token_files(token_files.token_ids(nothing, ["doc_id"]), path)
+    token_files.write_token_files(token_files.token_ids(nothing, ["doc_id"], as_bytes=True), path)
     assert token_files.read_token_files(spark, path).count() == 0
 
 

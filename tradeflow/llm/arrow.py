@@ -55,3 +55,16 @@ def ragged(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.List
     """A list array whose rows take ``counts`` consecutive ``values`` each."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+def byte_rows(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary array whose rows are the bytes of ``data`` up to each of ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def row_bytes(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary array without nulls, and how many each row has."""
+    _, offsets, data = rows.cast(pa.binary()).buffers()
+    ends = np.frombuffer(offsets, np.int32)[rows.offset:rows.offset + len(rows) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], np.diff(ends)

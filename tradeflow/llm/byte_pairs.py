@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
 from tradeflow.llm.chunks import ChunkTable
 
+SPACED_WORD = re.compile(r" \S")
+TOGETHER = 500  # words tokenized as one text
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -25,13 +29,6 @@ def tokenizer(path: str):
     return loaded
 
 
-@lru_cache(maxsize=2)
-def id_table(path: str) -> ChunkTable:
-    """Table from chunks (see ``spaced_chunks``) to the tokenizer's ids."""
-    loaded = tokenizer(path)
-    return ChunkTable(lambda chunks: [e.ids for e in loaded.encode_batch_fast(chunks, add_special_tokens=False)], limit=700_000)
-
-
 @lru_cache(maxsize=2)
 def id_bytes(path: str) -> np.ndarray:
     """How many bytes of text each id stands for.
@@ -43,3 +40,28 @@ def id_bytes(path: str) -> np.ndarray:
     for piece, number in vocabulary.items():
         sizes[number] = len(piece)
     return sizes
+
+
+@lru_cache(maxsize=2)
+def id_table(path: str) -> ChunkTable:
+    """Table from chunks (see ``spaced_chunks``) to the tokenizer's ids.
+
+    A chunk that begins with a space and a word starts a token wherever it
+    stands.  So many new ones are tokenized as one text, which costs less than
+    a call for each, and their ids are told apart by bytes.
+    """
+    loaded, sizes = tokenizer(path), id_bytes(path)
+
+    def segment(chunks: list[str]) -> list[list[int]]:
+        spaced = [i for i, c in enumerate(chunks) if SPACED_WORD.match(c)]
+        groups = [spaced[k:k + TOGETHER] for k in range(0, len(spaced), TOGETHER)]
+        groups += [[i] for i in sorted(set(range(len(chunks))).difference(spaced))]
+        lists: list[list[int]] = [[]] * len(chunks)
+        for group, found in zip(groups, loaded.encode_batch_fast(["".join([chunks[i] for i in g]) for g in groups], add_special_tokens=False)):
+            ids, start = found.ids, 0
+            ends = np.cumsum([len(chunks[i].encode()) for i in group])
+            for i, end in zip(group, np.searchsorted(np.cumsum(sizes[ids]), ends, side="right").tolist()):
+                lists[i], start = ids[start:end], end
+        return lists
+
+    return ChunkTable(segment, limit=700_000)

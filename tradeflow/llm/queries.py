@@ -82,6 +82,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as token files, read back: where each starts, its length and checksum."""
     path = new_work_dir(spark, "token-files")
-    encoded = token_files.token_ids(table(spark, data_dir, "documents"), ["doc_id"])
+    encoded = token_files.token_ids(table(spark, data_dir, "documents"), ["doc_id"], as_bytes=True)
     token_files.write_token_files(encoded, path)
     return token_files.read_token_files(spark, path, with_ids=False)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.arrow import map_column, ragged, slices
+from tradeflow.llm.arrow import byte_rows, map_column, ragged, row_bytes, slices
 from tradeflow.llm.byte_pairs import default_tokenizer, id_table
 from tradeflow.llm.chunks import clean, spaced_chunks
 from tradeflow.session import reuse
@@ -30,9 +30,14 @@ PACKED = "document long, n_tokens long, control binary, data binary"
 STORED = f"part int, first long, {PACKED}"
 
 
-def token_ids(df: DataFrame, keep: list[str], text: str = "text", out: str = "ids", end: int = 2, tokenizer: str | None = None) -> DataFrame:
+def token_ids(df: DataFrame, keep: list[str], text: str = "text", out: str = "ids", end: int = 2, tokenizer: str | None = None,
+              as_bytes: bool = False) -> DataFrame:
     """``keep`` columns and ``out``, the ids of ``text`` and ``end`` after them.
-    A null text reads as empty."""
+    A null text reads as empty.
+
+    ``as_bytes`` gives each list as its little-endian 32-bit numbers, which
+    Spark stores and moves at a fraction of an array's cost.
+    """
     path = tokenizer or default_tokenizer()
 
     def make():
@@ -40,51 +45,84 @@ def token_ids(df: DataFrame, keep: list[str], text: str = "text", out: str = "id
 
         def compute(texts: pa.Array) -> pa.Array:
             ids, counts = table.encode(*spaced_chunks(clean(texts)))
-            return ragged(np.insert(ids, np.cumsum(counts), end), counts + 1, pa.int32())
+            ended = np.insert(ids, np.cumsum(counts), end)
+            return byte_rows(ended.astype("<u4").view(np.uint8), 4 * np.cumsum(counts + 1)) if as_bytes else ragged(ended, counts + 1, pa.int32())
 
         return compute
 
-    return map_column(df, text, keep, out, T.ArrayType(T.IntegerType()), make)
+    return map_column(df, text, keep, out, T.BinaryType() if as_bytes else T.ArrayType(T.IntegerType()), make)
+
+
+def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Control bytes of lists of ``counts`` numbers, and each number's place
+    when every list begins a new control byte."""
+    controls = -(-counts // 4)
+    shift = 4 * (np.cumsum(controls) - controls) - (np.cumsum(counts) - counts)
+    return controls, np.arange(counts.sum()) + np.repeat(shift, counts)
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned numbers below 2**32."""
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of lists of unsigned numbers below 2**32,
+    which take ``counts`` consecutive ``values`` each."""
     values = values.astype("<u4")
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.pad(extra, (0, -len(extra) % 4)).reshape(-1, 4)
-    used = np.arange(4) <= extra[:, None]
-    return (codes << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1).astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    controls, place = places(counts)
+    codes = np.zeros(4 * controls.sum(), np.uint8)
+    codes[place] = extra
+    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    ends = np.concatenate([[0], np.cumsum(extra + np.int64(1))])[np.cumsum(counts)]
+    return byte_rows(control, np.cumsum(controls)), byte_rows(data, ends)
+
+
+def unpack(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all lists, one list after another."""
+    sizes = SIZES[row_bytes(control)[0]].ravel()[places(counts)[1]]
+    out = np.zeros((len(sizes), 4), np.uint8)
+    out[np.arange(4) < sizes[:, None]] = row_bytes(data)[0]
+    return out.view("<u4").ravel()
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    sizes = SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < sizes[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").ravel()
+def id_counts(encoded: DataFrame) -> np.ndarray:
+    """How often each id occurs in column ``ids`` of ``encoded``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in slices(batch, 0):
+                seen = np.bincount(row_bytes(part.column(0))[0].view("<u4"), minlength=len(total))
+                seen[:len(total)] += total
+                total = seen
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max((r["id"] + 1 for r in rows), default=0), np.int64)
+    for row in rows:
+        counts[row["id"]] = row["n"]
+    return counts
 
 
 def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: str = "ids") -> None:
-    """Write the documents of ``df`` below ``path``, ordered by ``document``
-    with nulls first.
+    """Write the documents of ``df`` (``ids`` as bytes, see ``token_ids``)
+    below ``path``, ordered by ``document`` with nulls first.
 
-    Rows that repeat a document stay apart, in the order of their bytes.  The
-    table of ranks has an entry for each id in use, so the vocabulary bounds it.
+    Rows that repeat a document stay apart, ordered by a hash of their ids, so
+    that many tasks can share them.  Null ids read as none.  The table of ranks
+    has an entry for each id in use, so the vocabulary bounds it.
     """
-    encoded = reuse(df.select(F.col(document).cast("long").alias("document"), F.col(ids).alias("ids")), "token-ids")
-    counted = encoded.select(F.explode("ids").alias("id")).groupBy("id").count().collect()
-    by_rank = np.array([r["id"] for r in sorted(counted, key=lambda r: (-r["count"], r["id"]))], dtype=np.int64)
+    encoded = reuse(df.select(F.col(document).cast("long").alias("document"), F.coalesce(ids, F.lit(b"")).alias("ids")), "token-ids")
+    counts = id_counts(encoded)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
     df.sparkSession.createDataFrame([(by_rank.tolist(),)], "ids array<int>").coalesce(1).write.parquet(f"{path}/ranks")
-    rank = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
+    rank = np.zeros(len(counts), dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                lists = part.column(1)
-                ends = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
-                ranks = rank[lists.flatten().to_numpy()]
-                control, data = zip(*(pack(ranks[a:b]) for a, b in zip(ends[:-1], ends[1:])))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends)), pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["document", "n_tokens", "control", "data"])
+                data, sizes = row_bytes(part.column(1))
+                n_tokens = sizes.astype(np.int64) // 4
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), *pack(rank[data.view("<u4")], n_tokens)], ["document", "n_tokens", "control", "data"])
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
@@ -94,7 +132,10 @@ def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: s
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), part, np.int32)), pa.array(ends - counts), *batch.columns], ["part", "first", *batch.schema.names])
             first = int(ends[-1]) if len(ends) else first
 
-    ordered = encoded.mapInArrow(packed, PACKED).repartitionByRange("document").sortWithinPartitions("document", "data")
+    # Stored before the exchange, whose sampling would pack all rows once more.
+    small = reuse(encoded.mapInArrow(packed, PACKED), "packed-ids")
+    tie = F.xxhash64("data")
+    ordered = small.repartitionByRange("document", tie).sortWithinPartitions("document", tie, "data")
     ordered.mapInArrow(placed, STORED).write.parquet(f"{path}/documents")
 
 
@@ -112,9 +153,12 @@ def read_token_files(spark: SparkSession, path: str, document: str = "doc_id", w
         for batch in batches:
             for part in slices(batch, 4):
                 documents, start, counts, control, data = part.columns
-                texts = [by_rank[unpack(c, d, n)] for c, d, n in zip(control.to_pylist(), data.to_pylist(), counts.to_pylist())]
-                columns = [documents, start, counts, pa.array([zlib.crc32(t.tobytes()) for t in texts], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns + [ragged(np.concatenate(texts).astype(np.int32), counts.to_numpy(), pa.int32()) for _ in range(with_ids)], names)
+                sizes = counts.to_numpy()
+                ids = by_rank[unpack(control, data, sizes)]
+                ends = np.cumsum(sizes).tolist()
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)]
+                columns = [documents, start, counts, pa.array(sums, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns + [ragged(ids.astype(np.int32), sizes, pa.int32()) for _ in range(with_ids)], names)
 
     schema = f"`{document}` long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     rows = stored.join(F.broadcast(before), "part").select("document", F.col("first") + F.col("before"), "n_tokens", "control", "data")
