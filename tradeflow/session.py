@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +80,17 @@ def reuse(df, name: str = "shared"):
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def stored(df, name: str = "shared") -> Iterator:
+    """``df`` written once like ``reuse``, for jobs that run inside the
+    ``with`` block: the folder goes at its end, which frees its space for the
+    steps that follow."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
