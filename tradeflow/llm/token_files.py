@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tradeflow.llm.arrow import byte_rows, map_column, ragged, row_bytes, slices
 from tradeflow.llm.byte_pairs import default_tokenizer, id_table
 from tradeflow.llm.chunks import clean, spaced_chunks
-from tradeflow.session import reuse
+from tradeflow.session import reuse, stored
 
 # Byte counts of the four ids that each control byte describes.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -102,6 +102,21 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
+def pack_rows(encoded: DataFrame, by_rank: np.ndarray) -> DataFrame:
+    """``document`` and its packed ranks for each row of ``encoded``."""
+    rank = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                data, sizes = row_bytes(part.column(1))
+                n_tokens = sizes.astype(np.int64) // 4
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), *pack(rank[data.view("<u4")], n_tokens)], ["document", "n_tokens", "control", "data"])
+
+    return encoded.mapInArrow(packed, PACKED)
+
+
 def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: str = "ids") -> None:
     """Write the documents of ``df`` (``ids`` as bytes, see ``token_ids``)
     below ``path``, ordered by ``document`` with nulls first.
@@ -110,19 +125,13 @@ def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: s
     that many tasks can share them.  Null ids read as none.  The table of ranks
     has an entry for each id in use, so the vocabulary bounds it.
     """
-    encoded = reuse(df.select(F.col(document).cast("long").alias("document"), F.coalesce(ids, F.lit(b"")).alias("ids")), "token-ids")
-    counts = id_counts(encoded)
-    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    encoded = df.select(F.col(document).cast("long").alias("document"), F.coalesce(ids, F.lit(b"")).alias("ids"))
+    with stored(encoded, "token-ids") as encoded:
+        counts = id_counts(encoded)
+        by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+        # Stored before the exchange, whose sampling would pack all rows once more.
+        packed = reuse(pack_rows(encoded, by_rank), "packed-ids")
     df.sparkSession.createDataFrame([(by_rank.tolist(),)], "ids array<int>").coalesce(1).write.parquet(f"{path}/ranks")
-    rank = np.zeros(len(counts), dtype=np.uint32)
-    rank[by_rank] = np.arange(len(by_rank))
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                data, sizes = row_bytes(part.column(1))
-                n_tokens = sizes.astype(np.int64) // 4
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), *pack(rank[data.view("<u4")], n_tokens)], ["document", "n_tokens", "control", "data"])
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
@@ -132,10 +141,8 @@ def write_token_files(df: DataFrame, path: str, document: str = "doc_id", ids: s
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), part, np.int32)), pa.array(ends - counts), *batch.columns], ["part", "first", *batch.schema.names])
             first = int(ends[-1]) if len(ends) else first
 
-    # Stored before the exchange, whose sampling would pack all rows once more.
-    small = reuse(encoded.mapInArrow(packed, PACKED), "packed-ids")
     tie = F.xxhash64("data")
-    ordered = small.repartitionByRange("document", tie).sortWithinPartitions("document", tie, "data")
+    ordered = packed.repartitionByRange("document", tie).sortWithinPartitions("document", tie, "data")
     ordered.mapInArrow(placed, STORED).write.parquet(f"{path}/documents")
 
 
