@@ -35,10 +35,13 @@ def test_leg_feed_read_once_with_two_columns(spark, small):
     assert [c.split("#")[0] for c in leg_scans[0].split(",")] == ["value", "offset"]
 
 
-def test_export_scans_are_pruned(spark, small):
+def test_legs_are_read_twice_for_all_foreign_keys(spark, small):
     plan = physical(audits.foreign_key_orphans(spark, small))
-    for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan):
-        assert len(cols.split(",")) <= 2
+    scans = [{c.split("#")[0] for c in cols.split(",")} for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+    legs = [s for s in scans if "trade_leg_id" in s]
+    assert len(scans) == 11 and len(legs) == 1 and sum(s == {"trade_id"} for s in scans) == 2
+    references = {"trade_id", "payer_id", "receiver_id", "commodity_id", "location_id", "price_currency_id", "quantity_uom_id"}
+    assert legs[0] == {"trade_leg_id"} | references
 
 
 def test_hot_trade_is_numbered_across_slices(spark):

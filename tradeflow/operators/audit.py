@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json import is_json_object, text, unwrapped_object
-from tradeflow.operators.joins import broadcast_if_small
 
 VIOLATION_COLUMNS = ["table_name", "kind", "column_name", "key_value", "rows"]
 
@@ -40,37 +39,29 @@ def constraint_violations(df: DataFrame, table: str, key: str, not_null: Sequenc
     )
 
 
-def orphans(
-    child: DataFrame,
-    table: str,
-    key: str,
-    column: str,
-    parent: DataFrame,
-    parent_key: str,
-    broadcast_parent: bool = False,
-) -> DataFrame:
-    """Rows of ``child`` whose non-null ``column`` names no ``parent_key`` of
-    ``parent``, counted per (child key, referenced value).
-
-    A lookup parent (``broadcast_parent``) is shipped to every task after a
-    size check.  Against a growing parent the child is first reduced to its
-    distinct referenced values, so a value held by a large share of the rows
-    (a hot trade) is one row per task before any shuffle; only rows whose
-    value turns out to be missing are fetched back.
+def orphans(child: DataFrame, table: str, key: str, parents: dict[str, tuple[DataFrame, bool]]) -> DataFrame:
+    """Non-null references of ``child`` that name no row of their parent,
+    counted per (column, child key, referenced value).
+
+    ``parents`` has, by referencing column, the parent's keys (one column) and
+    whether the parent is a lookup.  All columns are checked in one pass over
+    the child.  Spark broadcasts a lookup by its measured size.  Against a
+    growing parent the child is first reduced to its distinct references, so a
+    value on a large share of the rows is one row per task; the pass then
+    looks for the few that are missing.
     """
-    refs = child.where(F.col(column).isNotNull())
-    parent_keys = parent.select(F.col(parent_key).alias("__ref")).distinct()
-    if broadcast_parent:
-        missing = refs.join(broadcast_if_small(parent_keys), F.col(column) == F.col("__ref"), "left_anti")
-    else:
-        distinct_refs = refs.select(F.col(column).alias("__ref")).distinct()
-        absent = distinct_refs.join(parent_keys, "__ref", "left_anti")
-        missing = refs.join(absent, F.col(column) == F.col("__ref"), "left_semi")
-    return missing.groupBy(
-        F.col(key).cast("bigint").alias("key_value"), F.col(column).cast("bigint").alias("ref_value")
-    ).agg(F.count("*").alias("rows")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "key_value", "ref_value", "rows"
-    )
+    rows, missing = child.select(key, *parents), []
+    for i, (column, (keys, lookup)) in enumerate(parents.items()):
+        name = f"__ref{i}"
+        side = keys.toDF(name).distinct()
+        if not lookup:
+            side = child.select(F.col(column).alias(name)).distinct().join(side, name, "left_anti")
+        rows = rows.join(side, F.col(column) == F.col(name), "left")
+        lost = F.col(column).isNotNull() & F.col(name).isNull() if lookup else F.col(name).isNotNull()
+        missing.append(F.when(lost, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("bigint").alias("ref_value"))))
+    found = rows.select(F.col(key).cast("bigint").alias("key_value"), F.explode(F.array_compact(F.array(*missing))).alias("ref"))
+    counted = found.select("key_value", "ref.*").groupBy("column_name", "key_value", "ref_value").agg(F.count("*").alias("rows"))
+    return counted.select(F.lit(table).alias("table_name"), "column_name", "key_value", "ref_value", "rows")
 
 
 def duplicate_deliveries(feeds: DataFrame) -> DataFrame:

@@ -42,14 +42,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the exports whose non-null references point at missing rows."""
-    out = None
-    for child, key, column, parent, parent_key, lookup in FOREIGN_KEYS:
-        part = audit.orphans(
-            read_table(spark, data_dir, child).select(key, column), child, key, column,
-            read_table(spark, data_dir, parent), parent_key, broadcast_parent=lookup,
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    def missing(child: str, key: str) -> DataFrame:
+        parents = {column: (read_table(spark, data_dir, parent).select(parent_key), lookup)
+                   for table, _, column, parent, parent_key, lookup in FOREIGN_KEYS if table == child}
+        return audit.orphans(read_table(spark, data_dir, child), child, key, parents)
+
+    return missing(HEADER_EXPORT, "trade_id").unionByName(missing(LEG_EXPORT, "trade_leg_id"))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
