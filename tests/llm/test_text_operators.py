@@ -141,6 +141,18 @@ def test_edited_passages_are_found(spark, docs, nothing):
     assert decontamination.find_passages(nothing, listed, ["doc_id"]).count() == 0
 
 
+def test_leaks_of_a_long_benchmark_are_dropped(spark, tmp_path):
+    """More items than are searched at once; all texts are made up."""
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(10))) for i in range(20_100)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [(1, "before " + items[0][1]), (2, items[20_099][1] + " after"), (3, items[5][1] + " and " + items[20_050][1]), (4, "no leak " * 20), (4, "no leak " * 20), (5, None)]
+    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [4, 4, 5]
+
+
 def test_quality_measures(docs, nothing):
     for row in quality.judge(quality.measure(docs)).collect():
         text = row["row"]["text"] or ""

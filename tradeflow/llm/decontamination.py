@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from tradeflow.llm.arrow import map_column
 from tradeflow.llm.chunks import ChunkTable, clean, separator
+from tradeflow.session import reuse
 
 WORD = re.compile(r"\w+")
 HITS = T.ArrayType(T.StructType([T.StructField("item", T.LongType()), T.StructField("word", T.LongType()), T.StructField("edits", T.IntegerType())]))
@@ -95,16 +97,13 @@ class ItemIndex:
 
     def table(self, size: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted keys of the items' windows, with the item and its offset."""
-        keys, owners, offsets = [], [], []
-        for k in self.sizes[size]:
-            words = self.items[k][1]
-            starts = np.arange(0, size // 4 + 1, self.radius.stride)
-            padded = np.concatenate([words, -np.arange(1, 65, dtype=np.int32)])
-            keys.append(walk_keys(padded, starts, size, turn, self.radius.samples))
-            owners.append(np.full(len(starts), k))
-            offsets.append(starts)
-        order = np.argsort(keys := np.concatenate(keys), kind="stable")
-        return keys[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
+        members, padding = self.sizes[size], -np.arange(1, 65, dtype=np.int32)
+        padded = [np.concatenate([self.items[k][1], padding]) for k in members]
+        begins = np.cumsum([0, *map(len, padded[:-1])])
+        offsets = np.arange(0, size // 4 + 1, self.radius.stride)
+        keys = walk_keys(np.concatenate(padded), (begins[:, None] + offsets).ravel(), size, turn, self.radius.samples)
+        order = np.argsort(keys, kind="stable")
+        return keys[order], np.repeat(members, len(offsets))[order], np.tile(offsets, len(members))[order]
 
     def segment(self, chunks: list[str]) -> list[list[int]]:
         """Item words of each chunk by number; 0 for a word that no item has."""
@@ -163,9 +162,10 @@ def find_passages(df: DataFrame, items: DataFrame, keep: list[str], item_id: str
     """``keep`` columns and ``out``: the items found in each text, with the
     word where the passage begins and its number of edits.
 
-    Case and punctuation do not count.  Null or short items and null texts
-    match nothing; repeated items count once.  The list of items goes to every
-    task in blocks of ``block`` items, and each block reads the documents.
+    Every row of ``df`` gives one row, however many items there are.  Case and
+    punctuation do not count.  Null or short items and null texts match
+    nothing; repeated items count once.  The list of items goes to every task
+    in blocks of ``block`` items, and each block reads the documents.
     """
     listed = items.select(F.col(item_id).cast("long"), text).where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).distinct()
     blocks: list[list[tuple[int, str]]] = [[]]
@@ -174,7 +174,7 @@ def find_passages(df: DataFrame, items: DataFrame, keep: list[str], item_id: str
             blocks.append([])
         blocks[-1].append(tuple(row))
 
-    def search(part: list[tuple[int, str]]) -> DataFrame:
+    def search(df: DataFrame, keep: list[str], part: list[tuple[int, str]]) -> DataFrame:
         def make():
             index = ItemIndex(part, radius)
             table = ChunkTable(index.segment)
@@ -192,7 +192,10 @@ def find_passages(df: DataFrame, items: DataFrame, keep: list[str], item_id: str
 
         return map_column(df, text, keep, out, HITS, make)
 
-    found = search(blocks[0])
-    for part in blocks[1:]:
-        found = found.unionByName(search(part).where(F.size(out) > 0))
-    return found
+    if len(blocks) == 1:
+        return search(df, keep, blocks[0])
+    keep, row = [c for c in keep if c != out], "__row"
+    rows = reuse(df.select(*dict.fromkeys([*keep, text])).withColumn(row, F.monotonically_increasing_id()), "searched-texts")
+    hits = reduce(DataFrame.union, [search(rows, [row], part).where(F.size(out) > 0) for part in blocks])
+    merged = hits.groupBy(row).agg(F.flatten(F.collect_list(out)).alias(out))
+    return rows.select(row, *keep).join(merged, row, "left").select(*keep, F.coalesce(out, F.array().cast(HITS)).alias(out))
