@@ -141,6 +141,23 @@ def test_edited_passages_are_found(spark, docs, nothing):
     assert decontamination.find_passages(nothing, listed, ["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 15, 20, 40])
+def test_passages_at_the_edit_limit_are_found(size):
+    rng = random.Random(size)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=size))) for i in range(1000)]
+    texts = []
+    for _, item in items:
+        passage = item.split()
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            passage[at:at + 1] = rng.choice([[], rng.choices(words, k=1), [passage[at], rng.choice(words)]])
+        texts.append(" ".join(rng.choices(words, k=30) + passage + rng.choices(words, k=30)))
+    index = decontamination.ItemIndex(items, decontamination.Radius())
+    rows = index.segment(texts)
+    found = index.search(np.array(sum(rows, []), dtype=np.int32), np.cumsum([len(r) for r in rows]))
+    assert len({text for text, item, _, _ in found if text == item}) >= 0.99 * len(items)
+
+
 def test_leaks_of_a_long_benchmark_are_dropped(spark, tmp_path):
     """More items than are searched at once; all texts are made up."""
     import corpus_pipeline

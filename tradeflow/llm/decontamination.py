@@ -37,30 +37,37 @@ class Radius:
     """Which passages count, and how hard the search looks for them.
 
     edits: word edits allowed per word of the item.  min_words: shorter items
-    are common phrases and name no leak.  repeats: hashes per window; samples:
-    walk steps per hash; stride: words between an item's own windows.
+    are common phrases and name no leak.  repeats: hashes per window, enough to
+    find 99% of the passages that have all edits allowed, at each item size;
+    samples: walk steps per hash; stride: words between an item's own windows.
     """
 
     edits: float = 0.2
     min_words: int = 8
-    repeats: int = 5
+    repeats: int = 10
     samples: int = 3
     stride: int = 2
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, turn: int, samples: int) -> np.ndarray:
-    """Hash of sampled steps of walk ``turn`` from each of ``starts``."""
-    rng = np.random.default_rng([size, turn])
-    salt = np.uint64(rng.integers(1, 1 << 63) | 1)
-    steps = np.sort(rng.choice(min(64, size), samples, replace=False))
+def word_bits(words: np.ndarray, turn: int) -> np.ndarray:
+    """64 random bits for each word, others in each ``turn``."""
+    bits = words.astype(np.uint64) + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(factor)
+    return bits ^ bits >> np.uint64(31)
+
+
+def walk_keys(bits: np.ndarray, starts: np.ndarray, size: int, turn: int, samples: int) -> np.ndarray:
+    """Hash of sampled steps of a walk from each of ``starts``; bit ``step``
+    of a word's ``bits`` tells whether the walk leaves it at that step."""
+    steps = np.sort(np.random.default_rng([size, turn]).choice(min(64, size), samples, replace=False))
     at, keys = starts.copy(), np.full(len(starts), turn + 1, dtype=np.uint64)
     for step in range(int(steps[-1]) + 1):
-        seen = words[at].astype(np.uint64)
+        seen = bits[at]
         if step in steps:
             keys = (keys ^ seen) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(29)
-        bits = (seen + np.uint64(step)) * salt
-        at += ((bits ^ bits >> np.uint64(31)) * salt >> np.uint64(63)).astype(np.int64)
+        at += (seen >> np.uint64(step) & np.uint64(1)).view(np.int64)
     return keys
 
 
@@ -101,7 +108,7 @@ class ItemIndex:
         padded = [np.concatenate([self.items[k][1], padding]) for k in members]
         begins = np.cumsum([0, *map(len, padded[:-1])])
         offsets = np.arange(0, size // 4 + 1, self.radius.stride)
-        keys = walk_keys(np.concatenate(padded), (begins[:, None] + offsets).ravel(), size, turn, self.radius.samples)
+        keys = walk_keys(word_bits(np.concatenate(padded), turn), (begins[:, None] + offsets).ravel(), size, turn, self.radius.samples)
         order = np.argsort(keys, kind="stable")
         return keys[order], np.repeat(members, len(offsets))[order], np.tile(offsets, len(members))[order]
 
@@ -115,6 +122,7 @@ class ItemIndex:
         text_of = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         padded = np.concatenate([words, np.zeros(64, dtype=np.int32)])
         known = np.concatenate([[0], np.cumsum(padded > 0)])
+        bits = [word_bits(padded, turn) for turn in range(self.radius.repeats)]
         found = []
         for size, members in self.sizes.items():
             # The first ``size`` words of a passage hold all item words but the
@@ -126,7 +134,7 @@ class ItemIndex:
             starts = np.flatnonzero(passages[1:] > passages[np.maximum(places - size // 4 - allowed, 0)])
             for turn in range(self.radius.repeats):
                 keys, owners, offsets = self.tables[size, turn]
-                seen = walk_keys(padded, starts, size, turn, self.radius.samples)
+                seen = walk_keys(bits[turn], starts, size, turn, self.radius.samples)
                 low, high = np.searchsorted(keys, seen), np.searchsorted(keys, seen, side="right")
                 counts = high - low
                 hit = np.repeat(np.arange(len(starts)), counts)
