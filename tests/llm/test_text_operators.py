@@ -158,6 +158,13 @@ def test_passages_at_the_edit_limit_are_found(size):
     assert len({text for text, item, _, _ in found if text == item}) >= 0.99 * len(items)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "sun"), (3, "what is the capital of France"), (4, "?!"), (5, "of France sun")], "item_id long, text string")
+    texts = [(1, "he asked: who wrote 'Hamlet'"), (2, "who once wrote hamlet"), (3, "the capital of france"), (4, "SUN and sun"), (5, "so what is the capital of France"), (6, "sun who wrote"), (7, "hamlet")]
+    found = decontamination.find_passages(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), items, ["doc_id"])
+    assert {(r["doc_id"], *p) for r in found.collect() for p in r["passages"]} == {(1, 1, 2, 0), (4, 2, 0, 0), (5, 3, 1, 0), (6, 2, 0, 0)}
+
+
 def test_leaks_of_a_long_benchmark_are_dropped(spark, tmp_path):
     """More items than are searched at once; all texts are made up."""
     import corpus_pipeline

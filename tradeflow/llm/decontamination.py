@@ -7,7 +7,8 @@ distance becomes Hamming distance.  Sampling a few steps of the walk gives a
 locality-sensitive hash, and repeating it with new bits finds a passage with
 high probability.  Windows of item size start at every word of a document and
 at several words of each item.  Each collision is verified by exact edit
-distance between the whole item and the document around it.
+distance between the whole item and the document around it.  Items of a few
+words are found by the hash of all their words, without edits.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class Radius:
     """Which passages count, and how hard the search looks for them.
 
     edits: word edits allowed per word of the item.  min_words: shorter items
-    are common phrases and name no leak.  repeats: hashes per window, enough to
+    must occur word for word.  repeats: hashes per window, enough to
     find 99% of the passages that have all edits allowed, at each item size;
     samples: walk steps per hash; stride: words between an item's own windows.
     """
@@ -71,6 +72,15 @@ def walk_keys(bits: np.ndarray, starts: np.ndarray, size: int, turn: int, sample
     return keys
 
 
+def sequence_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each of ``starts``."""
+    keys = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(size):
+        keys = (keys ^ words[starts + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
 def edit_distances(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``texts``, the fewest edits between ``item`` and any
     part of the row, and where the best part ends."""
@@ -91,16 +101,32 @@ class ItemIndex:
         self.items = []
         for item, text in items:
             found = WORD.findall((text or "").lower())
-            if len(found) >= radius.min_words:
+            if found:
                 self.items.append((item, np.array([self.words.setdefault(w, len(self.words) + 1) for w in found], dtype=np.int32)))
         self.sizes: dict[int, list[int]] = {}
+        short: dict[int, list[int]] = {}
         size = None
         for k in sorted(range(len(self.items)), key=lambda k: len(self.items[k][1])):
             length = len(self.items[k][1])
+            if length < radius.min_words:
+                short.setdefault(length, []).append(k)
+                continue
             if size is None or length > 1.25 * size:
                 size = length
             self.sizes.setdefault(size, []).append(k)
         self.tables = {(size, turn): self.table(size, turn) for size in self.sizes for turn in range(radius.repeats)}
+        self.short = {length: self.short_table(length, members) for length, members in short.items()}
+
+    def allowed(self, k: int) -> int:
+        """Word edits that a passage of item ``k`` may have."""
+        size = len(self.items[k][1])
+        return int(self.radius.edits * size) if size >= self.radius.min_words else 0
+
+    def short_table(self, length: int, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``table``, for items of ``length`` words that allow no edits."""
+        keys = sequence_keys(np.concatenate([self.items[k][1] for k in members]), np.arange(len(members)) * length, length)
+        order = np.argsort(keys, kind="stable")
+        return keys[order], np.array(members)[order], np.zeros(len(members), dtype=np.int64)
 
     def table(self, size: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted keys of the items' windows, with the item and its offset."""
@@ -123,23 +149,29 @@ class ItemIndex:
         padded = np.concatenate([words, np.zeros(64, dtype=np.int32)])
         known = np.concatenate([[0], np.cumsum(padded > 0)])
         bits = [word_bits(padded, turn) for turn in range(self.radius.repeats)]
+        places = np.arange(len(words))
         found = []
+
+        def collide(table: tuple[np.ndarray, np.ndarray, np.ndarray], starts: np.ndarray, seen: np.ndarray) -> None:
+            keys, owners, offsets = table
+            low, high = np.searchsorted(keys, seen), np.searchsorted(keys, seen, side="right")
+            counts = high - low
+            hit = np.repeat(np.arange(len(starts)), counts)
+            entry = np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]
+            found.append(np.stack([owners[entry], text_of[starts[hit]], starts[hit] - offsets[entry]], axis=1))
+
+        for length, table in self.short.items():
+            starts = np.flatnonzero(known[places + length] - known[places] == length)
+            collide(table, starts, sequence_keys(padded, starts, length))
         for size, members in self.sizes.items():
             # The first ``size`` words of a passage hold all item words but the
             # edited ones; only windows near such a place are hashed.
-            allowed = int(self.radius.edits * max(len(self.items[k][1]) for k in members))
-            places = np.arange(len(words))
+            allowed = max(map(self.allowed, members))
             passage = known[places + min(size, 64)] - known[places] >= min(size, 64) - allowed
             passages = np.concatenate([[0], np.cumsum(passage)])
             starts = np.flatnonzero(passages[1:] > passages[np.maximum(places - size // 4 - allowed, 0)])
             for turn in range(self.radius.repeats):
-                keys, owners, offsets = self.tables[size, turn]
-                seen = walk_keys(bits[turn], starts, size, turn, self.radius.samples)
-                low, high = np.searchsorted(keys, seen), np.searchsorted(keys, seen, side="right")
-                counts = high - low
-                hit = np.repeat(np.arange(len(starts)), counts)
-                entry = np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]
-                found.append(np.stack([owners[entry], text_of[starts[hit]], starts[hit] - offsets[entry]], axis=1))
+                collide(self.tables[size, turn], starts, walk_keys(bits[turn], starts, size, turn, self.radius.samples))
         return self.verify(np.concatenate(found), padded, ends) if found else []
 
     def verify(self, found: np.ndarray, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -148,7 +180,7 @@ class ItemIndex:
         begins = np.concatenate([[0], ends[:-1]])
         for k in np.unique(found[:, 0]).tolist():
             item, words_of_item = self.items[k]
-            size, allowed = len(words_of_item), int(self.radius.edits * len(words_of_item))
+            size, allowed = len(words_of_item), self.allowed(k)
             near = found[found[:, 0] == k]
             near[:, 2] //= allowed + 1  # neighbouring collisions are verified together
             near = np.unique(near, axis=0)
@@ -171,7 +203,7 @@ def find_passages(df: DataFrame, items: DataFrame, keep: list[str], item_id: str
     word where the passage begins and its number of edits.
 
     Every row of ``df`` gives one row, however many items there are.  Case and
-    punctuation do not count.  Null or short items and null texts match
+    punctuation do not count.  Null or wordless items and null texts match
     nothing; repeated items count once.  The list of items goes to every task
     in blocks of ``block`` items, and each block reads the documents.
     """
