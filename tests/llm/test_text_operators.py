@@ -246,6 +246,8 @@ def test_disguised_words_are_restored(spark):
     restorer = obfuscation.Restorer(obfuscation.character_counts(corpus))
     assert [restorer.word(w) for w in ("1d10t", "$tupid", "stuuuupid", "fool", "2024")] == ["idiot", "stupid", "stupid", "fool", "2024"]
     assert "idiot" in restorer.join_spaced("an i d i o t here")
+    for token, plain in (("stuupid", "stupid"), ("id107", "idiot"), ('"$tupid!",', "stupid"), ("a$$", "ass"), ("cool", "cool"), ("book", "book")):
+        assert plain in restorer.readings(token)
 
 
 def test_toxicity_of_held_out_texts(spark, docs, nothing):
@@ -258,6 +260,9 @@ def test_toxicity_of_held_out_texts(spark, docs, nothing):
     assert all((r["score"] >= 0.5) == r["toxic"] for r in held)
     disguised = spark.createDataFrame([("the house of water 1d10t m0r0n and light",)], "text string")
     assert toxicity.score(disguised, model, []).first()["score"] > 0.5
+    # Made-up texts whose only toxic word is disguised by one doubled letter, at its end or after a quote mark.
+    spelt = spark.createDataFrame([(f"the house of water {w} {w} and light",) for w in ("mooron", "id107", '"$cum"')], "text string")
+    assert toxicity.score(spelt, model, []).where("score <= 0.5").count() == 0
     assert toxicity.score(docs, model, ["doc_id"]).where("score is null or score >= 0.5").count() == 0
     assert toxicity.score(nothing, model, ["doc_id"]).count() == 0
     unlabelled = toxicity.train(docs, known.select("doc_id", "toxic").limit(0))

@@ -22,7 +22,9 @@ from tradeflow.llm.arrow import slices
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": ""}
 SIGNS = re.escape("".join(LEET))
-DISGUISED = re.compile(rf"(?:^|[^\W\d_])[{SIGNS}]{{1,3}}[^\W\d_]|([^\W\d_])\1\1")
+# A letter and a stand-in in any order, or a letter twice in a row.
+DISGUISED = re.compile(rf"[^\W\d_].*[{SIGNS}]|[{SIGNS}].*[^\W\d_]|([^\W\d_])\1", re.DOTALL)
+OUTER = re.compile(rf"^[^\w{SIGNS}]+|[^\w{SIGNS}]+$")  # punctuation that stands for no letter
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
 SPACED_RE2 = r"[\pL\pN][ .*_-][\pL\pN][ .*_-][\pL\pN][ .*_-][\pL\pN]([^\pL\pN]|$)"
 STAND_IN, DROP, REPEAT = 1.0, 3.0, 0.5  # costs in nats
@@ -63,14 +65,17 @@ class Restorer:
         smoothed = counts + 0.5
         self.log_p = np.log(smoothed / smoothed.sum(axis=2, keepdims=True)).tolist()
 
-    def decode(self, token: str) -> tuple[float, str]:
-        """Best plain word behind ``token`` (lower case) and its log-probability."""
+    def decode(self, token: str, whole: bool = False) -> tuple[float, str]:
+        """Best plain word behind ``token`` (lower case) and its log-probability.
+        With ``whole``, every stand-in is read as a letter."""
         # The last two classes, and the best way to them.
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         before = ""
         for character in token:
             choices = [(character, 0.0)] if character.isalpha() else [(c, STAND_IN) for c in LEET.get(character, "")]
             skip = REPEAT if character == before else None if character.isalpha() else DROP
+            if whole and choices and not character.isalpha():
+                skip = None
             new: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (score, word) in paths.items():
                 if skip is not None and score - skip > new.get((a, b), (-np.inf,))[0]:
@@ -89,8 +94,19 @@ class Restorer:
         return score, "".join(reversed(letters))
 
     def word(self, token: str) -> str:
+        """``token`` without outer punctuation, in plain spelling."""
+        token = OUTER.sub("", token)
         return self.decode(token)[1] if DISGUISED.search(token) else token
 
+    def readings(self, token: str) -> set[str]:
+        """``token`` as written and in plain spelling.  Short words are likelier
+        than long ones, so one reading keeps a letter for every stand-in."""
+        core = OUTER.sub("", token)
+        if not DISGUISED.search(core):
+            return {token}
+        found = {token, self.word(core)}
+        return found if core.isalpha() else found | {self.decode(core, whole=True)[1]}
+
     def join_spaced(self, text: str) -> str:
         """Letters written apart, joined where one word is likelier than many."""
         def joined(match: re.Match) -> str:

@@ -1,6 +1,6 @@
 """Toxicity scores of texts after their disguised words are restored.
 
-A text's features are the restored words and their first letters.  Those that
+A text's features are its words, as written and restored, and their first letters.  Those that
 tell labelled toxic texts from others get weights by logistic regression; a
 text scores by the features it holds, however long it is.
 """
@@ -36,12 +36,10 @@ class ToxicityModel:
 
 
 def word_features(restorer: Restorer, chunk: str) -> list[int]:
-    """Hashes of the restored words in ``chunk`` and of their stems."""
+    """Hashes of the words in ``chunk``, as written and restored, and of their stems."""
     found = set()
     for token in chunk.lower().split():
-        plain = restorer.word(token)
-        word = EDGES.sub("", plain)
-        if word:
+        for word in {EDGES.sub("", w) for w in restorer.readings(token)} - {""}:
             found.add("=" + word)
             found.update(word[:n] for n in STEMS if len(word) >= n)
     return [zlib.crc32(f.encode()) >> 1 for f in found]
