@@ -26,11 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-    Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id of each near-duplicate group.  Rows that
+    repeat an id are judged each by its own text; of equal ones a single row
+    stays.  Documents without an id stay."""
+    rows = reuse(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.where("doc_id is not null"), "__row").join(rows.select("__row", "doc_id"), "__row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    marked = rows.join(first.select("first.__row", F.lit(True).alias("__first")), "__row", "left")
+    return marked.where("__first or doc_id is null").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

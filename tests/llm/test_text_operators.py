@@ -121,6 +121,15 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    import corpus_pipeline
+
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(2, first), (1, first), (2, second), (3, third), (3, third), (None, first)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, first), (2, second), (3, third), (None, first)])
+
+
 def test_edited_passages_are_found(spark, docs, nothing):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
