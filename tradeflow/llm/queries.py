@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import decontamination, language, pieces, quality, sharding, simhash, token_counts, token_files, toxicity
+from tradeflow.llm import decontamination, language, neighbours, pieces, quality, resampling, sharding, simhash, token_counts, token_files, toxicity
 from tradeflow.session import new_work_dir
 
 SHARDS = 40
@@ -85,3 +85,14 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = token_files.token_ids(table(spark, data_dir, "documents"), ["doc_id"], as_bytes=True)
     token_files.write_token_files(encoded, path)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all of them."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents drawn by how much they look like the benchmark's texts."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
