@@ -5,12 +5,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 
 FEEDS = ("header_feed", "leg_feed", "txn_feed", "envelope_feed")
 
 
-def split_feeds(src_dir: str, dst_dir: str, parts: int, upto: int | None = None) -> None:
+def shuffled_feeds(src_dir: str, dst_dir: str, parts: int, upto: int | None = None) -> None:
+    """Like :func:`split_feeds`, but with the records dealt to the parts at random."""
+    split_feeds(src_dir, dst_dir, parts, upto, order=lambda t: t.take(np.random.default_rng(5).permutation(t.num_rows)))
+
+
+def split_feeds(src_dir: str, dst_dir: str, parts: int, upto: int | None = None, order=lambda t: t.sort_by("offset")) -> None:
     """Write part files 0..upto-1 of each feed (all when ``upto`` is None).
 
     Offsets of the header and leg feeds share one log, so part i of every
@@ -19,7 +25,7 @@ def split_feeds(src_dir: str, dst_dir: str, parts: int, upto: int | None = None)
     upto = parts if upto is None else upto
     for name in FEEDS:
         t = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
-        t = t.sort_by("offset")
+        t = order(t)
         out = os.path.join(dst_dir, f"{name}.parquet")
         os.makedirs(out, exist_ok=True)
         n = t.num_rows

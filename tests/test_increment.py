@@ -3,7 +3,10 @@
 import pytest
 from helpers import trade_rows
 
+from tradeflow.functions.time import iso_to_epoch_ms
+from tradeflow.operators.increment import read_trades
 from tradeflow.plans import increment, trades
+from tradeflow.sources.buckets import BucketStore
 
 
 @pytest.mark.parametrize("split", ["2025-10-01T00:00:00Z", "2025-03-15T00:00:00Z"])
@@ -12,15 +15,19 @@ def test_merged_table_equals_full_build(spark, odd, split, tmp_path):
     assert trade_rows(merged) == trade_rows(trades.current_trades(spark, odd))
 
 
-def test_three_batches_equal_full_build(spark, small, tmp_path):
-    from tradeflow.functions.time import iso_to_epoch_ms
-
-    store = str(tmp_path / "store")
-    a, b = iso_to_epoch_ms("2025-04-01T00:00:00Z"), iso_to_epoch_ms("2025-08-01T00:00:00Z")
-    increment.build_trade_table(spark, small, store, before_ms=a)
-    increment.merge_batch(spark, small, store, 0, since_ms=a, before_ms=b)
-    merged = increment.merge_batch(spark, small, store, 1, since_ms=b, before_ms=None)
-    assert trade_rows(merged) == trade_rows(trades.current_trades(spark, small))
+def test_a_merge_keeps_the_files_of_untouched_buckets(spark, small, tmp_path):
+    a, b = iso_to_epoch_ms("2025-04-01T00:00:00Z"), iso_to_epoch_ms("2025-12-30T00:00:00Z")
+    store = BucketStore(spark, str(tmp_path), 64)
+    increment.merge_committed(spark, small, store, before_ms=a)
+    increment.merge_committed(spark, small, store, since_ms=a, before_ms=b)
+    before = store.state["files"]["trades"]
+    reader = read_trades(BucketStore(spark, str(tmp_path)))
+    increment.merge_committed(spark, small, store, since_ms=b)
+    after = store.state["files"]["trades"]
+    assert 0 < sum(before[k] == after.get(k) for k in before) < len(before)
+    assert reader.count() > 0  # opened before the merge and still readable
+    for found in (store, BucketStore(spark, str(tmp_path))):
+        assert trade_rows(read_trades(found)) == trade_rows(trades.current_trades(spark, small))
 
 
 def test_late_commits_with_older_offsets_are_refolded(spark, tmp_path):

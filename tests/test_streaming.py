@@ -4,14 +4,17 @@ stopped half-way and resumed from the checkpoint."""
 import os
 
 import pytest
-from feed_files import split_feeds
+from feed_files import shuffled_feeds, split_feeds
 from helpers import trade_rows
 from pyspark.sql import functions as F
 
+from tradeflow.functions.time import iso_to_epoch_ms
 from tradeflow.plans import audits, envelopes, trades, transactions
+from tradeflow.plans.changes import header_changes, leg_changes
+from tradeflow.plans.versions import trade_versions
 from tradeflow.schemas import LEG_COLUMNS
-from tradeflow.sources.feeds import stream_feed
-from tradeflow.streaming import checks, documents, publish, tables
+from tradeflow.sources.feeds import read_feed, stream_feed
+from tradeflow.streaming import checks, documents, merge, publish, saved_state, tables
 from tradeflow.streaming import transactions as stream_tx
 
 PARTS = 4
@@ -51,11 +54,48 @@ def test_trade_documents_resume_equals_batch(spark, odd, replay):
     assert trade_rows(got) == trade_rows(trades.trade_records(spark, odd))
 
 
-def test_trade_versions_are_emitted_per_batch(spark, odd, replay):
-    versions = replay(documents.stream_trade_versions, "versions", spark)
-    per_trade = versions.groupBy("tradeId").agg(F.count("*").alias("n"), F.countDistinct("batch_id").alias("b"))
-    assert per_trade.where("n != b").count() == 0
-    assert versions.select("batch_id").distinct().count() > 1
+def test_every_trade_version_resumes_equal_to_batch(spark, odd, replay):
+    assert rows(replay(documents.stream_trade_versions, "versions", spark)) == rows(trade_versions(spark, odd))
+
+
+def test_a_late_change_emits_the_versions_it_alters_again(spark, small, tmp_path):
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    shuffled_feeds(small, src, 3, upto=2)
+    documents.stream_trade_versions(spark, src, work, max_files_per_trigger=1)
+    shuffled_feeds(small, src, 3)
+    assert rows(documents.stream_trade_versions(spark, src, work, max_files_per_trigger=1)) == rows(trade_versions(spark, small))
+
+
+def test_merged_table_is_current_after_every_micro_batch(spark, odd, replay, tmp_path):
+    assert trade_rows(replay(merge.stream_merge_trade_table, "merged", spark)) == trade_rows(trades.current_trades(spark, odd))
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    for parts in (1, 2, 3):
+        shuffled_feeds(odd, src, 3, upto=parts)
+        assert trade_rows(merge.stream_merge_trade_table(spark, src, work)) == trade_rows(trades.current_trades(spark, src))
+
+
+def test_stream_from_a_saved_state_equals_a_full_replay(spark, odd, tmp_path):
+    src, saved, work = (str(tmp_path / n) for n in ("feeds", "saved", "work"))
+    cut = saved_state.last_position(spark, odd, iso_to_epoch_ms("2025-08-01T00:00:00Z"))
+    saved_state.save_state(spark, lambda name: read_feed(spark, odd, name), saved, cut)
+    for parts in (3, 4):
+        split_feeds(odd, src, 4, upto=parts)
+        got = saved_state.trades_from_state(spark, lambda name: stream_feed(spark, src, name, 1), saved, work)
+    changed = {r.trade_id for c in (header_changes, leg_changes) for r in c(spark, odd).where(F.col("seq") > cut).select("trade_id").distinct().collect()}
+    assert trade_rows(got) == trade_rows(trades.trade_records(spark, odd).where(F.col("tradeId").isin(changed)))
+
+
+def test_audit_finds_the_altered_trade(spark, small, tmp_path):
+    got = saved_state.audit_stream_state(spark, small, str(tmp_path))
+    log = header_changes(spark, small).select("trade_id").union(leg_changes(spark, small).select("trade_id")).where("trade_id is not null").distinct()
+    assert {r.status for r in got.select("status").distinct().collect()} == {"match"} and got.count() == log.count()
+    entries = saved_state.read_state(spark, str(tmp_path / "checkpoint"))
+    one, two, three = (r.trade_id for r in got.where("live_legs > 0 and header_seq is not null").orderBy("trade_id").limit(3).collect())
+    altered = entries.where(F.col("trade_id") != two).withColumn(
+        "payload", F.when((F.col("trade_id") == one) & ~F.col("is_header"), "{}").otherwise(F.col("payload"))).withColumn(
+        "trade_id", F.when(F.col("trade_id") == three, -3).otherwise(F.col("trade_id")))
+    found = saved_state.compare_states(entries, altered).where("status <> 'match'")
+    assert {r.trade_id: r.status for r in found.collect()} == {one: "different", two: "missing", three: "missing", -3: "extra"}
 
 
 def test_leg_collections_resume_equals_batch(spark, odd, replay):

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.plans import amendments, audits, envelopes, increment, replica, reporting, settlement, trades, transactions, versions
-from tradeflow.streaming import checks, documents, publish, tables
+from tradeflow.streaming import checks, documents, merge, publish, saved_state, tables
 from tradeflow.streaming import transactions as stream_transactions
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -66,6 +66,9 @@ JOBS: dict[str, Job] = {
     "stream_trade_documents": documents.stream_trade_documents,
     "stream_publish_trades": publish.stream_publish_trades,
     "stream_trade_versions": documents.stream_trade_versions,
+    "stream_merge_trade_table": merge.stream_merge_trade_table,
+    "stream_trades_from_state": saved_state.stream_trades_from_state,
+    "audit_stream_state": saved_state.audit_stream_state,
     "stream_leg_collections": documents.stream_leg_collections,
     "stream_moved_legs": documents.stream_moved_legs,
     "stream_latest_headers": tables.stream_latest_headers,

@@ -1,98 +1,83 @@
 """Incremental maintenance of the current-trades table.
 
-The table is kept together with its fold state: the latest header change per
-trade and, per (trade, leg), the latest change, the last delete and the
-leg's position.  A later batch of changes is merged into that state; only
-trades it touches are rebuilt and the rest of the table is kept as it is.
-
-The merge is exact when the batch's changes of a (trade, leg) all come after
-the state's last change of that pair, which is the normal case.  A pair that
-receives an older change (a late commit) is refolded from its whole history,
-so offsets, not batches, decide the result either way.
+The table lies in a :class:`~tradeflow.sources.buckets.BucketStore` beside the
+fold state it follows from: the latest header change per trade and, per (trade,
+leg), the latest change, the last delete and the offsets of the changes since.
+Two states of the same leg combine into one whatever order their changes came
+in, so offsets and not batches decide the result.  A merge reads and rewrites the
+buckets of the trades it touches, and no other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tradeflow.operators.assemble import HEADER_STATE_COLUMNS, assemble_trades, leg_document, latest_headers
-from tradeflow.operators.collections import collect_live_children, fold_children
+from tradeflow.operators.assemble import HEADER_STATE_COLUMNS, assemble_trades, latest_headers, leg_document
+from tradeflow.operators.collections import collect_live_children
 from tradeflow.operators.latest import latest_by_key
-from tradeflow.schemas import LEG_COLUMNS
-from tradeflow.session import reuse
+from tradeflow.schemas import LEG_COLUMNS, LEG_WIRE_FIELDS, TRADE_DOC
+from tradeflow.sources.buckets import BucketStore
 
 PAIR = ["trade_id", "trade_leg_id"]
+HEADER_STATE = "trade_id long, start_date date, end_date date, execution_timestamp timestamp, trade_type_id int, op string, tx_id long, seq long"
+LEG_STATE = T.StructType([
+    T.StructField("trade_id", T.LongType()), T.StructField("trade_leg_id", T.LongType()),
+    T.StructField("latest", T.StructType([*LEG_WIRE_FIELDS, T.StructField("op", T.StringType())])),
+    T.StructField("last_seq", T.LongType()), T.StructField("last_delete_seq", T.LongType()),
+    T.StructField("since", T.ArrayType(T.LongType())),
+])
+HEADERS, LEGS, TRADES = "headers", "legs", "trades"
+
+
+def leg_states(leg_changes: DataFrame) -> DataFrame:
+    """Each leg change as the state of a leg that had no other."""
+    is_delete = F.col("op").eqNullSafe("d")
+    return leg_changes.where("trade_id is not null").select(
+        *PAIR, F.struct(*LEG_COLUMNS, "op").alias("latest"), F.col("seq").alias("last_seq"),
+        F.when(is_delete, F.col("seq")).alias("last_delete_seq"),
+        F.when(is_delete, F.array().cast("array<bigint>")).otherwise(F.array("seq")).alias("since"),
+    )
 
 
-def build_state(header_changes: DataFrame, leg_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold state of a set of changes: (header state, leg fold state)."""
-    return latest_headers(header_changes), fold_children(leg_changes, "trade_id", "trade_leg_id", LEG_COLUMNS)
+def combine_leg_states(states: DataFrame) -> DataFrame:
+    """One state per (trade, leg) from any number of them."""
+    combined = states.groupBy(*PAIR).agg(
+        F.max_by("latest", "last_seq").alias("latest"), F.max("last_seq").alias("last_seq"),
+        F.max("last_delete_seq").alias("last_delete_seq"), F.array_distinct(F.flatten(F.collect_list("since"))).alias("since"),
+    )
+    after_delete = F.expr("filter(since, s -> last_delete_seq is null or s > last_delete_seq)")
+    return combined.withColumn("since", after_delete)
 
 
-def table_from_state(header_state: DataFrame, leg_state: DataFrame) -> DataFrame:
+def table_from_state(headers: DataFrame, legs: DataFrame) -> DataFrame:
     """Current-trades rows of the trades present in both states."""
-    legs = collect_live_children(leg_state, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs")
-    return assemble_trades(header_state, legs)
-
-
-def merge_header_state(header_state: DataFrame, new_header_changes: DataFrame) -> DataFrame:
-    """Latest header per trade over the old state and the new changes."""
-    new = latest_headers(new_header_changes)
-    cols = ["trade_id"] + HEADER_STATE_COLUMNS
-    return latest_by_key(header_state.select(*cols).unionByName(new.select(*cols)), ["trade_id"], HEADER_STATE_COLUMNS)
-
-
-def merge_leg_state(leg_state: DataFrame, new_leg_changes: DataFrame, old_leg_changes: DataFrame) -> DataFrame:
-    """Leg fold state after applying ``new_leg_changes``.
+    placed = legs.withColumn("pos", F.array_min("since"))
+    return assemble_trades(headers, collect_live_children(placed, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs"))
+
+
+def merge_changes(store: BucketStore, header_changes: DataFrame, leg_changes: DataFrame, note=None) -> None:
+    """Bring the stored table up to date with changes of any age.  They are read
+    more than once, so pass stored or persisted ones.  Changes that the table
+    knows alter nothing."""
+    trades = header_changes.select(F.col("key_trade_id").alias("trade_id")).union(leg_changes.select("trade_id")).where("trade_id is not null")
+    touched = [r[0] for r in trades.select(store.bucket_of("trade_id")).distinct().collect()]  # no more than there are buckets
+    if not touched:
+        return
+    columns = ["trade_id", *HEADER_STATE_COLUMNS]
+    headers = store.read(HEADERS, HEADER_STATE, touched).select(*columns).unionByName(latest_headers(header_changes).where("trade_id is not null").select(*columns))
+    legs = store.read(LEGS, LEG_STATE, touched).unionByName(leg_states(leg_changes))
+    updates = {
+        HEADERS: store.replace(HEADERS, latest_by_key(headers, ["trade_id"], HEADER_STATE_COLUMNS), "trade_id", touched),
+        LEGS: store.replace(LEGS, combine_leg_states(legs), "trade_id", touched),
+    }
+    new_headers, new_legs = (store.read_files(updates[d].values(), schema) for d, schema in ((HEADERS, HEADER_STATE), (LEGS, LEG_STATE)))
+    updates[TRADES] = store.replace(TRADES, table_from_state(new_headers, new_legs), "tradeId", touched)
+    store.publish(updates, note)
+
+
+def read_trades(store: BucketStore) -> DataFrame:
+    """The current-trades table as of the last merge."""
+    return store.read(TRADES, TRADE_DOC)
 
-    ``old_leg_changes`` (the changes the state was built from) is read only
-    when some pair's new changes are not all later than the state, and then
-    only for those pairs.
-    """
-    new_state = fold_children(new_leg_changes, "trade_id", "trade_leg_id", LEG_COLUMNS)
-    old = leg_state.select(
-        *PAIR, F.col("latest").alias("o_latest"), F.col("last_seq").alias("o_last"),
-        F.col("last_delete_seq").alias("o_del"), F.col("pos").alias("o_pos"),
-    )
-    touched = reuse(new_state.join(old, PAIR, "left"))
-    in_order = F.col("o_last").isNull() | (F.col("first_seq") > F.col("o_last"))
-    old_live = ~F.col("o_latest.op").eqNullSafe("d")
-    pos = (
-        F.when(F.col("last_delete_seq").isNotNull(), F.col("pos"))
-        .when(F.col("o_pos").isNotNull() & old_live, F.col("o_pos"))
-        .otherwise(F.col("pos"))
-    )
-    merged = touched.where(in_order).select(
-        *PAIR, "latest", "last_seq", F.greatest("o_del", "last_delete_seq").alias("last_delete_seq"), pos.alias("pos")
-    )
-    cols = [*PAIR, "latest", "last_seq", "last_delete_seq", "pos"]
-    untouched = leg_state.join(touched.select(*PAIR), PAIR, "left_anti")
-    result = untouched.select(*cols).unionByName(merged.select(*cols))
-    late_pairs = touched.where(~in_order).select(*PAIR)
-    if not late_pairs.isEmpty():
-        refold_input = old_leg_changes.join(late_pairs, PAIR, "left_semi").unionByName(
-            new_leg_changes.join(late_pairs, PAIR, "left_semi")
-        )
-        refolded = fold_children(refold_input, "trade_id", "trade_leg_id", LEG_COLUMNS)
-        result = result.unionByName(refolded.select(*cols))
-    return result
-
-
-def merge_table(
-    table: DataFrame, header_state: DataFrame, leg_state: DataFrame, new_header_changes: DataFrame,
-    new_leg_changes: DataFrame,
-) -> DataFrame:
-    """The table after the batch: untouched trades kept, touched trades
-    rebuilt from the merged state (upserted, or removed when deleted).
-    ``header_state`` and ``leg_state`` are the merged states."""
-    touched = (
-        new_header_changes.select(F.col("key_trade_id").alias("trade_id"))
-        .unionByName(new_leg_changes.select("trade_id"))
-        .distinct()
-    )
-    rebuilt = table_from_state(
-        header_state.join(touched, "trade_id", "left_semi"), leg_state.join(touched, "trade_id", "left_semi")
-    )
-    kept = table.join(touched.withColumnRenamed("trade_id", "tradeId"), "tradeId", "left_anti")
-    return kept.unionByName(rebuilt)

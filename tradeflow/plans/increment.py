@@ -1,56 +1,33 @@
 """Incremental job: build the current-trades table from earlier changes,
-then merge a later batch into it, keeping the fold state beside the table."""
+then merge later ones into it."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.functions.time import iso_to_epoch_ms
-from tradeflow.operators import increment as inc
+from tradeflow.operators.increment import merge_changes, read_trades
 from tradeflow.plans.changes import header_changes, leg_changes
-from tradeflow.session import new_work_dir, reuse
+from tradeflow.session import new_work_dir, stored
+from tradeflow.sources.buckets import BucketStore
 
 SPLIT = "2025-10-01T00:00:00Z"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def build_trade_table(spark: SparkSession, data_dir: str, store: str, before_ms: int) -> None:
-    """Write version 0 of the table and its fold state under ``store``."""
-    h = header_changes(spark, data_dir, before_ms=before_ms)
-    legs = leg_changes(spark, data_dir, before_ms=before_ms)
-    header_state, leg_state = inc.build_state(h, legs)
-    header_state = _write(header_state, os.path.join(store, "v0", "header_state"))
-    leg_state = _write(leg_state, os.path.join(store, "v0", "leg_state"))
-    _write(inc.table_from_state(header_state, leg_state), os.path.join(store, "v0", "trades"))
-
-
-def merge_batch(spark: SparkSession, data_dir: str, store: str, version: int, since_ms: int, before_ms: int | None) -> DataFrame:
-    """Merge changes committed in ``[since_ms, before_ms)`` into version
-    ``version`` of the store, writing version ``version + 1``."""
-    src = os.path.join(store, f"v{version}")
-    dst = os.path.join(store, f"v{version + 1}")
-    header_state = spark.read.parquet(os.path.join(src, "header_state"))
-    leg_state = spark.read.parquet(os.path.join(src, "leg_state"))
-    table = spark.read.parquet(os.path.join(src, "trades"))
-    # The batch is decoded once; the merge reads it several times.
-    new_h = reuse(header_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms))
-    new_l = reuse(leg_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms))
-    old_l = leg_changes(spark, data_dir, before_ms=since_ms)
-    header_state = _write(inc.merge_header_state(header_state, new_h), os.path.join(dst, "header_state"))
-    leg_state = _write(inc.merge_leg_state(leg_state, new_l, old_l), os.path.join(dst, "leg_state"))
-    return _write(inc.merge_table(table, header_state, leg_state, new_h, new_l), os.path.join(dst, "trades"))
+def merge_committed(spark: SparkSession, data_dir: str, store: BucketStore, since_ms: int | None = None, before_ms: int | None = None) -> None:
+    """Merge the changes committed in ``[since_ms, before_ms)`` into the store."""
+    headers = header_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms)
+    legs = leg_changes(spark, data_dir, since_ms=since_ms, before_ms=before_ms)
+    with stored(headers, "new-headers") as new_headers, stored(legs, "new-legs") as new_legs:
+        merge_changes(store, new_headers, new_legs)
 
 
-def merge_trade_increment(spark: SparkSession, data_dir: str, split: str = SPLIT, store: str | None = None) -> DataFrame:
+def merge_trade_increment(spark: SparkSession, data_dir: str, split: str = SPLIT, store: str | None = None, buckets: int = 16) -> DataFrame:
     """Current trades kept up to date incrementally: the table is built from
-    changes committed before ``split`` and the later changes are merged in."""
-    store = store or new_work_dir(spark, "trade-table")
+    changes committed before ``split`` and the later changes are merged in.
+    Only the buckets of changed trades are written again."""
+    table = BucketStore(spark, store or new_work_dir(spark, "trade-table"), buckets)
     cut = iso_to_epoch_ms(split)
-    build_trade_table(spark, data_dir, store, before_ms=cut)
-    return merge_batch(spark, data_dir, store, 0, since_ms=cut, before_ms=None)
+    merge_committed(spark, data_dir, table, before_ms=cut)
+    merge_committed(spark, data_dir, table, since_ms=cut)
+    return read_trades(table)

@@ -8,13 +8,16 @@ Feed tables have the columns of Spark's Kafka source, so the same jobs run on
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.schemas import FEED_SCHEMA
 from tradeflow.sources.storage import is_file
 
+# Gives the stream of a feed by its table name, from any source with the feed columns.
+Reader = Callable[[str], DataFrame]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``data_dir``."""

@@ -48,7 +48,8 @@ def stream_route_changes(
     checkpoint, sink = folders(work_dir)
     routed = env.route(env.parse_envelopes(stream_feed(spark, data_dir, "envelope_feed", max_files_per_trigger)), prefix, partitions)
     run_available(routed, checkpoint, batch_folder_writer(sink, partition_by=["topic"]), output_mode="append")
-    return read_batches(spark, sink).select("topic", "partition", "key", "value", "offset")
+    # A feed without any routable record leaves no file to take the columns from.
+    return read_batches(spark, sink, schema=routed.schema).select("topic", "partition", "key", "value", "offset")
 
 
 def stream_unwrap_envelopes(

@@ -1,25 +1,14 @@
-"""Per-trade fold state for ``applyInPandasWithState``.
+"""State functions of the streaming jobs for ``applyInPandasWithState``: leg
+moves, and changes held until their transaction is complete.
 
-The state of one trade is a small JSON object::
-
-    {"h": [seq, op, header_json] | null,
-     "legs": {"<leg id>": [last_seq, op, since, leg_json, last_delete]},
-     "max": highest seq applied}
-
-``since`` lists the offsets of a leg's non-delete changes after its last
-delete; the first is the leg's place among the others.  Keeping all of them
-makes the state the same for any order of arrival: a delete that comes late
-still moves the leg to its next change.  Deleted legs stay as markers, so
-"all legs deleted" differs from "never had a leg change".  Payloads are
-opaque JSON strings: pandas never sees decimals or nullable integers, and
-documents are rebuilt by Spark from them afterwards.
+Payloads are opaque JSON strings: pandas never sees decimals or nullable
+integers, and documents are rebuilt by Spark from them afterwards.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,8 +20,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLD_INPUT = "trade_id long, seq long, is_header boolean, op string, leg_id long, payload string"
-FOLD_STATE = "state string"
-FOLD_OUTPUT = "trade_id long, seq long, has_header boolean, deleted boolean, header string, legs string, changes long"
 
 
 def columns(chunks: Iterable[pd.DataFrame], names: list[str]) -> dict[str, list]:
@@ -65,83 +52,6 @@ def in_offset_order(seqs: list) -> list[int]:
     return order
 
 
-def empty_state() -> dict:
-    return {"h": None, "legs": {}, "max": None}
-
-
-def apply_leg_change(leg: list, seq: int, op: str, payload: str) -> bool:
-    """Apply one change to a leg's state, whatever arrived before it.  Returns
-    whether it altered the state (a replay does not)."""
-    if seq == leg[0] or seq <= leg[4]:
-        return False
-    if op == "d":
-        leg[2], leg[4] = [o for o in leg[2] if o > seq], seq
-    else:
-        place = bisect_left(leg[2], seq)
-        if leg[2][place:place + 1] == [seq]:
-            return False
-        leg[2].insert(place, seq)
-    if seq > leg[0]:
-        leg[0], leg[1], leg[3] = seq, op, payload
-    return True
-
-
-def apply_changes(state: dict, rows: dict[str, list]) -> int:
-    """Apply changes and return how many altered the state."""
-    applied = 0
-    seqs, heads, ops, leg_ids, payloads = rows["seq"], rows["is_header"], rows["op"], rows["leg_id"], rows["payload"]
-    for i in in_offset_order(seqs):
-        seq, op, payload = seqs[i], ops[i], payloads[i]
-        if heads[i]:
-            h = state["h"]
-            if h is not None and seq <= h[0]:
-                continue
-            state["h"] = [seq, op, payload]
-        elif not apply_leg_change(state["legs"].setdefault(str(leg_ids[i]), [-1, None, [], None, -1]), seq, op, payload):
-            continue
-        applied += 1
-        state["max"] = seq if state["max"] is None else max(state["max"], seq)
-    return applied
-
-
-def live_legs_json(state: dict) -> str:
-    """JSON array of the live legs in collection order (position, then id)."""
-    live = [(v[2][0], int(k), v[3]) for k, v in state["legs"].items() if v[1] != "d"]
-    live.sort()
-    return "[" + ",".join(p for _, _, p in live) + "]"
-
-
-def emitted(trade_id: int, state: dict, applied: int) -> dict:
-    h = state["h"]
-    return {
-        "trade_id": trade_id,
-        "seq": state["max"],
-        "has_header": h is not None,
-        "deleted": h is not None and h[1] == "d",
-        "header": None if h is None else h[2],
-        "legs": live_legs_json(state) if state["legs"] else None,
-        "changes": applied,
-    }
-
-
-FOLD_COLUMNS = ["seq", "is_header", "op", "leg_id", "payload"]
-FOLD_OUTPUT_COLUMNS = ["trade_id", "seq", "has_header", "deleted", "header", "legs", "changes"]
-
-
-def fold_trade(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function: fold one trade's new changes into its state and emit
-    its current record once per micro-batch."""
-    rows = columns(chunks, FOLD_COLUMNS)
-    if not rows["seq"]:
-        return
-    current = json.loads(state.get[0]) if state.exists else empty_state()
-    applied = apply_changes(current, rows)
-    state.update((json.dumps(current, separators=(",", ":")),))
-    if applied:
-        rec = emitted(int(key[0]), current, applied)
-        yield frame(FOLD_OUTPUT_COLUMNS, [[rec[c] for c in FOLD_OUTPUT_COLUMNS]])
-
-
 MOVE_INPUT = "leg_id long, seq long, op string, trade_id string"
 MOVE_STATE = "last_seq long, last_trade string"
 MOVE_OUTPUT = "trade_leg_id long, from_trade_id string, to_trade_id string, seq long"

@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.json import bigint_key_bytes, to_document_json
 from tradeflow.operators.assemble import trade_document
-from tradeflow.operators.decode import decode_header_changes, decode_leg_changes, decode_markers
+from tradeflow.operators.decode import decode_markers
 from tradeflow.operators.latest import latest_by_key
 from tradeflow.operators.transactions import is_completed
 from tradeflow.plans.changes import HEADER_FEED, LEG_FEED, TXN_FEED
 from tradeflow.session import new_work_dir
-from tradeflow.sources.feeds import stream_feed
-from tradeflow.streaming.documents import documents, fold, header_fold_rows, leg_fold_rows
+from tradeflow.sources.feeds import Reader, stream_feed
+from tradeflow.streaming.documents import documents, fold, trade_changes
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
 
-Reader = Callable[[str], DataFrame]
-
-
 def trade_records(records: DataFrame) -> DataFrame:
     """Keyed records from fold records: the trade id as 8 big-endian bytes and
     the JSON document, or a null value for a deleted header."""
@@ -59,8 +56,6 @@ def publish_trades(spark: SparkSession, read: Reader, work_dir: str, publish: Ca
     micro-batch and count repeated deliveries once.
     """
     checkpoint, sink = folders(os.path.join(work_dir, "trades"))
-    rows = header_fold_rows(decode_header_changes(read(HEADER_FEED), distinct=False)).unionByName(
-        leg_fold_rows(decode_leg_changes(read(LEG_FEED), distinct=False)))
     write = batch_folder_writer(sink)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +64,7 @@ def publish_trades(spark: SparkSession, read: Reader, work_dir: str, publish: Ca
             stored = spark.read.schema(batch.schema).parquet(os.path.join(sink, f"{BATCH_COLUMN}={batch_id}"))
             publish(stored.select("key", "value"), batch_id)
 
-    run_available(trade_records(fold(rows).where("has_header and legs is not null")), checkpoint, deliver)
+    run_available(trade_records(fold(trade_changes(read)).where("has_header and legs is not null")), checkpoint, deliver)
     checkpoint, counts = folders(os.path.join(work_dir, "stages"))
     run_available(stage_rows(read).groupBy("stage").agg(F.count("*").alias("records")), checkpoint, batch_folder_writer(counts))
 

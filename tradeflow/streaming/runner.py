@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +13,45 @@ from tradeflow.sources.storage import list_names
 
 BATCH_COLUMN = "batch_id"
 
-
-def batch_folder_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+# A query copies its session's settings when it starts.
+QUERY_SETTINGS = {
+    # State never expires, and state per map entry needs RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Progress is kept in memory for each micro-batch of a run, to be written at its end.
+    "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
+}
+
+
+@contextmanager
+def query_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started inside the ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in QUERY_SETTINGS}
+    for name, value in QUERY_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def batch_folder_writer(path: str, partition_by: list[str] | None = None, wide_rows: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``,
     replacing what an earlier attempt of the same batch wrote.  With
     ``partition_by`` those folders lie below one folder per value, as
-    ``path/topic=t/batch_id=n``."""
+    ``path/topic=t/batch_id=n``.  Readers hold a whole group of rows in memory, so
+    ``wide_rows`` makes the groups of the files small."""
+    options = {"parquet.block.row.count.limit": "100"} if wide_rows else {}
 
     def write(df: DataFrame, batch_id: int) -> None:
         if partition_by:
-            numbered = df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+            numbered = df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").options(**options)
             numbered = numbered.option("partitionOverwriteMode", "dynamic")
             numbered.partitionBy(*partition_by, BATCH_COLUMN).parquet(path)
         else:
-            df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+            df.write.mode("overwrite").options(**options).parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
 
     return write
 
@@ -43,7 +69,8 @@ def start(
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.foreachBatch(process_batch).trigger(processingTime=processing_time).start()
+    with query_settings(df.sparkSession):
+        return writer.foreachBatch(process_batch).trigger(processingTime=processing_time).start()
 
 
 def run_available(
@@ -58,7 +85,8 @@ def run_available(
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.foreachBatch(process_batch).trigger(availableNow=True).start()
+    with query_settings(df.sparkSession):
+        query = writer.foreachBatch(process_batch).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -79,10 +107,9 @@ def write_observed_metrics(spark: SparkSession, query, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All micro-batch outputs of a sink folder, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if has_output(spark, path) else spark.createDataFrame([], schema)
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
