@@ -174,6 +174,36 @@ def test_short_items_are_found_word_for_word(spark):
     assert {(r["doc_id"], *p) for r in found.collect() for p in r["passages"]} == {(1, 1, 2, 0), (4, 2, 0, 0), (5, 3, 1, 0), (6, 2, 0, 0)}
 
 
+def test_passages_equal_an_exhaustive_search():
+    """Every item against every place of every text, by a plain edit table."""
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    items = [(i, rng.choices(words, k=rng.randint(3, 30))) for i in range(25)]
+    texts = []
+    for _, item in items * 3:
+        passage = list(item)
+        for _ in range(rng.randint(0, len(item) // 4)):
+            passage[rng.randrange(len(passage))] = rng.choice(words)
+        texts.append(rng.choices(words, k=20) + passage + rng.choices(words, k=20))
+
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            below = [i]
+            for j, other in enumerate(text, 1):
+                below.append(min(row[j - 1] + (word != other), row[j] + 1, below[-1] + 1))
+            row = below
+        return min(row)
+
+    expected = {(t, i, fewest_edits(item, text)) for t, text in enumerate(texts) for i, item in items}
+    expected = {(t, i, e) for t, i, e in expected if e <= (int(0.2 * len(items[i][1])) if len(items[i][1]) >= 8 else 0)}
+    index = decontamination.ItemIndex([(i, " ".join(item)) for i, item in items], decontamination.Radius())
+    rows = index.segment([" ".join(text) for text in texts])
+    found = index.search(np.array(sum(rows, []), dtype=np.int32), np.cumsum([len(r) for r in rows]))
+    hits = {(t, i, e) for t, i, _, e in found}
+    assert hits <= expected and len(hits) >= 0.98 * len(expected) > 50
+
+
 def test_leaks_of_a_long_benchmark_are_dropped(spark, tmp_path):
     """More items than are searched at once; all texts are made up."""
     import corpus_pipeline

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.llm.arrow import map_column
-from tradeflow.llm.chunks import ChunkTable, clean, separator
 from tradeflow.session import reuse
 
 WORD = re.compile(r"\w+")
+LEADING_BITS = 18
 HITS = T.ArrayType(T.StructType([T.StructField("item", T.LongType()), T.StructField("word", T.LongType()), T.StructField("edits", T.IntegerType())]))
 
 
@@ -58,16 +58,19 @@ def word_bits(words: np.ndarray, turn: int) -> np.ndarray:
     return bits ^ bits >> np.uint64(31)
 
 
-def walk_keys(bits: np.ndarray, starts: np.ndarray, size: int, turn: int, samples: int) -> np.ndarray:
-    """Hash of sampled steps of a walk from each of ``starts``; bit ``step``
-    of a word's ``bits`` tells whether the walk leaves it at that step."""
-    steps = np.sort(np.random.default_rng([size, turn]).choice(min(64, size), samples, replace=False))
-    at, keys = starts.copy(), np.full(len(starts), turn + 1, dtype=np.uint64)
-    for step in range(int(steps[-1]) + 1):
+def walk_keys(bits: np.ndarray, starts: np.ndarray, chosen: dict[int, np.ndarray | slice], turn: int, samples: int) -> dict[int, np.ndarray]:
+    """For each window size in ``chosen``, the hash of sampled steps of a walk
+    from each of its share of ``starts``; bit ``step`` of a word's ``bits``
+    tells whether the walk leaves it at that step.  All sizes share the walk."""
+    sampled = {size: np.random.default_rng([size, turn]).choice(min(64, size), samples, replace=False) for size in chosen}
+    keys = {size: np.full(len(starts[share]), turn + 1, dtype=np.uint64) for size, share in chosen.items()}
+    at = starts.copy()
+    for step in range(max(int(steps.max()) for steps in sampled.values()) + 1):
         seen = bits[at]
-        if step in steps:
-            keys = (keys ^ seen) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
+        for size, steps in sampled.items():
+            if step in steps:
+                mixed = (keys[size] ^ seen[chosen[size]]) * np.uint64(0x9E3779B97F4A7C15)
+                keys[size] = mixed ^ mixed >> np.uint64(29)
         at += (seen >> np.uint64(step) & np.uint64(1)).view(np.int64)
     return keys
 
@@ -93,6 +96,31 @@ def edit_distances(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.
     return row.min(axis=1), row.argmin(axis=1)
 
 
+@dataclass(frozen=True)
+class WindowTable:
+    """Windows of items by hash: sorted keys, the item of each and its offset
+    there, and which leading bits occur, since most keys of a text do not."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    leading: np.ndarray
+
+    @staticmethod
+    def of(keys: np.ndarray, owners: np.ndarray, offsets: np.ndarray) -> WindowTable:
+        order = np.argsort(keys, kind="stable")
+        leading = np.zeros(1 << LEADING_BITS, dtype=bool)
+        leading[keys >> np.uint64(64 - LEADING_BITS)] = True
+        return WindowTable(keys[order], owners[order], offsets[order], leading)
+
+    def matches(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of places: in ``seen`` and in this table, with equal keys."""
+        likely = np.flatnonzero(self.leading[seen >> np.uint64(64 - LEADING_BITS)])
+        low, high = np.searchsorted(self.keys, seen[likely]), np.searchsorted(self.keys, seen[likely], side="right")
+        counts = high - low
+        return np.repeat(likely, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
+
+
 class ItemIndex:
     """Hashes of the windows of all items, by window size."""
 
@@ -122,25 +150,24 @@ class ItemIndex:
         size = len(self.items[k][1])
         return int(self.radius.edits * size) if size >= self.radius.min_words else 0
 
-    def short_table(self, length: int, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def short_table(self, length: int, members: list[int]) -> WindowTable:
         """Like ``table``, for items of ``length`` words that allow no edits."""
         keys = sequence_keys(np.concatenate([self.items[k][1] for k in members]), np.arange(len(members)) * length, length)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], np.array(members)[order], np.zeros(len(members), dtype=np.int64)
+        return WindowTable.of(keys, np.array(members), np.zeros(len(members), dtype=np.int64))
 
-    def table(self, size: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted keys of the items' windows, with the item and its offset."""
+    def table(self, size: int, turn: int) -> WindowTable:
+        """Hashes of the items' windows of one size."""
         members, padding = self.sizes[size], -np.arange(1, 65, dtype=np.int32)
         padded = [np.concatenate([self.items[k][1], padding]) for k in members]
         begins = np.cumsum([0, *map(len, padded[:-1])])
         offsets = np.arange(0, size // 4 + 1, self.radius.stride)
-        keys = walk_keys(word_bits(np.concatenate(padded), turn), (begins[:, None] + offsets).ravel(), size, turn, self.radius.samples)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], np.repeat(members, len(offsets))[order], np.tile(offsets, len(members))[order]
+        starts = (begins[:, None] + offsets).ravel()
+        keys = walk_keys(word_bits(np.concatenate(padded), turn), starts, {size: slice(None)}, turn, self.radius.samples)[size]
+        return WindowTable.of(keys, np.repeat(members, len(offsets)), np.tile(offsets, len(members)))
 
-    def segment(self, chunks: list[str]) -> list[list[int]]:
-        """Item words of each chunk by number; 0 for a word that no item has."""
-        return [list(map(self.words.get, WORD.findall(c.lower()), repeat(0))) for c in chunks]
+    def segment(self, texts: list[str]) -> list[list[int]]:
+        """Item words of each text by number; 0 for a word that no item has."""
+        return [list(map(self.words.get, WORD.findall(text.lower()), repeat(0))) for text in texts]
 
     def search(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(text, item, word, edits) of the passages in texts that lie one
@@ -148,30 +175,30 @@ class ItemIndex:
         text_of = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         padded = np.concatenate([words, np.zeros(64, dtype=np.int32)])
         known = np.concatenate([[0], np.cumsum(padded > 0)])
-        bits = [word_bits(padded, turn) for turn in range(self.radius.repeats)]
         places = np.arange(len(words))
         found = []
 
-        def collide(table: tuple[np.ndarray, np.ndarray, np.ndarray], starts: np.ndarray, seen: np.ndarray) -> None:
-            keys, owners, offsets = table
-            low, high = np.searchsorted(keys, seen), np.searchsorted(keys, seen, side="right")
-            counts = high - low
-            hit = np.repeat(np.arange(len(starts)), counts)
-            entry = np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]
-            found.append(np.stack([owners[entry], text_of[starts[hit]], starts[hit] - offsets[entry]], axis=1))
+        def collide(table: WindowTable, starts: np.ndarray, seen: np.ndarray) -> None:
+            hit, entry = table.matches(seen)
+            found.append(np.stack([table.owners[entry], text_of[starts[hit]], starts[hit] - table.offsets[entry]], axis=1))
 
         for length, table in self.short.items():
             starts = np.flatnonzero(known[places + length] - known[places] == length)
             collide(table, starts, sequence_keys(padded, starts, length))
+        begins = {}
         for size, members in self.sizes.items():
             # The first ``size`` words of a passage hold all item words but the
             # edited ones; only windows near such a place are hashed.
             allowed = max(map(self.allowed, members))
             passage = known[places + min(size, 64)] - known[places] >= min(size, 64) - allowed
             passages = np.concatenate([[0], np.cumsum(passage)])
-            starts = np.flatnonzero(passages[1:] > passages[np.maximum(places - size // 4 - allowed, 0)])
+            begins[size] = passages[1:] > passages[np.maximum(places - size // 4 - allowed, 0)]
+        if begins:
+            starts = np.flatnonzero(np.logical_or.reduce(list(begins.values())))
+            chosen = {size: np.flatnonzero(begins[size][starts]) for size in begins}
             for turn in range(self.radius.repeats):
-                collide(self.tables[size, turn], starts, walk_keys(bits[turn], starts, size, turn, self.radius.samples))
+                for size, seen in walk_keys(word_bits(padded, turn), starts, chosen, turn, self.radius.samples).items():
+                    collide(self.tables[size, turn], starts[chosen[size]], seen)
         return self.verify(np.concatenate(found), padded, ends) if found else []
 
     def verify(self, found: np.ndarray, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -217,14 +244,12 @@ def find_passages(df: DataFrame, items: DataFrame, keep: list[str], item_id: str
     def search(df: DataFrame, keep: list[str], part: list[tuple[int, str]]) -> DataFrame:
         def make():
             index = ItemIndex(part, radius)
-            table = ChunkTable(index.segment)
 
             def compute(texts: pa.Array) -> pa.Array:
-                texts = clean(texts)
-                sep = separator(texts)
-                words, counts = table.encode(pc.replace_substring(texts, " ", sep), sep)
-                rows: list[list[dict]] = [[] for _ in counts]
-                for row, item, word, edits in index.search(words, np.cumsum(counts)):
+                found = index.segment(pc.fill_null(texts, "").to_pylist())
+                ends = np.cumsum([len(words) for words in found])
+                rows: list[list[dict]] = [[] for _ in found]
+                for row, item, word, edits in index.search(np.fromiter(chain.from_iterable(found), np.int32, ends[-1]), ends):
                     rows[row].append({"item": item, "word": word, "edits": edits})
                 return pa.array(rows, pa.list_(pa.struct([("item", pa.int64()), ("word", pa.int64()), ("edits", pa.int32())])))
 
