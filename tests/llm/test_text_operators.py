@@ -12,9 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tradeflow.llm import decontamination, language, obfuscation, pieces, quality, sharding, simhash, token_counts, token_files, toxicity, url_lists
-from tradeflow.llm.byte_pairs import default_tokenizer, id_table, tokenizer
+from tradeflow.llm.byte_pairs import default_tokenizer, id_table
 from tradeflow.llm.chunks import clean, spaced_chunks
 from tradeflow.llm.components import components
 from tradeflow.session import new_work_dir
@@ -35,11 +36,12 @@ def test_pieces_equal_the_library(texts):
 
 
 @settings(max_examples=200, deadline=None)
-@given(TEXTS)
-def test_byte_pairs_equal_the_library(texts):
+@given(TEXTS, st.sampled_from(["", "<|endoftext|>", " <|endoftext|>", "<|endoftext|> ", "<|endoftext|"]))
+def test_byte_pairs_equal_the_library(texts, end):
     path = default_tokenizer()
+    texts = [end.join([text, text]) for text in texts]
     found = id_table(path).encode(*spaced_chunks(clean(pa.array(texts, pa.string()))))
-    assert rows_of(*found) == [e.ids for e in tokenizer(path).encode_batch(texts, add_special_tokens=False)]
+    assert rows_of(*found) == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_piece_round_trip(docs):

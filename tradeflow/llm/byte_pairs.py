@@ -20,25 +20,26 @@ def default_tokenizer() -> str:
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str):
-    """The tokenizer, reading the strings of special tokens as ordinary text."""
+    """The tokenizer as the library loads it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(path)
 
 
 @lru_cache(maxsize=2)
 def id_bytes(path: str) -> np.ndarray:
     """How many bytes of text each id stands for.
 
-    A byte-level vocabulary writes each byte as one character.
+    A byte-level vocabulary writes each byte as one character; tokens added to
+    it, such as the end of a text, are written as they are.
     """
-    vocabulary = tokenizer(path).get_vocab(with_added_tokens=False)
-    sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-    for piece, number in vocabulary.items():
+    loaded = tokenizer(path)
+    sizes = np.zeros(loaded.get_vocab_size() + 1, dtype=np.int64)
+    for piece, number in loaded.get_vocab(with_added_tokens=False).items():
         sizes[number] = len(piece)
+    for number, token in loaded.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
     return sizes
 
 
