@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import amendments, audits, envelopes, replica, reporting, settlement, trades, transactions
+from tradeflow.plans import amendments, audits, envelopes, positions, replica, reporting, settlement, trades, transactions
 
 CASES = {
     "current_trades": (trades.current_trades, trades.CURRENT_TRADES_SQL),
@@ -46,6 +46,8 @@ CASES = {
     "trade_legs_with_names": (reporting.trade_legs_with_names, reporting.TRADE_LEGS_WITH_NAMES_SQL),
     "trade_amendments": (amendments.trade_amendments, amendments.TRADE_AMENDMENTS_SQL),
     "settlement_balances": (settlement.settlement_balances, settlement.SETTLEMENT_BALANCES_SQL),
+    "delivery_positions": (positions.delivery_positions, positions.DELIVERY_POSITIONS_SQL),
+    "balance_history": (positions.balance_history, positions.BALANCE_HISTORY_SQL),
     "envelope_quarantine": (envelopes.envelope_quarantine, envelopes.ENVELOPE_QUARANTINE_SQL),
 }
 

@@ -9,7 +9,7 @@ from tradeflow.jobs import JOBS
 from tradeflow.plans import audits, trades
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
-EAGER = {"merge_trade_increment", "audit_stream_state"}
+EAGER = {"merge_trade_increment", "audit_stream_state", "decode_by_schema_history"}
 
 
 def physical(df) -> str:

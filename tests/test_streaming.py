@@ -131,6 +131,19 @@ def test_whole_transaction_trades_resume_equal_batch(spark, odd, replay):
     assert trade_rows(got) == trade_rows(transactions.whole_transaction_trades(spark, odd))
 
 
+def test_late_changes_withdraw_a_released_transaction(spark, odd, tmp_path):
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    for parts in (1, 2, 3):  # what is whole after one part may not be after the next
+        shuffled_feeds(odd, src, 3, upto=parts)
+        got = stream_tx.stream_whole_transaction_trades(spark, src, work)
+        assert trade_rows(got) == trade_rows(transactions.whole_transaction_trades(spark, src))
+
+
+def test_an_empty_feed_routes_nothing(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/envelope_feed.parquet").limit(0).write.parquet(str(tmp_path / "envelope_feed.parquet"))
+    assert checks.stream_route_changes(spark, str(tmp_path), str(tmp_path / "work")).count() == 0
+
+
 def test_validation_and_envelopes_resume_equal_batch(spark, odd, replay):
     assert rows(replay(checks.stream_feed_validation, "validation", spark)) == rows(audits.feed_validation(spark, odd))
     assert rows(replay(checks.stream_unwrap_envelopes, "unwrap", spark)) == rows(envelopes.unwrap_envelopes(spark, odd))
@@ -182,7 +195,6 @@ def test_published_trades_and_stage_counts_resume_equal_batch(spark, odd, tmp_pa
     assert rows(got) == rows(trades.trade_changelog(spark, odd))
     counts = {r.stage: r.records for r in publish.published_stage_counts(spark, work).collect()}
     expected = {r.stage: r.records for r in transactions.stage_counts(spark, odd).collect()}
-    assert counts.pop("trades") >= got.count() and expected.pop("trades")
     assert counts == expected
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.plans import amendments, audits, envelopes, increment, replica, reporting, settlement, trades, transactions, versions
-from tradeflow.streaming import checks, documents, merge, publish, saved_state, tables
+from tradeflow.plans import amendments, audits, envelopes, increment, positions, replica, reporting, schema_history, settlement, trades, transactions, versions
+from tradeflow.streaming import checks, documents, merge, publish, saved_state, tables, topics
 from tradeflow.streaming import transactions as stream_transactions
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +26,9 @@ JOBS: dict[str, Job] = {
     "trade_legs_with_names": reporting.trade_legs_with_names,
     "trade_amendments": amendments.trade_amendments,
     "settlement_balances": settlement.settlement_balances,
+    "delivery_positions": positions.delivery_positions,
+    "balance_history": positions.balance_history,
+    "decode_by_schema_history": schema_history.decode_by_schema_history,
     "latest_headers": trades.latest_headers,
     "latest_legs": trades.latest_legs,
     "trade_leg_collections": trades.trade_leg_collections,
@@ -68,6 +71,7 @@ JOBS: dict[str, Job] = {
     "stream_trade_versions": documents.stream_trade_versions,
     "stream_merge_trade_table": merge.stream_merge_trade_table,
     "stream_trades_from_state": saved_state.stream_trades_from_state,
+    "stream_topics_by_pattern": topics.stream_topics_by_pattern,
     "audit_stream_state": saved_state.audit_stream_state,
     "stream_leg_collections": documents.stream_leg_collections,
     "stream_moved_legs": documents.stream_moved_legs,

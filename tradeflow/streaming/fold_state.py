@@ -1,13 +1,7 @@
-"""State functions of the streaming jobs for ``applyInPandasWithState``: leg
-moves, and changes held until their transaction is complete.
-
-Payloads are opaque JSON strings: pandas never sees decimals or nullable
-integers, and documents are rebuilt by Spark from them afterwards.
-"""
+"""The state function that flags leg moves, for ``applyInPandasWithState``."""
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -19,7 +13,6 @@ from pyspark import cloudpickle
 # need pandas but not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FOLD_INPUT = "trade_id long, seq long, is_header boolean, op string, leg_id long, payload string"
 
 
 def columns(chunks: Iterable[pd.DataFrame], names: list[str]) -> dict[str, list]:
@@ -80,54 +73,3 @@ def track_moves(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[p
         leg_id = int(key[0])
         yield frame(["trade_leg_id", "from_trade_id", "to_trade_id", "seq"],
                     [[leg_id, f, t, q] for f, t, q in zip(moved_from, moved_to, moved_at)])
-
-
-# Holding changes until their transaction is complete.
-HOLD_STATE = "state string"
-HOLD_OUTPUT = FOLD_INPUT
-
-
-def hold_transactions(key: tuple, chunks: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function per bucket of transactions: buffer each transaction's
-    changes until the header and leg counts of one of its END markers equal the
-    distinct changes held, then release them all and forget the transaction.
-
-    State holds only pending transactions, so it stays as small as what is
-    still incomplete.  A repeated delivery arriving after a release is held
-    again but can never complete without a second, matching END; a replayed
-    change that does get through is skipped by the trade fold, which ignores
-    offsets it has applied.  Snapshot rows (group keys ``r:...``) need no
-    marker and pass at once.
-    """
-    out_cols = [c.split()[0] for c in FOLD_INPUT.split(", ")]
-    rows = columns(chunks, out_cols + ["tx_id", "kind", "position", "eh", "el"])
-    n = len(rows["seq"])
-    if not n:
-        return
-    if str(key[0]).startswith("r:"):
-        keep = [i for i in range(n) if rows["kind"][i] != "end"]
-        if keep:
-            yield frame(out_cols, [[rows[c][i] for c in out_cols] for i in keep])
-        return
-    pending = json.loads(state.get[0]) if state.exists else {}
-    touched = set()
-    for i in range(n):
-        tx = str(rows["tx_id"][i])
-        entry = pending.setdefault(tx, {"ends": [], "held": {}})
-        touched.add(tx)
-        if rows["kind"][i] == "end":
-            counts = [int(rows["eh"][i]), int(rows["el"][i])]
-            if counts not in entry["ends"]:
-                entry["ends"].append(counts)
-        elif rows["position"][i] not in entry["held"]:
-            entry["held"][rows["position"][i]] = [rows["kind"][i]] + [rows[c][i] for c in out_cols]
-    released = []
-    for tx in touched:
-        entry = pending[tx]
-        nh = sum(1 for v in entry["held"].values() if v[0] == "h")
-        if [nh, len(entry["held"]) - nh] in entry["ends"]:
-            released.extend(v[1:] for v in entry["held"].values())
-            del pending[tx]
-    state.update((json.dumps(pending, separators=(",", ":"), default=int),))
-    if released:
-        yield frame(out_cols, released)

@@ -7,19 +7,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradeflow.operators import transactions as tx
 from tradeflow.operators.decode import decode_header_changes, decode_leg_changes, decode_markers
-from tradeflow.schemas import HEADER_COLLECTION, LEG_COLLECTION
+from tradeflow.operators.latest import latest_by_key
+from tradeflow.schemas import HEADER_COLLECTION, LEG_COLLECTION, TRADE_COLUMNS
 from tradeflow.session import new_work_dir
 from tradeflow.sources.feeds import stream_feed
-from tradeflow.streaming import fold_state as fs
-from tradeflow.streaming.documents import compact_documents, documents, header_fold_rows, leg_fold_rows, run_trade_fold
+from tradeflow.streaming.documents import documents, fold, header_fold_rows, leg_fold_rows
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
-
-# Groups that hold pending transactions, by a hash of their id.
-HOLD_BUCKETS = 64
+from tradeflow.streaming.trade_state import RECORD, RELEASED, HeldTransaction, RevisedTradeFold
 
 
 def _position() -> F.Column:
@@ -82,47 +79,26 @@ def stream_whole_transaction_trades(
 ) -> DataFrame:
     """Trades built only from whole transactions, in two streaming hops.
 
-    Hop 1 holds each transaction's changes in state (per bucket of
-    transaction ids) until its END marker's header and leg counts are met,
-    then releases them to a folder.  Snapshot
-    changes need no marker and pass at once, grouped by trade bucket so the snapshot
-    transaction is no hot group.  Hop 2 streams the released changes through
-    the trade fold.  Incomplete transactions stay held.
+    Hop 1 holds each transaction's changes in state until one of its END markers
+    fits their number, then releases them to a folder, and withdraws them if a
+    later change shows that the transaction was not whole.  Snapshot changes need
+    no marker and pass at once.  Hop 2 streams what was released and withdrawn
+    through the trade fold.  Incomplete transactions stay held.
     """
     work_dir = work_dir or new_work_dir(spark, "whole-transaction-trades")
-    hold_ckpt, released = folders(os.path.join(work_dir, "hold"))
+    hold_checkpoint, released = folders(os.path.join(work_dir, "hold"))
     h, legs, markers = _streams(spark, data_dir, max_files_per_trigger)
     extra = ("tx_id", "position")
-
-    # Transactions are held per hash bucket of their id, and snapshot rows
-    # (stateless pass-throughs) per bucket of their trade: enough groups to
-    # spread the work, few enough to keep the per-group cost small.
-    # Their number is fixed, since state written before a restart stays put.
-    buckets = HOLD_BUCKETS
-
-    def tx_bucket() -> F.Column:
-        return F.concat(F.lit("t:"), F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("string"))
-
-    def held(rows: DataFrame, kind: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("string")
-        key = F.when(F.col("op").eqNullSafe("r"), F.concat(F.lit("r:"), bucket)).otherwise(tx_bucket())
-        return rows.select(
-            "trade_id", "seq", "is_header", "op", "leg_id", "payload", "tx_id", key.alias("group_key"),
-            F.lit(kind).alias("kind"), "position", F.lit(0).alias("eh"), F.lit(0).alias("el"),
-        )
-
-    hx = held(header_fold_rows(h.withColumn("position", _position()), extra), "h")
-    lx = held(leg_fold_rows(legs.withColumn("position", _position()), extra), "l")
-    ends = _end_rows(markers).select(
-        F.lit(None).cast("bigint").alias("trade_id"), "seq", F.lit(None).cast("boolean").alias("is_header"),
-        F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("leg_id"),
-        F.lit(None).cast("string").alias("payload"), "tx_id", tx_bucket().alias("group_key"),
-        F.lit("end").alias("kind"), F.lit(None).cast("string").alias("position"), "eh", "el",
-    )
-    out = hx.unionByName(lx).unionByName(ends).groupBy("group_key").applyInPandasWithState(
-        fs.hold_transactions, fs.HOLD_OUTPUT, fs.HOLD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(out, hold_ckpt, batch_folder_writer(released), output_mode="append")
-    stream = spark.readStream.schema(fs.FOLD_INPUT).parquet(os.path.join(released, f"{BATCH_COLUMN}=*"))
-    sink = run_trade_fold(spark, stream, os.path.join(work_dir, "fold"))
-    return compact_documents(documents(read_batches(spark, sink)), drop_tombstones=True)
+    changes = header_fold_rows(h.withColumn("position", _position()), extra).unionByName(leg_fold_rows(legs.withColumn("position", _position()), extra))
+    snapshot = F.col("op").eqNullSafe("r")
+    ends = _end_rows(markers).select("tx_id", "eh", "el")
+    held = changes.where(~snapshot).unionByName(ends, allowMissingColumns=True).groupBy("tx_id").transformWithState(HeldTransaction(), RELEASED, "Append", "None")
+    passed = changes.where(snapshot).drop(*extra).select("*", F.lit(True).alias("active"), F.lit(1).cast("long").alias("round"))
+    run_available(held.unionByName(passed), hold_checkpoint, batch_folder_writer(released), output_mode="append")
+    stream = spark.readStream.schema(RELEASED).parquet(os.path.join(released, f"{BATCH_COLUMN}=*"))
+    checkpoint, sink = folders(os.path.join(work_dir, "fold"))
+    run_available(fold(stream, RevisedTradeFold()), checkpoint, batch_folder_writer(sink))
+    # A trade whose changes were withdrawn may be left without a header or legs.
+    records = read_batches(spark, sink, schema=f"{RECORD}, {BATCH_COLUMN} int")
+    latest = latest_by_key(records, ["trade_id"], ["seq", "has_header", "deleted", "header", "legs"], order=BATCH_COLUMN)
+    return documents(latest.where("has_header and legs is not null and not deleted")).select(*TRADE_COLUMNS)
