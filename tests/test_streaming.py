@@ -1,8 +1,10 @@
 """Streams equal their batch jobs for a replay split into micro-batches,
 stopped half-way and resumed from the checkpoint."""
 
+import json
 import os
 
+import duckdb
 import pytest
 from feed_files import shuffled_feeds, split_feeds
 from helpers import trade_rows
@@ -14,8 +16,10 @@ from tradeflow.plans.changes import header_changes, leg_changes
 from tradeflow.plans.versions import trade_versions
 from tradeflow.schemas import LEG_COLUMNS
 from tradeflow.sources.feeds import read_feed, stream_feed
-from tradeflow.streaming import checks, documents, merge, publish, saved_state, tables
+from tradeflow.streaming import checks, documents, merge, publish, references, saved_state, tables
 from tradeflow.streaming import transactions as stream_tx
+from tradeflow.streaming.runner import run_available
+from tradeflow.streaming.trade_state import BROKEN, MissingParent
 
 PARTS = 4
 
@@ -139,6 +143,35 @@ def test_late_changes_withdraw_a_released_transaction(spark, odd, tmp_path):
         assert trade_rows(got) == trade_rows(transactions.whole_transaction_trades(spark, src))
 
 
+def test_broken_references_are_reported_and_withdrawn(spark, odd, tmp_path):
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    for parts in (1, 3):  # headers arrive after their legs, and older changes after newer ones
+        shuffled_feeds(odd, src, 3, upto=parts)
+        references.watch_references(spark, lambda name: stream_feed(spark, src, name, 1), odd, work)
+    con = duckdb.connect()
+    for name in ("header_feed", "leg_feed", "trade_type", "legal_entity", "commodity", "delivery_location", "currency", "uom"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd}/{name}.parquet')")
+    expected = con.sql(references.BROKEN_REFERENCES_SQL).fetchall()
+    assert sorted(map(tuple, references.open_reports(spark, work).collect())) == sorted(expected)
+    assert {r[2] for r in expected} >= {"trade_id"}
+
+
+def test_a_late_header_is_waited_for(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    rows = spark.readStream.schema("trade_id long, seq long, is_header boolean, op string, leg_id long").json(str(tmp_path / "in"))
+    seen = []
+
+    def arrive(name, *values):
+        (tmp_path / "in" / name).write_text("".join(json.dumps(v) + "\n" for v in values))
+        checked = rows.groupBy("trade_id").transformWithState(MissingParent(wait_ms=1), BROKEN, "Update", "ProcessingTime")
+        run_available(checked, str(tmp_path / "checkpoint"), lambda batch, _: seen.extend(map(tuple, batch.collect())))
+
+    arrive("1", {"trade_id": 5, "seq": 1, "is_header": False, "op": "c", "leg_id": 50}, {"trade_id": 6, "seq": 2, "is_header": False, "op": "c", "leg_id": 60})
+    assert seen == []  # both headers may still come
+    arrive("2", {"trade_id": 6, "seq": 3, "is_header": True, "op": "c"})
+    assert seen == [(50, 5, 1, True)]
+
+
 def test_an_empty_feed_routes_nothing(spark, odd, tmp_path):
     spark.read.parquet(f"{odd}/envelope_feed.parquet").limit(0).write.parquet(str(tmp_path / "envelope_feed.parquet"))
     assert checks.stream_route_changes(spark, str(tmp_path), str(tmp_path / "work")).count() == 0
@@ -151,8 +184,6 @@ def test_validation_and_envelopes_resume_equal_batch(spark, odd, replay):
 
 
 def test_trade_job_reports_stage_counts_per_batch(spark, odd, tmp_path):
-    import json
-
     from feed_files import split_feeds
 
     src, work = str(tmp_path / "feeds"), str(tmp_path / "work")

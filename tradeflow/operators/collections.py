@@ -27,11 +27,10 @@ def fold_children(
     """Fold state per (parent, child).
 
     Returns ``parent, child, latest`` (struct of ``payload`` and ``op`` of the
-    highest-``seq`` change), ``first_seq``, ``last_seq``, ``last_delete_seq``
-    and ``pos``:
-    the ``seq`` of the first non-delete change after the last delete, i.e.
-    where the child sits in its parent's collection.  The child is live when
-    ``latest.op != 'd'``; ``pos`` is then never null.
+    highest-``seq`` change) and ``pos``: the ``seq`` of the first non-delete
+    change after the last delete, i.e. where the child sits in its parent's
+    collection.  The child is live when ``latest.op != 'd'``; ``pos`` is then
+    never null.
 
     One pass: the changes are shuffled once by (parent, child), so a parent
     holding a large share of all changes is spread over its children.  A
@@ -50,9 +49,6 @@ def fold_children(
     marked = changes.where(F.col(parent).isNotNull()).withColumn("__deleted_later", F.max(is_delete.cast("int")).over(newest_first))
     return marked.groupBy(parent, child).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload], F.col(op).alias("op")), F.col(seq)).alias("latest"),
-        F.min(seq).alias("first_seq"),
-        F.max(seq).alias("last_seq"),
-        F.max(F.when(is_delete, F.col(seq))).alias("last_delete_seq"),
         F.min(F.when(F.col("__deleted_later") == 0, F.col(seq))).alias("pos"),
     )
 

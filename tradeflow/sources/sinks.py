@@ -1,8 +1,8 @@
 """Writers for job results.
 
-Tables are replaced as a whole per run (``overwrite``); keyed records go to
-a folder or, in deployment, to a Kafka topic through Spark's Kafka sink
-(``spark-sql-kafka`` must be on the classpath; it is not exercised here).
+Tables are replaced as a whole per run (``overwrite``).  ``write_kafka`` can
+publish the records of :func:`tradeflow.streaming.publish.publish_trades` to a
+Kafka topic (``spark-sql-kafka`` must be on the classpath; it is not exercised here).
 """
 
 from __future__ import annotations
@@ -18,11 +18,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_keyed_records(df: DataFrame, path: str) -> None:
-    """Write ``key``/``value`` records (a null value kept as a tombstone)."""
-    df.select("key", "value").write.mode("overwrite").parquet(path)
-
-
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish ``key``/``value`` records to a Kafka topic (batch write)."""
     (

@@ -14,7 +14,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-
 def columns(chunks: Iterable[pd.DataFrame], names: list[str]) -> dict[str, list]:
     """The group's rows as plain Python lists per column (all chunks)."""
     out: dict[str, list] = {n: [] for n in names}
