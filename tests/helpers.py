@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +20,11 @@ def trade_rows(df: DataFrame, key=("tradeId",)) -> dict:
             continue
         out[k] = (r.tradeId, r.startDate, r.endDate, r.ts_micros, r.tradeTypeId, [tuple(x) for x in r.tradeLegs])
     return out
+
+
+def named_tables(paths: dict[str, str]) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view for each parquet table."""
+    con = duckdb.connect()
+    for name, path in paths.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.plans import amendments, audits, envelopes, increment, positions, replica, reporting, schema_history, settlement, trades, transactions, versions
-from tradeflow.streaming import checks, documents, merge, publish, references, saved_state, tables, topics
+from tradeflow.streaming import checks, documents, merge, named_trades, publish, references, saved_state, tables, topics
 from tradeflow.streaming import transactions as stream_transactions
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "stream_merge_trade_table": merge.stream_merge_trade_table,
     "stream_trades_from_state": saved_state.stream_trades_from_state,
     "stream_broken_references": references.stream_broken_references,
+    "stream_named_trades": named_trades.stream_named_trades,
     "stream_topics_by_pattern": topics.stream_topics_by_pattern,
     "audit_stream_state": saved_state.audit_stream_state,
     "stream_leg_collections": documents.stream_leg_collections,
