@@ -18,6 +18,7 @@ from tradeflow.llm import decontamination, language, obfuscation, pieces, qualit
 from tradeflow.llm.byte_pairs import default_tokenizer, id_table
 from tradeflow.llm.chunks import clean, spaced_chunks
 from tradeflow.llm.components import components
+from tradeflow.llm.hot_keys import join_split, split_keys
 from tradeflow.session import new_work_dir
 
 TEXTS = st.lists(st.text(alphabet=st.sampled_from(list("ab 'sé▁\n\t.1\x1e\x1f\xa0語")), max_size=25), min_size=1, max_size=8)
@@ -115,6 +116,17 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in components(links).collect()} == {0}
 
 
+def test_hot_keys_are_joined_in_slices(spark):
+    rows = spark.range(4000).selectExpr("id", "case when id % 4 = 0 then null when id % 4 < 3 then 7 else id end as k")
+    other = spark.createDataFrame([(7, "a"), (7, "b"), (11, "c"), (-1, "d")], "k long, name string")
+    got, plain = join_split(rows, other, "k", "left"), rows.join(other, "k", "left")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect())) and got.columns == plain.columns
+    one, two = split_keys(rows, other, "k")
+    assert one.groupBy("k", "__slice").count().agg({"count": "max"}).first()[0] < 30  # of 2000 rows with one key
+    assert two.where("k <> 7").count() == 2
+    assert join_split(rows.limit(0), other, "k").count() == 0
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     found = {(r["doc_id"], r["fingerprint"]): r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     by_id = {k: v for (k, _), v in found.items()}

@@ -39,11 +39,16 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", document:
           smoothing: float = 0.1, model: str | None = None) -> LanguageModel:
     """Piece probabilities from ``per_language`` texts of each language, those
     whose ids have the smallest hashes.  Only piece counts reach the driver.
+    A language most of whose rows repeat a few ids may get fewer texts.
 
     Rows without text or language are left out.
     """
     rows = labelled.select(F.col(document).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("text is not null and lang is not null")
-    ranked = rows.select("id", "lang", F.expr("row_number() over (partition by lang order by xxhash64(id), id)").alias("place"))
+    # Most hashes are too large to be among the smallest ones and need no ranking.
+    sizes = F.broadcast(rows.groupBy("lang").count())  # one row a language
+    place = F.xxhash64("id") / 2.0**64 + 0.5
+    low = rows.select("id", "lang").join(sizes, "lang").where(place * F.col("count") < 4 * per_language)
+    ranked = low.select("id", "lang", F.expr("row_number() over (partition by lang order by xxhash64(id), id)").alias("place"))
     chosen = ranked.where(F.col("place") <= per_language).select("id", "lang")  # per_language rows a language
     sample = rows.join(F.broadcast(chosen), ["id", "lang"], "left_semi")
     counts = encode(sample, ["lang"], model=model).select("lang", F.explode("ids").alias("piece")).groupBy("lang", "piece").count().collect()

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tradeflow.llm.arrow import map_column
 from tradeflow.llm.components import components
+from tradeflow.llm.hot_keys import join_split
 from tradeflow.session import reuse
 
 BITS = 64
@@ -157,7 +158,7 @@ def near_duplicates(df: DataFrame, node: str = "doc_id", text: str = "text", shi
     points = prints.where("node is not null").groupBy("bits").agg(F.min("node").alias("node"))
     found = components(near_links(points, radius))
     labels = points.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
-    out = prints.join(labels, "bits", "left")
+    out = join_split(prints, labels, "bits", "left")  # copies of one text share their bits
     return out.select(F.col("node").alias(node), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                       F.when(F.col("node").isNotNull(), F.col("component")).alias("component_id"))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.llm.hot_keys import SLICE, split_keys
+
 
 def validity(events: DataFrame) -> DataFrame:
     """Intervals (``pattern, action, since, until``) from events (``pattern,
@@ -47,8 +49,8 @@ def judge_captures(captures: DataFrame, events: DataFrame, page: str = "page_id"
     """
     seen = captures.select(F.col(page).alias("page"), F.col(url).alias("url"), F.col(fetched).alias("fetched"))
     keys = seen.withColumn("pattern", F.explode_outer(url_patterns(F.col("url"))))
-    entries = validity(events)
-    active = keys.join(entries, (keys["pattern"] == entries["pattern"]) & (entries["since"] <= keys["fetched"])
+    keys, entries = split_keys(keys, validity(events), "pattern")  # such as the domain "com"
+    active = keys.join(entries, (keys["pattern"] == entries["pattern"]) & (keys[SLICE] == entries[SLICE]) & (entries["since"] <= keys["fetched"])
                        & (entries["until"].isNull() | (keys["fetched"] < entries["until"])), "left")
     rule = F.when(entries["pattern"].isNotNull(), F.struct(F.length(entries["pattern"]).alias("size"), entries["pattern"], "action", "since"))
     judged = active.select("page", "url", "fetched", rule.alias("rule")).groupBy("page", "url", "fetched").agg(F.max("rule").alias("rule"))
