@@ -111,6 +111,14 @@ def test_moved_legs_resume_equals_batch(spark, odd, replay):
     assert rows(replay(documents.stream_moved_legs, "moves", spark)) == rows(trades.moved_legs(spark, odd))
 
 
+def test_late_leg_changes_correct_the_moves(spark, odd, tmp_path):
+    src, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    for parts in (1, 3):  # changes arrive in any order
+        shuffled_feeds(odd, src, 3, upto=parts)
+        got = documents.stream_moved_legs(spark, src, work)
+    assert rows(got) == rows(trades.moved_legs(spark, odd))
+
+
 def test_latest_tables_resume_equal_batch(spark, odd, replay):
     h = replay(tables.stream_latest_headers, "headers", spark)
     assert rows(h) == rows(trades.latest_headers(spark, odd).drop("tx_id"))
