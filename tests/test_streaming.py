@@ -180,6 +180,16 @@ def test_a_late_header_is_waited_for(spark, tmp_path):
     assert seen == [(50, 5, 1, True)]
 
 
+def test_a_run_with_timers_ends_with_its_input(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1").write_text('{"trade_id": 5, "seq": 1, "is_header": false, "op": "c", "leg_id": 50}')
+    rows = spark.readStream.schema("trade_id long, seq long, is_header boolean, op string, leg_id long").json(str(tmp_path / "in"))
+    checked = rows.groupBy("trade_id").transformWithState(MissingParent(), BROKEN, "Update", "ProcessingTime")
+    batches = []
+    run_available(checked, str(tmp_path / "checkpoint"), lambda batch, batch_id: batches.append((batch_id, batch.count())))
+    assert batches == [(0, 1)]
+
+
 def test_an_empty_feed_routes_nothing(spark, odd, tmp_path):
     spark.read.parquet(f"{odd}/envelope_feed.parquet").limit(0).write.parquet(str(tmp_path / "envelope_feed.parquet"))
     assert checks.stream_route_changes(spark, str(tmp_path), str(tmp_path / "work")).count() == 0
