@@ -59,3 +59,12 @@ def test_hot_trade_is_numbered_across_slices(spark):
     for t in (1, 2, 3):
         seqs = sorted(s for (tt, s) in got if tt == t)
         assert [got[(t, s)] for s in seqs] == list(range(len(seqs)))
+
+
+def test_versions_are_packed_no_larger_than_their_changes(spark, small):
+    from tradeflow.plans.changes import header_changes, leg_changes
+    from tradeflow.plans.versions import pack_versions
+
+    h, legs = header_changes(spark, small).dropDuplicates(["seq"]), leg_changes(spark, small).dropDuplicates(["seq"])
+    states = pack_versions(h, legs).selectExpr("sum(size(legs))").first()[0]
+    assert 0 < states <= 2 * legs.count()
