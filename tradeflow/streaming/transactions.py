@@ -16,7 +16,7 @@ from tradeflow.session import new_work_dir
 from tradeflow.sources.feeds import stream_feed
 from tradeflow.streaming.documents import documents, fold, header_fold_rows, leg_fold_rows
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
-from tradeflow.streaming.trade_state import RECORD, RELEASED, HeldTransaction, RevisedTradeFold
+from tradeflow.streaming.trade_state import RECORD, RELEASED, RevisedTradeFold
 
 
 def _position() -> F.Column:
@@ -74,6 +74,21 @@ def stream_transaction_completeness(
     )
 
 
+def released_changes(changes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Changes of transactions that one of their END markers shows to be whole,
+    and, as not ``active``, those of transactions that may have been whole before
+    more changes came.  The others are held in state."""
+    columns = [c for c in changes.columns if c != "tx_id"]
+    rows = changes.select("tx_id", F.struct(*columns).alias("change")).unionByName(
+        ends.select("tx_id", F.struct("eh", "el").alias("end")), allowMissingColumns=True)
+    held = rows.groupBy("tx_id").agg(F.collect_set("change").alias("changes"), F.collect_set("end").alias("ends"))
+    headers = F.size(F.filter("changes", lambda c: c["is_header"]))
+    held = held.withColumn("h", headers).withColumn("l", F.size("changes") - F.col("h"))
+    whole = F.exists("ends", lambda e: (e["eh"] == F.col("h")) & (e["el"] == F.col("l")))
+    passed = F.exists("ends", lambda e: (e["eh"] <= F.col("h")) & (e["el"] <= F.col("l")))
+    return held.where(passed).select(whole.alias("active"), F.explode("changes").alias("c")).select("c.*", "active").drop("position")
+
+
 def stream_whole_transaction_trades(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -92,9 +107,11 @@ def stream_whole_transaction_trades(
     changes = header_fold_rows(h.withColumn("position", _position()), extra).unionByName(leg_fold_rows(legs.withColumn("position", _position()), extra))
     snapshot = F.col("op").eqNullSafe("r")
     ends = _end_rows(markers).select("tx_id", "eh", "el")
-    held = changes.where(~snapshot).unionByName(ends, allowMissingColumns=True).groupBy("tx_id").transformWithState(HeldTransaction(), RELEASED, "Append", "None")
-    passed = changes.where(snapshot).drop(*extra).select("*", F.lit(True).alias("active"), F.lit(1).cast("long").alias("round"))
-    run_available(held.unionByName(passed), hold_checkpoint, batch_folder_writer(released), output_mode="append")
+    held = released_changes(changes.where(~snapshot), ends)
+    passed = changes.where(snapshot).drop(*extra).withColumn("active", F.lit(True))
+    write = batch_folder_writer(released)
+    # The last word on a change counts.
+    run_available(held.unionByName(passed), hold_checkpoint, lambda batch, n: write(batch.withColumn("round", F.lit(n).cast("long")), n))
     stream = spark.readStream.schema(RELEASED).parquet(os.path.join(released, f"{BATCH_COLUMN}=*"))
     checkpoint, sink = folders(os.path.join(work_dir, "fold"))
     run_available(fold(stream, RevisedTradeFold()), checkpoint, batch_folder_writer(sink))
