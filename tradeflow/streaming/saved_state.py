@@ -81,16 +81,8 @@ def stream_trades_from_state(
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The entries in a trade stream's checkpoint, in the form of :func:`state_entries`."""
 
-    def variable(name: str) -> DataFrame:
-        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
-
-    headers = variable("header").select(
-        "key.trade_id", F.lit(True).alias("is_header"), F.lit(0).cast("long").alias("leg_id"), "value.seq", "value.op",
-        F.array().cast("array<long>").alias("since"), "value.payload", F.lit(-1).cast("long").alias("deleted"))
-    legs = variable("legs").select(
-        "key.trade_id", F.lit(False).alias("is_header"), "user_map_key.leg_id", "user_map_value.seq", "user_map_value.op",
-        "user_map_value.since", "user_map_value.payload", "user_map_value.deleted")
-    return headers.unionByName(legs)
+    entries = spark.read.format("statestore").option("stateVarName", "entries").load(checkpoint)
+    return entries.select("key.trade_id", "list_element.*")
 
 
 def compare_states(expected: DataFrame, found: DataFrame) -> DataFrame:
