@@ -16,9 +16,9 @@ from tradeflow.plans.increment import SPLIT
 from tradeflow.session import new_work_dir
 from tradeflow.sources.feeds import Reader, read_feed, stream_feed
 from tradeflow.sources.storage import list_names, read_text, write_text
-from tradeflow.streaming.documents import compact_documents, documents, fold, run_trade_fold, trade_changes
+from tradeflow.streaming.documents import compact_documents, documents, fold, run_trade_fold, state_key, trade_changes
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
-from tradeflow.streaming.trade_state import INITIAL_STATE, RECORD
+from tradeflow.streaming.trade_state import ENTRY, INITIAL_STATE, KEY, RECORD
 
 POSITION = "position.json"
 
@@ -39,11 +39,19 @@ def state_entries(changes: DataFrame) -> DataFrame:
         "last.payload", "deleted"))
 
 
+def by_key(entries: DataFrame) -> DataFrame:
+    """Entries in the form in which the stream holds them: a row per key."""
+    names = [c.split()[0] for c in ENTRY.split(", ")]
+    held = entries.groupBy(state_key().alias(KEY)).agg(F.collect_list(F.struct(*names)).alias("e"))
+    return held.select(KEY, *[F.col(f"e.{name}").alias(name) for name in names])
+
+
 def save_state(spark: SparkSession, read: Reader, path: str, position: int) -> None:
     """Save the state after all changes up to the log ``position``, and that
     position, which is written last: without it the state counts as unfinished.
     All changes up to the position must have arrived by then."""
-    state_entries(trade_changes(lambda name: read(name).where(F.col("offset") <= position))).write.mode("overwrite").parquet(os.path.join(path, "entries"))
+    entries = state_entries(trade_changes(lambda name: read(name).where(F.col("offset") <= position)))
+    by_key(entries).write.mode("overwrite").parquet(os.path.join(path, "entries"))
     write_text(spark, os.path.join(path, POSITION), json.dumps({"position": position}))
 
 
@@ -81,8 +89,8 @@ def stream_trades_from_state(
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The entries in a trade stream's checkpoint, in the form of :func:`state_entries`."""
 
-    entries = spark.read.format("statestore").option("stateVarName", "entries").load(checkpoint)
-    return entries.select("key.trade_id", "list_element.*")
+    held = spark.read.format("statestore").option("stateVarName", "entries").load(checkpoint).select("value.*")
+    return held.select(F.inline(F.arrays_zip(*held.columns)))
 
 
 def compare_states(expected: DataFrame, found: DataFrame) -> DataFrame:
