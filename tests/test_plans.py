@@ -68,3 +68,22 @@ def test_versions_are_packed_no_larger_than_their_changes(spark, small):
     h, legs = header_changes(spark, small).dropDuplicates(["seq"]), leg_changes(spark, small).dropDuplicates(["seq"])
     states = pack_versions(h, legs).selectExpr("sum(size(legs))").first()[0]
     assert 0 < states <= 2 * legs.count()
+
+
+def test_compaction_takes_one_version_from_each_pack(spark):
+    from pyspark.sql import functions as F
+
+    from tradeflow.plans.versions import compact_packs, unpack_versions
+
+    state = "from_seq bigint, to_seq bigint"
+    header = "start_date date, end_date date, execution_timestamp timestamp, trade_type_id int, op string"
+    schema = f"trade_id bigint, seqs array<bigint>, headers array<struct<header: struct<{header}>, {state}>>, legs array<struct<doc: string, {state}>>"
+    made = ((None, None, None, 1, "c"), 1, 6)
+    deleted = ((None, None, None, 1, "d"), 6, None)
+    packs = spark.createDataFrame([
+        (1, [4, 2, 3], [made], [("a", 2, 4), ("b", 3, None), ("c", 4, None)]),
+        (1, [5, 6], [made, deleted], [("b", 3, None)]),
+    ], schema)
+    got = compact_packs(packs)
+    assert [(r.seq, r.tradeTypeId, r.tradeLegs) for r in got.orderBy("seq").collect()] == [(4, 1, ["b", "c"]), (6, None, None)]
+    assert got.exceptAll(unpack_versions(packs).where(F.col("seq").isin(4, 6))).count() == 0
