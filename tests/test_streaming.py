@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from builders import header, leg, write_feed
 from feed_files import shuffled_feeds, split_feeds
 from helpers import trade_rows
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tradeflow.plans import audits, envelopes, trades, transactions
 from tradeflow.plans.changes import header_changes, leg_changes
 from tradeflow.plans.versions import trade_versions
 from tradeflow.schemas import LEG_COLUMNS
+from tradeflow.sources.buckets import BucketStore
 from tradeflow.sources.feeds import read_feed, stream_feed
 from tradeflow.streaming import checks, documents, merge, publish, references, saved_state, tables
 from tradeflow.streaming import transactions as stream_tx
@@ -89,6 +91,21 @@ def test_stream_from_a_saved_state_equals_a_full_replay(spark, odd, tmp_path):
     assert trade_rows(got) == trade_rows(trades.trade_records(spark, odd).where(F.col("tradeId").isin(changed)))
 
 
+def test_a_stream_writes_only_the_changed_part_of_a_saved_state(spark, tmp_path):
+    src, saved, work = (str(tmp_path / n) for n in ("feeds", "saved", "work"))
+    write_feed(src, "header_feed", [header(n, n, "c", 1) for n in range(1, 21)] + [header(60, 2, "d", 3)])
+    write_feed(src, "leg_feed", [leg(20 + n, n, n, "c", 1) for n in range(1, 21)] + [leg(50, 1, 99, "c", 2)])
+    saved_state.save_state(spark, lambda name: read_feed(spark, src, name), saved, 40)
+    before = BucketStore(spark, saved).state
+    for name in ("one", "two"):  # any number of streams can start from it
+        got = saved_state.trades_from_state(spark, lambda feed: stream_feed(spark, src, feed), saved, os.path.join(work, name))
+        assert {r.tradeId: r.tradeLegs and [x.tradeLegId for x in r.tradeLegs] for r in got.collect()} == {1: [1, 99], 2: None}
+    assert BucketStore(spark, saved).state == before
+    after = BucketStore(spark, os.path.join(work, "two", "trades")).state["files"]["legs"]
+    kept = [b for b, path in before["files"]["legs"].items() if after[b] == os.path.join(saved, path)]
+    assert len(before["files"]["legs"]) - 2 <= len(kept) < len(before["files"]["legs"])
+
+
 def test_audit_finds_the_altered_trade(spark, small, tmp_path):
     got = saved_state.audit_stream_state(spark, small, str(tmp_path))
     log = header_changes(spark, small).select("trade_id").union(leg_changes(spark, small).select("trade_id")).where("trade_id is not null").distinct()

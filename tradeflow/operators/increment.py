@@ -51,29 +51,43 @@ def combine_leg_states(states: DataFrame) -> DataFrame:
     return combined.withColumn("since", after_delete)
 
 
-def table_from_state(headers: DataFrame, legs: DataFrame) -> DataFrame:
+def table_from_state(headers: DataFrame, legs: DataFrame, keep_tombstones: bool = False) -> DataFrame:
     """Current-trades rows of the trades present in both states."""
     placed = legs.withColumn("pos", F.array_min("since"))
-    return assemble_trades(headers, collect_live_children(placed, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs"))
+    return assemble_trades(headers, collect_live_children(placed, "trade_id", "trade_leg_id", leg_document(F.col("latest")), "tradeLegs"), keep_tombstones)
+
+
+def merge_states(store: BucketStore, header_changes: DataFrame, leg_changes: DataFrame, buckets: list[int]) -> dict[str, dict[str, str | None]]:
+    """Write the fold state of ``buckets`` with changes of any age in it, to be
+    published.  The changes must lie in those buckets."""
+    columns = ["trade_id", *HEADER_STATE_COLUMNS]
+    headers = store.read(HEADERS, HEADER_STATE, buckets).select(*columns).unionByName(latest_headers(header_changes).where("trade_id is not null").select(*columns))
+    legs = store.read(LEGS, LEG_STATE, buckets).unionByName(leg_states(leg_changes))
+    return {
+        HEADERS: store.replace(HEADERS, latest_by_key(headers, ["trade_id"], HEADER_STATE_COLUMNS), "trade_id", buckets),
+        LEGS: store.replace(LEGS, combine_leg_states(legs), "trade_id", buckets),
+    }
+
+
+def written_states(store: BucketStore, updates: dict[str, dict[str, str | None]]) -> tuple[DataFrame, DataFrame]:
+    """The header and leg states that :func:`merge_states` wrote."""
+    return store.read_files(updates[HEADERS].values(), HEADER_STATE), store.read_files(updates[LEGS].values(), LEG_STATE)
+
+
+def changed_trades(header_changes: DataFrame, leg_changes: DataFrame) -> DataFrame:
+    """The ids of the trades that changes belong to, repeated."""
+    return header_changes.select(F.col("key_trade_id").alias("trade_id")).union(leg_changes.select("trade_id")).where("trade_id is not null")
 
 
 def merge_changes(store: BucketStore, header_changes: DataFrame, leg_changes: DataFrame, note=None) -> None:
     """Bring the stored table up to date with changes of any age.  They are read
     more than once, so pass stored or persisted ones.  Changes that the table
     knows alter nothing."""
-    trades = header_changes.select(F.col("key_trade_id").alias("trade_id")).union(leg_changes.select("trade_id")).where("trade_id is not null")
-    touched = [r[0] for r in trades.select(store.bucket_of("trade_id")).distinct().collect()]  # no more than there are buckets
+    touched = store.buckets_of(changed_trades(header_changes, leg_changes), "trade_id")
     if not touched:
         return
-    columns = ["trade_id", *HEADER_STATE_COLUMNS]
-    headers = store.read(HEADERS, HEADER_STATE, touched).select(*columns).unionByName(latest_headers(header_changes).where("trade_id is not null").select(*columns))
-    legs = store.read(LEGS, LEG_STATE, touched).unionByName(leg_states(leg_changes))
-    updates = {
-        HEADERS: store.replace(HEADERS, latest_by_key(headers, ["trade_id"], HEADER_STATE_COLUMNS), "trade_id", touched),
-        LEGS: store.replace(LEGS, combine_leg_states(legs), "trade_id", touched),
-    }
-    new_headers, new_legs = (store.read_files(updates[d].values(), schema) for d, schema in ((HEADERS, HEADER_STATE), (LEGS, LEG_STATE)))
-    updates[TRADES] = store.replace(TRADES, table_from_state(new_headers, new_legs), "tradeId", touched)
+    updates = merge_states(store, header_changes, leg_changes, touched)
+    updates[TRADES] = store.replace(TRADES, table_from_state(*written_states(store, updates)), "tradeId", touched)
     store.publish(updates, note)
 
 

@@ -47,6 +47,16 @@ class BucketStore:
     def bucket_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.state["buckets"])).cast("int")
 
+    def buckets_of(self, rows: DataFrame, key: str) -> list[int]:
+        """The buckets in which some rows lie, no more than the store has."""
+        return [r[0] for r in rows.select(self.bucket_of(key)).distinct().collect()]
+
+    def start_from(self, other: BucketStore) -> None:
+        """Make this new store begin with the contents of another one.  Their files
+        are read where they are and stay there; updates write new ones here."""
+        files = {d: {b: os.path.join(other.path, p) for b, p in paths.items()} for d, paths in other.state["files"].items()}
+        self.state = {**other.state, "files": files}
+
     def read(self, dataset: str, schema, buckets: list[int] | None = None) -> DataFrame:
         """A dataset, or only some of its buckets."""
         files = self.state["files"].get(dataset, {})

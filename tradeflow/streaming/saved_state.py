@@ -3,24 +3,28 @@ stream to start from, and read back from a checkpoint to be audited."""
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tradeflow.functions.json import parse_wrapped, text, unwrap_payload
 from tradeflow.functions.time import iso_to_epoch_ms
+from tradeflow.operators.decode import decode_header_changes, decode_leg_changes
+from tradeflow.operators.increment import changed_trades, merge_states, table_from_state, written_states
 from tradeflow.operators.latest import latest_by_key
-from tradeflow.plans.changes import header_changes, leg_changes
+from tradeflow.plans.changes import HEADER_FEED, LEG_FEED
 from tradeflow.plans.increment import SPLIT
-from tradeflow.session import new_work_dir
-from tradeflow.sources.feeds import Reader, read_feed, stream_feed
-from tradeflow.sources.storage import list_names, read_text, write_text
-from tradeflow.streaming.documents import compact_documents, documents, fold, run_trade_fold, state_key, trade_changes
+from tradeflow.schemas import TRADE_COLUMNS, TRADE_DOC
+from tradeflow.session import new_work_dir, stored
+from tradeflow.sources.buckets import BucketStore
+from tradeflow.sources.feeds import Reader, read_feed, read_feeds, stream_feed
+from tradeflow.streaming.documents import run_trade_fold, trade_changes
+from tradeflow.streaming.merge import both_changes
 from tradeflow.streaming.runner import BATCH_COLUMN, batch_folder_writer, folders, read_batches, run_available
-from tradeflow.streaming.trade_state import ENTRY, INITIAL_STATE, KEY, RECORD
 
-POSITION = "position.json"
+COMMIT_TIME = T.StructType([T.StructField("__source_ts_ms", T.LongType())])
 
 
 def state_entries(changes: DataFrame) -> DataFrame:
@@ -39,39 +43,68 @@ def state_entries(changes: DataFrame) -> DataFrame:
         "last.payload", "deleted"))
 
 
-def by_key(entries: DataFrame) -> DataFrame:
-    """Entries in the form in which the stream holds them: a row per key."""
-    names = [c.split()[0] for c in ENTRY.split(", ")]
-    held = entries.groupBy(state_key().alias(KEY)).agg(F.collect_list(F.struct(*names)).alias("e"))
-    return held.select(KEY, *[F.col(f"e.{name}").alias(name) for name in names])
-
-
 def save_state(spark: SparkSession, read: Reader, path: str, position: int) -> None:
-    """Save the state after all changes up to the log ``position``, and that
-    position, which is written last: without it the state counts as unfinished.
-    All changes up to the position must have arrived by then."""
-    entries = state_entries(trade_changes(lambda name: read(name).where(F.col("offset") <= position)))
-    by_key(entries).write.mode("overwrite").parquet(os.path.join(path, "entries"))
-    write_text(spark, os.path.join(path, POSITION), json.dumps({"position": position}))
+    """Save the state of all trades after the changes up to the log ``position``,
+    and that position, which appear together once both are complete.  All changes
+    up to the position must have arrived by then."""
+    store = BucketStore(spark, path)
+    headers, legs = (decode(read(feed).where(F.col("offset") <= position), distinct=False)
+                     for feed, decode in ((HEADER_FEED, decode_header_changes), (LEG_FEED, decode_leg_changes)))
+    with stored(headers, "saved-headers") as headers, stored(legs, "saved-legs") as legs:
+        store.publish(merge_states(store, headers, legs, list(range(store.state["buckets"]))), note=position)
 
 
 def trades_from_state(spark: SparkSession, read: Reader, saved: str, work_dir: str) -> DataFrame:
     """Run the trade stream from a saved state over the changes after it; a
     later call resumes.  Returns the records published so far, the last one
-    of each trade."""
-    position = json.loads(read_text(spark, os.path.join(saved, POSITION)))["position"]
-    entries = spark.read.schema(INITIAL_STATE).parquet(os.path.join(saved, "entries"))
-    later = trade_changes(lambda name: read(name).where(F.col("offset") > position))
+    of each trade.
+
+    The state lies in buckets of trades, of which a micro-batch reads and writes
+    those that it changes.  One that runs again after a failure finds its changes
+    known and publishes the same records."""
+    start = BucketStore(spark, saved)
+    position = start.note
+    if position is None:
+        raise ValueError(f"no saved state in {saved}")
+    state = BucketStore(spark, os.path.join(work_dir, "trades"))
+    if not state.state["version"]:
+        state.start_from(start)
     checkpoint, sink = folders(work_dir)
-    records = fold(later, initial_state=entries).where("has_header and legs is not null")
-    run_available(records, checkpoint, batch_folder_writer(sink))
-    return compact_documents(documents(read_batches(spark, sink, schema=f"{RECORD}, {BATCH_COLUMN} int")))
+    write = batch_folder_writer(sink)
+
+    def later(feed: str) -> DataFrame:
+        # They lie together at the end of the log, so they are spread before they are parsed.
+        return read(feed).where(F.col("offset") > position).repartition("offset")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            headers, legs = batch.where("header is not null").select("header.*"), batch.where("leg is not null").select("leg.*")
+            changed = changed_trades(headers, legs).distinct()
+            touched = state.buckets_of(changed, "trade_id")
+            if touched:
+                updates = merge_states(state, headers, legs, touched)
+                state.publish(updates, note=position)
+                new = [rows.join(changed, "trade_id", "left_semi") for rows in written_states(state, updates)]
+                write(table_from_state(*new, keep_tombstones=True).select(*TRADE_COLUMNS), batch_id)
+        finally:
+            batch.unpersist()
+
+    changes = both_changes(decode_header_changes(later(HEADER_FEED), distinct=False), decode_leg_changes(later(LEG_FEED), distinct=False))
+    run_available(changes, checkpoint, publish, output_mode="append")
+    records = read_batches(spark, sink, schema=T.StructType([*TRADE_DOC.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
+    return latest_by_key(records, ["tradeId"], TRADE_COLUMNS, order=BATCH_COLUMN).select(*TRADE_COLUMNS)
 
 
 def last_position(spark: SparkSession, data_dir: str, before_ms: int) -> int:
     """The highest offset among changes committed before a time (-1: none)."""
-    positions = [c(spark, data_dir, before_ms=before_ms).agg(F.max("seq")).first()[0] for c in (header_changes, leg_changes)]
-    return max((p for p in positions if p is not None), default=-1)
+    feeds = read_feeds(spark, data_dir, [HEADER_FEED, LEG_FEED]).where("value is not null")
+    # Only the time is parsed here; whoever applies the changes reads and checks them whole.
+    times = feeds.select("offset", parse_wrapped(text("value"), COMMIT_TIME).alias("row"))
+    # As a filter the condition would parse each value several times.
+    early = F.when(unwrap_payload(F.col("row"))["__source_ts_ms"] < before_ms, F.col("offset"))
+    position = times.agg(F.max(early)).first()[0]
+    return -1 if position is None else position
 
 
 def stream_trades_from_state(
@@ -81,14 +114,13 @@ def stream_trades_from_state(
     built by a batch job instead of a replay of the earlier log."""
     work_dir = work_dir or new_work_dir(spark, "trades-from-state")
     saved = os.path.join(work_dir, "state")
-    if POSITION not in list_names(spark, saved):
+    if BucketStore(spark, saved).note is None:
         save_state(spark, lambda name: read_feed(spark, data_dir, name), saved, last_position(spark, data_dir, iso_to_epoch_ms(split)))
     return trades_from_state(spark, lambda name: stream_feed(spark, data_dir, name, max_files_per_trigger), saved, work_dir)
 
 
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The entries in a trade stream's checkpoint, in the form of :func:`state_entries`."""
-
     held = spark.read.format("statestore").option("stateVarName", "entries").load(checkpoint).select("value.*")
     return held.select(F.inline(F.arrays_zip(*held.columns)))
 
